@@ -1,5 +1,238 @@
-"""DuckDB statements of what the exact queries return, over tables registered
-as views under their own names. The test suite compares each Spark job with
-its statement; they are a specification, not an execution path."""
+"""DuckDB statements of what the exact jobs return, over the stored tables
+registered as views under their own names. They restate each job's rule in
+another engine's SQL, and the test suite compares the Spark jobs with them;
+no job executes them."""
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+# One whitespace character as Python's str.isspace() sees it.
+WS = r"[\x{9}-\x{d}\x{1c}-\x{1f}\x{85}\p{Z}]"
+TRIM_RE = rf"\A{WS}+|{WS}+\z"
+PCT_RE = rf"([0-9]+(?:[.,][0-9]+)?){WS}*%"
+
+
+def _trim(x: str) -> str:
+    return f"regexp_replace(coalesce({x}, ''), '{TRIM_RE}', '', 'g')"
+
+
+def _money(x: str) -> str:
+    return f"coalesce(try_cast(nullif(regexp_replace(split_part(coalesce({x}, ''), 'đ', 1), '[^0-9]', '', 'g'), '') AS BIGINT), 0)"
+
+
+# Every derived field of a distinct landed card, layer by layer.
+CARD_FIELDS_CTE = rf"""
+c0 AS (SELECT DISTINCT ON (card_id) * FROM cards),
+c1 AS (
+  SELECT c0.*, lower(coalesce(c0.name, '')) AS t, r.source_label, r.code_prefix,
+         coalesce(r.derives_discount, false) AS derives, coalesce(r.imputes_unit, false) AS imputes,
+         coalesce(r.has_unit_label, false) AS has_label, r.note_rule, r.origin_url, r.source_id IS NOT NULL AS known
+  FROM c0 LEFT JOIN retailers r ON c0.source_id = r.source_id),
+c2 AS (
+  SELECT *,
+    trim(regexp_replace(strip_accents(t), '[^a-z0-9]+', ' ', 'g')) AS normalized_name,
+    regexp_extract(t, '([0-9]+){WS}*ml', 1) AS ml,
+    regexp_extract(t, '([0-9]+){WS}*cl', 1) AS cl,
+    regexp_extract(t, '([0-9]+){WS}*(?:lon|chai)', 1) AS pk1,
+    regexp_extract(t, '(?:thùng|lốc|hop|hộp){WS}*([0-9]+)', 1) AS pk2,
+    regexp_extract(regexp_replace(t, '[0-9]+{WS}*(?:ml|cl)', '', 'g'), '([0-9]+)', 1) AS pk3,
+    coalesce((SELECT b.brand FROM brand_rules b
+              WHERE CASE WHEN b.match = 'prefix' THEN starts_with(t, b.pattern) ELSE contains(t, b.pattern) END
+              ORDER BY b.priority LIMIT 1), '') AS brand,
+    (SELECT b.priority FROM brand_rules b
+              WHERE CASE WHEN b.match = 'prefix' THEN starts_with(t, b.pattern) ELSE contains(t, b.pattern) END
+              ORDER BY b.priority LIMIT 1) AS rule_priority,
+    {_money('price_text')} AS sale_amount,
+    {_money('list_price_text')} AS list_amount,
+    {_trim('unit_text')} AS label0,
+    {_trim('note_text')} AS n,
+    list_extract(regexp_extract_all(array_to_string(coalesce(promo_parts, []::VARCHAR[]), ' '), '{PCT_RE}', 1), -1) AS pct_raw
+  FROM c1),
+c3 AS (
+  SELECT *,
+    CASE WHEN ml <> '' THEN ml || 'ml' WHEN cl <> '' THEN cl || 'cl' ELSE '' END AS capacity,
+    CASE WHEN pk1 <> '' THEN pk1 WHEN pk2 <> '' THEN pk2 ELSE pk3 END AS raw_packing,
+    CASE WHEN list_amount > 0 THEN list_amount ELSE sale_amount END AS price,
+    sale_amount AS price_after_promotion,
+    CASE WHEN position(':' IN label0) > 0 THEN {_trim("substr(label0, position(':' IN label0) + 1)")} ELSE label0 END AS label,
+    replace(pct_raw, ',', '.') AS pct_num
+  FROM c2),
+c4 AS (
+  SELECT *,
+    CASE WHEN raw_packing IN ('1', '4', '6', '12', '20', '24') THEN raw_packing ELSE '1' END AS packing,
+    CASE WHEN has_label AND label <> '' THEN label WHEN contains(t, 'thùng') THEN 'Thùng'
+         WHEN contains(t, 'lon') THEN 'Lon' WHEN contains(t, 'chai') THEN 'Chai' ELSE '' END AS unit0,
+    CASE WHEN note_rule = 'keep' THEN n
+         WHEN note_rule = 'drop_sku' THEN CASE WHEN regexp_matches(n, '\A[A-Za-z0-9]+\z') THEN '' ELSE n END
+         ELSE '' END AS note,
+    coalesce(
+      CASE WHEN ltrim(regexp_extract(pct_num, '^([0-9]+)', 1), '0') = '' THEN '0'
+           ELSE ltrim(regexp_extract(pct_num, '^([0-9]+)', 1), '0') END
+      || CASE WHEN rtrim(regexp_extract(pct_num, '\.([0-9]+)$', 1), '0') <> ''
+              THEN '.' || rtrim(regexp_extract(pct_num, '\.([0-9]+)$', 1), '0') ELSE '' END
+      || '%', '') AS advertised
+  FROM c3),
+c5 AS (
+  SELECT *,
+    CASE WHEN imputes AND unit0 = '' AND price > 0 AND price < 40000 THEN 'Lon' ELSE unit0 END AS unit,
+    CASE WHEN advertised <> '' THEN advertised
+         WHEN derives AND price > price_after_promotion AND price_after_promotion > 0
+         THEN regexp_replace(regexp_replace(printf('%.2f', (price - price_after_promotion)::DOUBLE * 100.0::DOUBLE / price::DOUBLE), '0+$', ''), '\.$', '') || '%'
+         ELSE '' END AS promotion,
+    upper(concat_ws('_', nullif(replace({_trim('brand')}, ' ', ''), ''), nullif({_trim('capacity')}, ''), nullif({_trim('packing')}, ''))) AS product_key
+  FROM c4),
+cards_x AS (SELECT *, concat_ws('_', code_prefix, product_key, substr(sha1(normalized_name), 1, 8)) AS code FROM c5)
+"""
+
+
+def _card_query(select: str, where: str = "") -> str:
+    return f"WITH {CARD_FIELDS_CTE} SELECT {select} FROM cards_x {where}"
+
+
+ORACLE_SQL: dict[str, str] = {
+    "normalize_titles": _card_query("card_id, normalized_name"),
+    "extract_capacities": _card_query("card_id, capacity"),
+    "extract_pack_sizes": _card_query("card_id, raw_packing"),
+    "restrict_pack_sizes": _card_query("card_id, raw_packing, packing"),
+    "infer_units": _card_query("card_id, unit0 AS unit"),
+    "impute_units": _card_query("card_id, unit"),
+    "tag_brands": _card_query("card_id, brand"),
+    "select_notes": _card_query("card_id, note"),
+    "parse_prices": _card_query("card_id, sale_amount, list_amount"),
+    "reconcile_prices": _card_query("card_id, price, price_after_promotion"),
+    "extract_promotions": _card_query("card_id, advertised AS promotion"),
+    "derive_discounts": _card_query("card_id, promotion"),
+    "assign_product_keys": _card_query("card_id, product_key"),
+    "assign_listing_codes": _card_query("card_id, code", "WHERE known"),
+    "cross_retailer_price_compare": """
+        SELECT product_key, crawl_date, count(DISTINCT source) AS retailers, count(*) AS listings,
+               min(price_after_promotion) AS min_price, max(price_after_promotion) AS max_price
+        FROM catalog WHERE price_after_promotion > 0 GROUP BY product_key, crawl_date""",
+    "cheapest_retailer_per_product": """
+        WITH s AS (SELECT product_key, crawl_date, source, min(price_after_promotion) AS p
+                   FROM catalog WHERE price_after_promotion > 0 GROUP BY ALL),
+        m AS (SELECT product_key, crawl_date, min(p) AS min_price FROM s GROUP BY ALL)
+        SELECT m.product_key, m.crawl_date, m.min_price,
+               list_sort(list(s.source) FILTER (WHERE s.p = m.min_price)) AS cheapest_sources,
+               min(s.p) FILTER (WHERE s.p > m.min_price) AS runner_up_price
+        FROM m JOIN s ON s.product_key = m.product_key AND s.crawl_date = m.crawl_date
+        GROUP BY m.product_key, m.crawl_date, m.min_price""",
+    "price_spread_by_product": """
+        WITH s AS (SELECT product_key, source, min(price_after_promotion) AS p
+                   FROM catalog WHERE price_after_promotion > 0 GROUP BY ALL)
+        SELECT product_key, count(*) AS retailers, min(p) AS min_price, max(p) AS max_price,
+               max(p)::DOUBLE / min(p)::DOUBLE AS spread_ratio
+        FROM s GROUP BY product_key HAVING count(*) >= 2""",
+    "unit_price_per_litre": rf"""
+        WITH r AS (
+          SELECT *, lower({_trim('capacity')}) AS cap FROM catalog WHERE price_after_promotion > 0),
+        v AS (
+          SELECT *, regexp_extract(cap, '^([0-9]+)', 1)::DOUBLE * CASE WHEN suffix(cap, 'cl') THEN 10.0 ELSE 1.0 END AS ml,
+                 packing::DOUBLE AS pack
+          FROM r WHERE regexp_matches(cap, '^[0-9]+(ml|cl)$') AND regexp_matches(coalesce(packing, ''), '^[0-9]+$'))
+        SELECT source, product_key, crawl_date,
+               min(price_after_promotion::DOUBLE / (ml * pack / 1000.0)) AS min_price_per_litre, count(*) AS listings
+        FROM v WHERE pack > 0 GROUP BY ALL""",
+    "top_cheapest_per_brand": rf"""
+        WITH b AS (SELECT brand, source, code, min(price_after_promotion) AS min_price FROM catalog
+                   WHERE price_after_promotion > 0 AND {_trim('brand')} <> '' GROUP BY ALL),
+        r AS (SELECT *, row_number() OVER (PARTITION BY brand ORDER BY min_price, source, code)::INTEGER AS rank FROM b)
+        SELECT brand, rank, source, code, min_price FROM r WHERE rank <= 5""",
+    "brand_share_by_retailer": """
+        WITH c AS (SELECT source, coalesce(brand, '') AS brand, count(*) AS listings FROM catalog GROUP BY ALL)
+        SELECT *, listings::DOUBLE / sum(listings) OVER (PARTITION BY source) AS share FROM c""",
+    "promotion_depth_by_brand": rf"""
+        WITH d AS (SELECT coalesce(brand, '') AS brand,
+                          CASE WHEN regexp_matches({_trim('promotion')}, '^[0-9]+(\.[0-9]+)?%$')
+                               THEN rtrim({_trim('promotion')}, '%')::DOUBLE END AS depth FROM catalog)
+        SELECT brand, count(*) AS listings, count(depth) AS promoted, avg(depth) AS avg_depth, max(depth) AS max_depth
+        FROM d GROUP BY brand""",
+    "promotion_rate_by_retailer": rf"""
+        SELECT source, crawl_date, count(*) AS listings, count(*) FILTER (WHERE {_trim('promotion')} <> '') AS promoted,
+               (count(*) FILTER (WHERE {_trim('promotion')} <> ''))::DOUBLE / count(*)::DOUBLE AS rate
+        FROM catalog GROUP BY ALL""",
+    "top_discounts_per_day": """
+        WITH d AS (SELECT crawl_date, source, code,
+                          max((price - price_after_promotion)::DOUBLE * 100.0::DOUBLE / price::DOUBLE) AS discount
+                   FROM catalog WHERE price > price_after_promotion AND price_after_promotion > 0 GROUP BY ALL),
+        r AS (SELECT *, row_number() OVER (PARTITION BY crawl_date ORDER BY discount DESC, source, code)::INTEGER AS rank FROM d)
+        SELECT crawl_date, rank, source, code, discount FROM r WHERE rank <= 10""",
+    "catalog_rollup": """
+        SELECT (CASE grouping(source, brand) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END)::INTEGER AS level,
+               source, brand, count(*) AS listings, avg(price_after_promotion) FILTER (WHERE price_after_promotion > 0) AS avg_price
+        FROM (SELECT source, coalesce(brand, '') AS brand, price_after_promotion FROM catalog)
+        GROUP BY ROLLUP (source, brand)""",
+    "price_outliers_by_product": """
+        WITH o AS (SELECT * FROM catalog WHERE price_after_promotion > 0),
+        m AS (SELECT product_key, median(price_after_promotion::DOUBLE) AS median FROM o GROUP BY product_key HAVING count(*) >= 5),
+        d AS (SELECT DISTINCT source, code, crawl_date, price_after_promotion, product_key FROM o)
+        SELECT d.*, m.median, d.price_after_promotion::DOUBLE / m.median AS ratio
+        FROM d JOIN m USING (product_key)
+        WHERE d.price_after_promotion::DOUBLE / m.median < 0.5 OR d.price_after_promotion::DOUBLE / m.median > 2.0""",
+    "daily_price_changes": """
+        WITH d AS (SELECT source, code, crawl_date, min(price_after_promotion) AS price FROM catalog
+                   WHERE price_after_promotion > 0 GROUP BY ALL),
+        l AS (SELECT *, lag(crawl_date) OVER w AS prev_date, lag(price) OVER w AS prev_price FROM d
+              WINDOW w AS (PARTITION BY source, code ORDER BY crawl_date))
+        SELECT source, code, crawl_date, prev_date, prev_price, price, price - prev_price AS change
+        FROM l WHERE prev_date IS NOT NULL AND price <> prev_price""",
+    "price_drop_alerts": """
+        WITH d AS (SELECT source, code, crawl_date, min(price_after_promotion) AS price FROM catalog
+                   WHERE price_after_promotion > 0 GROUP BY ALL),
+        l AS (SELECT *, lag(price) OVER (PARTITION BY source, code ORDER BY crawl_date) AS prev_price FROM d)
+        SELECT source, code, crawl_date, prev_price, price, (prev_price - price)::DOUBLE * 100.0::DOUBLE / prev_price::DOUBLE AS drop_pct
+        FROM l WHERE prev_price IS NOT NULL AND (prev_price - price)::DOUBLE * 100.0::DOUBLE / prev_price::DOUBLE >= 10""",
+    "listing_price_history": """
+        WITH d AS (SELECT source, code, crawl_date, min(price_after_promotion) AS price FROM catalog
+                   WHERE price_after_promotion > 0 GROUP BY ALL),
+        f AS (SELECT *, CASE WHEN lag(price) OVER w = price THEN 0 ELSE 1 END AS new_run FROM d
+              WINDOW w AS (PARTITION BY source, code ORDER BY crawl_date)),
+        r AS (SELECT *, sum(new_run) OVER (PARTITION BY source, code ORDER BY crawl_date) AS run FROM f),
+        g AS (SELECT source, code, run, min(crawl_date) AS valid_from, max(crawl_date) AS valid_to, min(price) AS price,
+                     count(*) AS observations FROM r GROUP BY ALL)
+        SELECT source, code, valid_from, valid_to, price, observations,
+               run = max(run) OVER (PARTITION BY source, code) AS is_current FROM g""",
+    "latest_price_per_listing": """
+        WITH d AS (SELECT source, code, crawl_date, min(price_after_promotion) AS price FROM catalog
+                   WHERE price_after_promotion > 0 GROUP BY ALL),
+        l AS (SELECT *, lag(price) OVER (PARTITION BY source, code ORDER BY crawl_date) AS previous_price,
+                     row_number() OVER (PARTITION BY source, code ORDER BY crawl_date DESC) AS rn FROM d)
+        SELECT source, code, crawl_date AS last_date, price, previous_price FROM l WHERE rn = 1""",
+    "first_seen_listings": """
+        WITH f AS (SELECT source, code, min(crawl_date) AS first_seen FROM catalog GROUP BY ALL)
+        SELECT f.source, f.code, f.first_seen, min(c.name) AS name
+        FROM f JOIN catalog c ON c.source = f.source AND c.code = f.code AND c.crawl_date = f.first_seen
+        GROUP BY ALL""",
+    "delisted_listings": """
+        WITH l AS (SELECT source, code, max(crawl_date) AS last_seen FROM catalog GROUP BY ALL),
+        r AS (SELECT source, max(crawl_date) AS retailer_last FROM catalog GROUP BY ALL)
+        SELECT l.source, l.code, l.last_seen, r.retailer_last, (r.retailer_last - l.last_seen)::INTEGER AS gap_days
+        FROM l JOIN r USING (source) WHERE l.last_seen < r.retailer_last""",
+    "retailer_price_index": """
+        WITH d AS (SELECT source, code, crawl_date, min(price_after_promotion) AS price FROM catalog
+                   WHERE price_after_promotion > 0 GROUP BY ALL),
+        dates AS (SELECT source, crawl_date, lag(crawl_date) OVER (PARTITION BY source ORDER BY crawl_date) AS prev_date
+                  FROM (SELECT DISTINCT source, crawl_date FROM d)),
+        m AS (SELECT dt.source, dt.crawl_date, count(*) AS matched, avg(ln(cur.price::DOUBLE / prv.price::DOUBLE)) AS step
+              FROM dates dt JOIN d cur ON cur.source = dt.source AND cur.crawl_date = dt.crawl_date
+                            JOIN d prv ON prv.source = dt.source AND prv.code = cur.code AND prv.crawl_date = dt.prev_date
+              GROUP BY ALL)
+        SELECT dt.source, dt.crawl_date,
+               100.0 * exp(sum(coalesce(m.step, 0.0)) OVER (PARTITION BY dt.source ORDER BY dt.crawl_date)) AS index,
+               coalesce(m.matched, 0) AS matched
+        FROM dates dt LEFT JOIN m USING (source, crawl_date)""",
+    "product_key_collisions": """
+        SELECT product_key, count(DISTINCT coalesce(normalized_name, '')) AS names, count(DISTINCT source) AS retailers,
+               count(*) AS rows
+        FROM catalog GROUP BY product_key HAVING count(DISTINCT coalesce(normalized_name, '')) >= 2""",
+    "listing_code_collisions": """
+        SELECT code, count(DISTINCT coalesce(name, '')) AS names, count(*) AS rows
+        FROM catalog GROUP BY code HAVING count(DISTINCT coalesce(name, '')) >= 2""",
+    "inverted_price_listings": """
+        SELECT source, code, crawl_date, price, price_after_promotion, count(*) AS rows
+        FROM catalog WHERE price_after_promotion > price AND price > 0 GROUP BY ALL""",
+    "count_by_source": "SELECT source, count(*) AS listings FROM catalog GROUP BY ROLLUP (source)",
+    "dedupe_listings": """
+        SELECT source, code, name, brand, normalized_name, unit, packing, size, capacity, price, price_after_promotion,
+               promotion, url, note, crawl_date, product_key, count(*) AS copies
+        FROM catalog GROUP BY ALL""",
+}
