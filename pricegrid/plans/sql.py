@@ -236,3 +236,60 @@ ORACLE_SQL: dict[str, str] = {
                promotion, url, note, crawl_date, product_key, count(*) AS copies
         FROM catalog GROUP BY ALL""",
 }
+
+ORACLE_SQL.update(
+    {
+        "dedupe_cards": """
+            SELECT card_id, source_id, captured_at, ingested_at, page_no, page_url, card_pos, name, href, price_text,
+                   list_price_text, promo_parts, note_text, unit_text, error, count(*) AS copies
+            FROM cards GROUP BY ALL""",
+        "split_rejects": rf"""
+            SELECT DISTINCT card_id, error IS NULL AS kept, source_id, page_no, card_pos,
+                   CASE WHEN error IS NOT NULL THEN {_trim('error')} END AS reason FROM cards""",
+        "brand_rule_hits": _card_query(
+            "b.priority, b.pattern, b.brand, count(x.card_id) AS hits",
+            "x RIGHT JOIN brand_rules b ON x.rule_priority = b.priority GROUP BY b.priority, b.pattern, b.brand",
+        ),
+        "unbranded_titles": _card_query(
+            "normalized_name, count(*) AS cards, count(DISTINCT source_id) AS retailers",
+            "WHERE brand = '' AND normalized_name <> '' GROUP BY normalized_name",
+        ),
+        "advertised_vs_derived_discount_check": f"""
+            WITH {CARD_FIELDS_CTE},
+            d AS (SELECT card_id, source_id, rtrim(advertised, '%')::DOUBLE AS advertised,
+                         (price - price_after_promotion)::DOUBLE * 100.0::DOUBLE / price::DOUBLE AS derived
+                  FROM cards_x WHERE advertised <> '' AND price > price_after_promotion AND price_after_promotion > 0)
+            SELECT card_id, source_id, advertised, derived, abs(advertised - derived) AS gap FROM d WHERE abs(advertised - derived) > 1""",
+        "card_quality_report": _card_query(
+            f"""source_id, count(*) AS cards, count(*) FILTER (WHERE {_trim('name')} = '') AS no_title,
+                count(*) FILTER (WHERE sale_amount = 0) AS no_price, count(*) FILTER (WHERE {_trim('href')} = '') AS no_link,
+                count(*) FILTER (WHERE error IS NOT NULL) AS unreadable""",
+            "GROUP BY source_id",
+        ),
+        "title_token_frequencies": f"""
+            WITH {CARD_FIELDS_CTE},
+            t AS (SELECT card_id, unnest(string_split(normalized_name, ' ')) AS token FROM cards_x WHERE normalized_name <> '')
+            SELECT token, count(DISTINCT card_id) AS cards, count(*) AS occurrences FROM t GROUP BY token""",
+        "pack_size_distribution": _card_query(
+            "source_id, raw_packing, packing, count(*) AS cards", "GROUP BY source_id, raw_packing, packing"
+        ),
+        "late_card_report": """
+            SELECT source_id, captured_at::DATE AS capture_date, count(*) AS cards,
+                   count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(captured_at) > 86400000000::BIGINT) AS late,
+                   max((epoch_us(ingested_at) - epoch_us(captured_at))::DOUBLE / 3.6e9) AS max_late_hours
+            FROM (SELECT DISTINCT ON (card_id) * FROM cards) GROUP BY ALL""",
+        "validate_cards": f"""
+            WITH f AS (
+              SELECT count(*) FILTER (WHERE r.source_id IS NULL) AS unknown_source,
+                     count(*) FILTER (WHERE c.error IS NOT NULL) AS unreadable,
+                     count(*) - count(DISTINCT c.card_id) AS repeated,
+                     count(*) FILTER (WHERE {_trim('c.name')} = '') AS no_title,
+                     count(*) FILTER (WHERE {_money('c.price_text')} = 0 AND {_money('c.list_price_text')} = 0) AS no_price
+              FROM cards c LEFT JOIN retailers r ON c.source_id = r.source_id)
+            SELECT 'unknown_source' AS "check", unknown_source AS failed FROM f
+            UNION ALL SELECT 'unreadable', unreadable FROM f
+            UNION ALL SELECT 'repeated', repeated FROM f
+            UNION ALL SELECT 'no_title', no_title FROM f
+            UNION ALL SELECT 'no_price', no_price FROM f""",
+    }
+)
