@@ -368,3 +368,18 @@ def sample_listings_for_review(spark: SparkSession, root: str, n: int = 100, see
     drawn = listings.withColumn("__draw", F.xxhash64(F.lit(seed), "source", "code"))
     picked = top_k_per_group(drawn, ["source"], [F.col("__draw"), F.col("code")], n, rank_col="__rank", salt_cols=["code"])
     return picked.select("source", "code", "last_seen")
+
+
+def conform_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog in the fixed 16-column export schema with empty-string sentinels."""
+    from pricegrid.operators.enrich import conform_listings as conform
+
+    return conform(tables.catalog(spark, root))
+
+
+def retailer_price_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest offer of each retailer per product key and crawl date, one column per retailer."""
+    labels = _retailer_labels(spark, root)
+    offers = _offers(tables.catalog(spark, root)).filter(F.col("source").isin(labels))
+    aggs = [F.min(F.when(F.col("source") == lab, F.col("price_after_promotion"))).alias(lab) for lab in labels]
+    return offers.groupBy("product_key", "crawl_date").agg(*aggs)

@@ -293,3 +293,28 @@ ORACLE_SQL.update(
             UNION ALL SELECT 'no_price', no_price FROM f""",
     }
 )
+
+# The five retailer labels of the stored retailer profiles, in run order.
+RETAILER_LABELS = ("bachhoaxanh", "megamarket", "lottemart", "kingfoodmart", "cooponline")
+
+ORACLE_SQL.update(
+    {
+        "conform_listings": """
+            SELECT coalesce(source, '') AS source, coalesce(code, '') AS code, coalesce(name, '') AS name,
+                   coalesce(brand, '') AS brand, coalesce(normalized_name, '') AS normalized_name, coalesce(unit, '') AS unit,
+                   CASE WHEN coalesce(packing, '') = '' THEN '1' ELSE packing END AS packing, '' AS size,
+                   coalesce(capacity, '') AS capacity, coalesce(price, 0) AS price,
+                   coalesce(price_after_promotion, 0) AS price_after_promotion, coalesce(promotion, '') AS promotion,
+                   coalesce(url, '') AS url, coalesce(note, '') AS note, crawl_date,
+                   CASE WHEN coalesce(product_key, '') = '' THEN '1' ELSE product_key END AS product_key
+            FROM catalog""",
+        "retailer_price_matrix": "SELECT product_key, crawl_date, "
+        + ", ".join(f"min(price_after_promotion) FILTER (WHERE source = '{lab}') AS {lab}" for lab in RETAILER_LABELS)
+        + " FROM catalog WHERE price_after_promotion > 0 AND source IN ("
+        + ", ".join(f"'{lab}'" for lab in RETAILER_LABELS)
+        + ") GROUP BY ALL",
+        "retailer_coverage_matrix": "SELECT product_key, "
+        + ", ".join(f"count(*) FILTER (WHERE source = '{lab}') AS {lab}" for lab in RETAILER_LABELS)
+        + ", count(*) AS total FROM catalog GROUP BY product_key",
+    }
+)
