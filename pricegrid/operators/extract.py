@@ -128,6 +128,16 @@ def _yield_batches(batches):
             yield pa.RecordBatch.from_pylist(out, schema=schema)
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan yields fewer
+    splits than cores (a few large files); a table of many splits is left as
+    read, so at scale this adds no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def select_pages(snapshots: DataFrame, sources=None, max_pages: int = MEGA_PAGE_CAP) -> DataFrame:
     """Pages of known layouts (optionally only ``sources``), mega capped at ``max_pages``."""
     from pricegrid.functions.html_cards import LAYOUTS
@@ -145,6 +155,8 @@ def extract_pages(snapshots: DataFrame, sources=None, max_pages: int = MEGA_PAGE
     pages = select_pages(snapshots, sources, max_pages).select(
         "snapshot_id", "source_id", "captured_at", "page_no", "page_url", "html"
     )
+    if not pages.isStreaming:
+        pages = spread_if_narrow(pages)
     return pages.mapInArrow(_extract_batches, EXTRACTION_OUTPUT)
 
 
@@ -158,5 +170,5 @@ def page_yield(snapshots: DataFrame, max_pages: int = MEGA_PAGE_CAP) -> DataFram
     spark = snapshots.sparkSession
     ship_package(spark)
     _limit_batches(spark)
-    pages = snapshots.select("snapshot_id", "source_id", "page_no", "html", F.lit(max_pages).alias("cap"))
+    pages = spread_if_narrow(snapshots.select("snapshot_id", "source_id", "page_no", "html", F.lit(max_pages).alias("cap")))
     return pages.mapInArrow(_yield_batches, PAGE_YIELD)

@@ -1,10 +1,10 @@
 """Per-card field jobs over landed cards: one row per distinct card_id.
 
 Landed cards may arrive more than once; repeated rows with the same card_id
-are identical copies. Every job derives its fields first and removes copies
-last, on the narrow projected rows, so the one shuffle of the job (the
-de-duplication, with map-side partial aggregation) moves only the key and the
-derived value, never the raw card.
+are identical copies. Every job first projects the few raw fields its rule
+reads and removes copies on those narrow rows (one hash aggregation, combined
+map-side), then derives its field after the exchange, where the regex work is
+spread over every shuffle partition whatever the layout of the input files.
 """
 
 from __future__ import annotations
@@ -18,65 +18,71 @@ from pricegrid.operators.profiles import with_profiles
 from pricegrid.sources import tables
 
 
-def profiled_cards(spark: SparkSession, root: str) -> DataFrame:
-    return with_profiles(tables.cards(spark, root), tables.retailers(spark, root))
+def distinct_cards(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """card_id and ``fields`` of every distinct card."""
+    return tables.cards(spark, root).select("card_id", *fields).distinct()
+
+
+def profiled_cards(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    return with_profiles(distinct_cards(spark, root, "source_id", *fields), tables.retailers(spark, root))
 
 
 def resolve_urls(spark: SparkSession, root: str) -> DataFrame:
-    return E.resolve_urls(profiled_cards(spark, root)).select("card_id", "url").distinct()
+    return E.resolve_urls(profiled_cards(spark, root, "href", "page_url")).select("card_id", "url")
 
 
 def normalize_titles(spark: SparkSession, root: str) -> DataFrame:
-    return E.normalize_titles(tables.cards(spark, root)).select("card_id", "normalized_name").distinct()
+    return E.normalize_titles(distinct_cards(spark, root, "name")).select("card_id", "normalized_name")
 
 
 def extract_capacities(spark: SparkSession, root: str) -> DataFrame:
-    return E.extract_capacities(tables.cards(spark, root)).select("card_id", "capacity").distinct()
+    return E.extract_capacities(distinct_cards(spark, root, "name")).select("card_id", "capacity")
 
 
 def extract_pack_sizes(spark: SparkSession, root: str) -> DataFrame:
-    return E.extract_pack_sizes(tables.cards(spark, root)).select("card_id", "raw_packing").distinct()
+    return E.extract_pack_sizes(distinct_cards(spark, root, "name")).select("card_id", "raw_packing")
 
 
 def restrict_pack_sizes(spark: SparkSession, root: str) -> DataFrame:
-    df = E.restrict_pack_sizes(E.extract_pack_sizes(tables.cards(spark, root)))
-    return df.select("card_id", "raw_packing", "packing").distinct()
+    df = E.restrict_pack_sizes(E.extract_pack_sizes(distinct_cards(spark, root, "name")))
+    return df.select("card_id", "raw_packing", "packing")
 
 
 def infer_units(spark: SparkSession, root: str) -> DataFrame:
-    return E.infer_units(profiled_cards(spark, root)).select("card_id", "unit").distinct()
+    return E.infer_units(profiled_cards(spark, root, "name", "unit_text")).select("card_id", "unit")
 
 
 def impute_units(spark: SparkSession, root: str, threshold: int = T.SINGLE_CAN_PRICE_LIMIT) -> DataFrame:
-    df = E.reconcile_prices(E.parse_prices(E.infer_units(profiled_cards(spark, root))))
-    return E.impute_units(df, threshold).select("card_id", "unit").distinct()
+    df = E.reconcile_prices(E.parse_prices(E.infer_units(profiled_cards(spark, root, "name", "unit_text", "price_text", "list_price_text"))))
+    return E.impute_units(df, threshold).select("card_id", "unit")
 
 
 def tag_brands(spark: SparkSession, root: str) -> DataFrame:
-    return E.tag_brands(tables.cards(spark, root), tables.brand_rules(spark, root)).select("card_id", "brand").distinct()
+    return E.tag_brands(distinct_cards(spark, root, "name"), tables.brand_rules(spark, root)).select("card_id", "brand")
 
 
 def select_notes(spark: SparkSession, root: str) -> DataFrame:
-    return E.select_notes(profiled_cards(spark, root)).select("card_id", "note").distinct()
+    return E.select_notes(profiled_cards(spark, root, "note_text")).select("card_id", "note")
 
 
 def parse_prices(spark: SparkSession, root: str) -> DataFrame:
-    return E.parse_prices(tables.cards(spark, root)).select("card_id", "sale_amount", "list_amount").distinct()
+    return E.parse_prices(distinct_cards(spark, root, "price_text", "list_price_text")).select("card_id", "sale_amount", "list_amount")
 
 
 def reconcile_prices(spark: SparkSession, root: str) -> DataFrame:
-    df = E.reconcile_prices(E.parse_prices(tables.cards(spark, root)))
-    return df.select("card_id", "price", "price_after_promotion").distinct()
+    df = E.reconcile_prices(E.parse_prices(distinct_cards(spark, root, "price_text", "list_price_text")))
+    return df.select("card_id", "price", "price_after_promotion")
 
 
 def extract_promotions(spark: SparkSession, root: str) -> DataFrame:
-    df = E.extract_promotions(tables.cards(spark, root))
-    return df.select("card_id", F.col("advertised").alias("promotion")).distinct()
+    df = E.extract_promotions(distinct_cards(spark, root, "promo_parts"))
+    return df.select("card_id", F.col("advertised").alias("promotion"))
 
 
 def derive_discounts(spark: SparkSession, root: str) -> DataFrame:
-    df = E.derive_discounts(E.extract_promotions(E.reconcile_prices(E.parse_prices(profiled_cards(spark, root)))))
-    return df.select("card_id", "promotion").distinct()
+    df = profiled_cards(spark, root, "price_text", "list_price_text", "promo_parts")
+    df = E.derive_discounts(E.extract_promotions(E.reconcile_prices(E.parse_prices(df))))
+    return df.select("card_id", "promotion")
 
 
 def _keyed(df: DataFrame, rules: DataFrame) -> DataFrame:
@@ -86,10 +92,10 @@ def _keyed(df: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def assign_product_keys(spark: SparkSession, root: str) -> DataFrame:
-    return _keyed(tables.cards(spark, root), tables.brand_rules(spark, root)).select("card_id", "product_key").distinct()
+    return _keyed(distinct_cards(spark, root, "name"), tables.brand_rules(spark, root)).select("card_id", "product_key")
 
 
 def assign_listing_codes(spark: SparkSession, root: str) -> DataFrame:
-    df = _keyed(profiled_cards(spark, root), tables.brand_rules(spark, root)).filter("r_known")
+    df = _keyed(profiled_cards(spark, root, "name"), tables.brand_rules(spark, root)).filter("r_known")
     df = E.assign_listing_codes(E.normalize_titles(df))
-    return df.select("card_id", "code").distinct()
+    return df.select("card_id", "code")
