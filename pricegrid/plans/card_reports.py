@@ -93,12 +93,14 @@ def card_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def title_token_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Words of the matching titles: cards containing each, and all its occurrences."""
-    titles = E.normalize_titles(tables.cards(spark, root).select("card_id", "name")).select("card_id", "normalized_name").distinct()
-    words = titles.filter(F.col("normalized_name") != "").select(F.split("normalized_name", " ").alias("w"))
+    titles = E.normalize_titles(tables.cards(spark, root).select("card_id", "name").distinct()).select("card_id", "normalized_name")
+    words = titles.select(F.split("normalized_name", " ").alias("w"))
     per_card = words.select(
         F.explode(F.transform(F.array_distinct("w"), lambda t: F.struct(t.alias("token"), F.size(F.filter("w", lambda x: x == t)).alias("n")))).alias("e")
     )
-    return per_card.groupBy(F.col("e.token").alias("token")).agg(
+    # An empty title splits into one empty word; dropping it after the explode keeps
+    # the regex work after the de-duplication exchange.
+    return per_card.filter(F.col("e.token") != "").groupBy(F.col("e.token").alias("token")).agg(
         F.count(F.lit(1)).alias("cards"), F.sum("e.n").cast("bigint").alias("occurrences")
     )
 

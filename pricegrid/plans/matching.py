@@ -158,34 +158,45 @@ def similar_title_pairs(spark: SparkSession, root: str, threshold: float = 0.8)
     """Pairs of titles from different retailers whose token sets have Jaccard >= ``threshold``.
 
     Exact all-pairs search by prefix filtering: tokens are ordered rarest
-    first, and two sets reaching the threshold must share a token among the
-    first |x| - ceil(t|x|) + 1 of either one, so only titles sharing such a
-    rare token are ever compared. Every returned pair is verified exactly.
+    first (document frequency, then text), and two sets reaching the threshold
+    must share a token among the first |x| - ceil(t|x|) + 1 of each, so only
+    titles sharing such a rare token meet in the join. A pair is emitted only
+    at the first prefix token the two titles share, so it appears once without
+    a de-duplication shuffle, and it is verified on the spot by the exact
+    Jaccard index of the full token sets.
     """
     known = [r.source_id for r in tables.retailers(spark, root).select("source_id").limit(10_000).collect()]
-    cards = E.normalize_titles(tables.cards(spark, root).select("source_id", "name")).filter(F.col("source_id").isin(known))
-    items = cards.select("source_id", "normalized_name").filter(F.col("normalized_name") != "").distinct()
+    # Distinct (retailer, title) rows are few next to the cards; checkpointing
+    # them lets normalisation run on the shuffled titles instead of being
+    # pushed down into the card scan.
+    titles = tables.cards(spark, root).select("source_id", "name").filter(F.col("source_id").isin(known)).distinct().checkpoint(eager=True)
+    items = E.normalize_titles(titles).select("source_id", "normalized_name").filter(F.col("normalized_name") != "").distinct()
     items = items.withColumn("toks", F.array_distinct(F.split("normalized_name", " ")))
     freq = items.select(F.explode("toks").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    exploded = items.select("source_id", "normalized_name", F.size("toks").alias("len"), F.explode("toks").alias("tok")).join(freq, "tok")
-    ranked = exploded.groupBy("source_id", "normalized_name", "len").agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("ordered"))
-    prefix_len = F.col("len") - F.ceil(F.col("len") * F.lit(threshold)).cast("int") + 1
-    prefixes = ranked.select("source_id", "normalized_name", "len", F.explode(F.slice("ordered", 1, prefix_len)).alias("p")).select(
-        "source_id", "normalized_name", "len", F.col("p.tok").alias("tok")
-    )
-    a = prefixes.alias("a")
-    b = prefixes.alias("b")
-    cand = a.join(b, F.col("a.tok") == F.col("b.tok")).filter(
+    exploded = items.select("source_id", "normalized_name", "toks", F.explode("toks").alias("tok")).join(freq, "tok")
+    ranked = exploded.groupBy("source_id", "normalized_name", "toks").agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("ordered"))
+    size = F.size("toks")
+    prefix = F.transform(F.slice("ordered", 1, size - F.ceil(size * F.lit(threshold)).cast("int") + 1), lambda e: e["tok"])
+    # Checkpointed once: both sides of the join would otherwise recompute it.
+    prefixed = ranked.select("source_id", "normalized_name", "toks", prefix.alias("prefix")).checkpoint(eager=True)
+    entries = prefixed.select("*", F.explode("prefix").alias("tok"))
+    a, b = entries.alias("a"), entries.alias("b")
+    first_shared = F.element_at(F.array_intersect(F.col("a.prefix"), F.col("b.prefix")), 1)
+    inter = F.size(F.array_intersect(F.col("a.toks"), F.col("b.toks"))).cast("double")
+    union = F.size(F.array_union(F.col("a.toks"), F.col("b.toks"))).cast("double")
+    pairs = a.join(b, F.col("a.tok") == F.col("b.tok")).filter(
         (F.col("a.source_id") != F.col("b.source_id"))
         & (F.struct(F.col("a.source_id"), F.col("a.normalized_name")) < F.struct(F.col("b.source_id"), F.col("b.normalized_name")))
-        & (F.least("a.len", "b.len") >= F.lit(threshold) * F.greatest("a.len", "b.len"))
-    ).select(
-        F.col("a.source_id").alias("left_source"), F.col("a.normalized_name").alias("left_name"),
-        F.col("b.source_id").alias("right_source"), F.col("b.normalized_name").alias("right_name"),
-    ).distinct()
-    lt = F.array_distinct(F.split("left_name", " "))
-    rt = F.array_distinct(F.split("right_name", " "))
-    scored = cand.withColumn("jaccard", F.size(F.array_intersect(lt, rt)).cast("double") / F.size(F.array_union(lt, rt)).cast("double"))
+        & (F.least(F.size("a.toks"), F.size("b.toks")) >= F.lit(threshold) * F.greatest(F.size("a.toks"), F.size("b.toks")))
+        & (F.col("a.tok") == first_shared)
+    )
+    scored = pairs.select(
+        F.col("a.source_id").alias("left_source"),
+        F.col("a.normalized_name").alias("left_name"),
+        F.col("b.source_id").alias("right_source"),
+        F.col("b.normalized_name").alias("right_name"),
+        (inter / union).alias("jaccard"),
+    )
     return scored.filter(F.col("jaccard") >= threshold)
 
 
