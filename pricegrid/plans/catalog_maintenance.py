@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pricegrid.plans.page_jobs import listings_from_pages
 from pricegrid.schemas import LISTING_COLUMNS
 from pricegrid.session import work_path
 from pricegrid.sinks import csv as S
+from pricegrid.sinks import fs
 from pricegrid.sources import tables
 
 
@@ -122,8 +124,10 @@ def upsert_latest_listings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _rederived(catalog: DataFrame, retailers: DataFrame, rules: DataFrame) -> DataFrame:
-    cat = with_profiles(catalog.withColumn("name", T.col_or_empty("name")), retailers, key="source", by="source_label").filter("r_known")
+def _rederived(catalog: DataFrame, retailers: DataFrame, rules: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    cat = with_profiles(catalog.withColumn("name", T.col_or_empty("name")), retailers, key="source", by="source_label")
+    if not keep_unknown:
+        cat = cat.filter("r_known")
     cat = tag_brands(cat, rules)
     cat = E.restrict_pack_sizes(E.extract_pack_sizes(E.extract_capacities(cat)))
     cat = E.normalize_titles(cat).withColumn("new_product_key", T.product_key("brand", "capacity", "packing"))
@@ -132,9 +136,18 @@ def _rederived(catalog: DataFrame, retailers: DataFrame, rules: DataFrame) -> Da
     )
 
 
-def rederive_catalog_identity(spark: SparkSession, root: str) -> DataFrame:
-    """Old and recomputed identity of every (source, code, title) of the catalog."""
-    cat = _rederived(tables.catalog(spark, root), tables.retailers(spark, root), tables.brand_rules(spark, root))
+def rederive_catalog_identity(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    """Old and recomputed identity of every (source, code, title) of the catalog.
+
+    The published catalog (``published``, or a fresh copy of the stored one)
+    is also rewritten with the new identities as one atomic new version.
+    """
+    retailers, rules = tables.retailers(spark, root), tables.brand_rules(spark, root)
+    if published is None:
+        published = work_path(spark, "published-catalog")
+        publish_catalog(tables.catalog(spark, root), published)
+    rewrite_catalog_identities(spark, published, retailers, rules)
+    cat = _rederived(tables.catalog(spark, root), retailers, rules)
     return cat.groupBy("source", "code", "name", "new_brand", "new_product_key", "new_code").agg(F.count(F.lit(1)).alias("rows")).select(
         "source", "code", "name", "new_brand", "new_product_key", "new_code", (F.col("new_code") != F.col("code")).alias("changed"), "rows"
     )
@@ -143,33 +156,52 @@ def rederive_catalog_identity(spark: SparkSession, root: str) -> DataFrame:
 def rewrite_catalog_identities(spark: SparkSession, catalog_table: str, retailers: DataFrame, rules: DataFrame) -> str:
     """Rewrite a published catalog with recomputed identities as a new version.
 
-    The new version is written in full to its own folder; only then is the
-    ``_CURRENT`` pointer replaced, so readers see the old or the new catalog,
-    never a half-written one. Returns the new version's folder.
+    Versions are folders ``v-<millis>-<id>`` under ``catalog_table``; a version
+    becomes visible only when its write has committed (Spark's ``_SUCCESS``
+    marker, written last), and readers take the newest committed version. The
+    replacement is therefore atomic: a reader sees the old catalog or the new
+    one, never a half-written one, and a stopped rewrite leaves no visible trace.
+    Returns the new version's folder.
     """
-    current = current_version(catalog_table)
-    cat = spark.read.parquet(current).select(*LISTING_COLUMNS)
-    fresh = _rederived(cat, retailers, rules).withColumn("brand", F.col("new_brand")).withColumn(
-        "product_key", F.col("new_product_key")
-    ).withColumn("code", F.col("new_code"))
-    version = os.path.join(catalog_table, f"v-{uuid.uuid4().hex[:12]}")
+    cat = read_catalog_version(spark, catalog_table).withColumnRenamed("brand", "old_brand").withColumnRenamed(
+        "product_key", "old_product_key"
+    ).withColumnRenamed("code", "old_code").withColumnRenamed("normalized_name", "old_normalized_name").withColumnRenamed(
+        "capacity", "old_capacity"
+    ).withColumnRenamed("packing", "old_packing")
+    fresh = _rederived(cat, retailers, rules, keep_unknown=True)
+    known = F.col("r_known")
+    fresh = fresh.select(
+        *[
+            F.when(known, F.col(new)).otherwise(F.col(old)).alias(out)
+            for out, new, old in (
+                ("brand", "new_brand", "old_brand"),
+                ("product_key", "new_product_key", "old_product_key"),
+                ("code", "new_code", "old_code"),
+                ("normalized_name", "normalized_name", "old_normalized_name"),
+                ("capacity", "capacity", "old_capacity"),
+                ("packing", "packing", "old_packing"),
+            )
+        ],
+        *[c for c in LISTING_COLUMNS if c not in ("brand", "product_key", "code", "normalized_name", "capacity", "packing")],
+    )
+    version = os.path.join(catalog_table, f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
     fresh.select(*LISTING_COLUMNS).write.partitionBy("crawl_date").parquet(version)
-    pointer = os.path.join(catalog_table, "_CURRENT")
-    tmp = pointer + f".{uuid.uuid4().hex[:8]}"
-    with open(tmp, "w") as fh:
-        fh.write(version)
-    os.replace(tmp, pointer)
     return version
 
 
-def current_version(catalog_table: str) -> str:
-    pointer = os.path.join(catalog_table, "_CURRENT")
-    if os.path.exists(pointer):
-        with open(pointer) as fh:
-            return fh.read().strip()
+def current_version(spark: SparkSession, catalog_table: str) -> str:
+    """The newest committed version folder of a versioned catalog (the folder itself if unversioned)."""
+    versions = sorted(n for n in fs.list_names(spark, catalog_table, dirs_only=True) if n.startswith("v-"))
+    for name in reversed(versions):
+        if fs.exists(spark, os.path.join(catalog_table, name, "_SUCCESS")):
+            return os.path.join(catalog_table, name)
     return catalog_table
 
 
+def read_catalog_version(spark: SparkSession, catalog_table: str) -> DataFrame:
+    return spark.read.parquet(current_version(spark, catalog_table)).select(*LISTING_COLUMNS)
+
+
 def incremental_build(spark: SparkSession, pages: DataFrame, state_dir: str, retailers: DataFrame, rules: DataFrame) -> int:
     """Process the pages of ``pages`` not processed by an earlier run; returns the run number.
 
@@ -180,13 +212,15 @@ def incremental_build(spark: SparkSession, pages: DataFrame, state_dir: str, ret
     pages and replaces the half-written folders: nothing is lost or counted twice.
     """
     processed_dir = os.path.join(state_dir, "processed")
-    done_runs = []
-    if os.path.isdir(processed_dir):
-        done_runs = [int(d.split("=")[1]) for d in os.listdir(processed_dir) if d.startswith("run=")]
+    done_runs = [
+        int(d[len("run="):])
+        for d in fs.list_names(spark, processed_dir, dirs_only=True)
+        if d.startswith("run=") and d[len("run="):].isdigit() and fs.exists(spark, os.path.join(processed_dir, d, "_SUCCESS"))
+    ]
     run = max(done_runs, default=0) + 1
     todo = pages
     if done_runs:
-        seen = spark.read.parquet(processed_dir).select("snapshot_id")
+        seen = spark.read.parquet(*[os.path.join(processed_dir, f"run={r}") for r in done_runs]).select("snapshot_id")
         todo = pages.join(seen, "snapshot_id", "left_anti")
     extracted = X.extract_pages(todo).checkpoint(eager=True)
     extracted.filter(F.col("reason").isNotNull()).select("snapshot_id", "source_id", "page_no", "card_pos", "reason").write.mode(
@@ -207,4 +241,15 @@ def incremental_catalog_build(spark: SparkSession, root: str, state_dir: str | N
         incremental_build(spark, snaps.filter(F.date_trunc("month", "captured_at") == F.lit(month)), state_dir, retailers, rules)
     # A replayed arrival changes nothing: every page in it is already recorded.
     incremental_build(spark, snaps, state_dir, retailers, rules)
-    return spark.read.parquet(os.path.join(state_dir, "listings")).select("snapshot_id", *LISTING_COLUMNS)
+    return read_incremental_listings(spark, state_dir)
+
+
+def read_incremental_listings(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Listings of every recorded run (a run without its processed record is not yet visible)."""
+    processed_dir = os.path.join(state_dir, "processed")
+    runs = [
+        d
+        for d in fs.list_names(spark, processed_dir, dirs_only=True)
+        if d.startswith("run=") and d[len("run="):].isdigit() and fs.exists(spark, os.path.join(processed_dir, d, "_SUCCESS"))
+    ]
+    return spark.read.parquet(*[os.path.join(state_dir, "listings", r) for r in runs]).select("snapshot_id", *LISTING_COLUMNS)

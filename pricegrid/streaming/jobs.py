@@ -27,6 +27,7 @@ from pricegrid.operators import extract as X
 from pricegrid.operators.profiles import with_profiles
 from pricegrid.operators.rejects import split_rejects
 from pricegrid.session import work_path
+from pricegrid.sinks import fs
 from pricegrid.sources import tables
 
 DEDUP_DELAY = "1 day"
@@ -39,9 +40,8 @@ def _batch_path(root: str, batch_id: int) -> str:
 def table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
     """A stored table read as a stream: a folder of files, or one file within its folder."""
     reader = spark.readStream.schema(schema)
-    local = path.replace("file:", "")
-    if os.path.isfile(local):
-        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path))
+    if fs.is_file(spark, path):
+        return reader.option("pathGlobFilter", os.path.basename(path.rstrip("/"))).parquet(os.path.dirname(path.rstrip("/")))
     return reader.parquet(path)
 
 
@@ -85,9 +85,7 @@ def _run(query: StreamingQuery) -> None:
 
 
 def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    if not os.path.isdir(folder.replace("file:", "")) or not any(
-        d.startswith("batch=") for d in os.listdir(folder.replace("file:", ""))
-    ):
+    if not any(d.startswith("batch=") for d in fs.list_names(spark, folder, dirs_only=True)):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(folder).drop("batch")
 
