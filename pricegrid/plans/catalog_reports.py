@@ -216,11 +216,15 @@ def price_drop_alerts(spark: SparkSession, root: str, threshold: float = 10.0) -
     return D.price_drops(D.daily_prices(tables.catalog(spark, root)), threshold)
 
 
-def listing_price_history(spark: SparkSession, root: str) -> DataFrame:
-    """Each listing's history as intervals of constant price."""
-    return D.price_intervals(D.daily_prices(tables.catalog(spark, root))).select(
-        "source", "code", "valid_from", "valid_to", "price", "observations", "is_current"
-    )
+def listing_price_history(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
+    """Each listing's history as intervals of constant price.
+
+    With a ``stored`` history, the catalog's later crawl dates are merged into
+    it (closed intervals kept as stored); without one it is built in full.
+    """
+    daily = D.daily_prices(tables.catalog(spark, root))
+    history = D.price_intervals(daily) if stored is None else D.merge_price_history(stored, daily)
+    return history.select("source", "code", "valid_from", "valid_to", "price", "observations", "is_current")
 
 
 def latest_price_per_listing(spark: SparkSession, root: str) -> DataFrame:

@@ -57,3 +57,19 @@ def test_identity_rewrite_is_a_new_committed_version(spark, sf0001, tmp_path):
     version = M.rewrite_catalog_identities(spark, table, tables.retailers(spark, sf0001), tables.brand_rules(spark, sf0001))
     assert M.current_version(spark, table) == version
     assert M.read_catalog_version(spark, table).count() == before
+
+
+def test_price_history_merge_equals_full_rebuild(spark, sf001):
+    from pricegrid.operators import daily_prices as D
+
+    daily = D.daily_prices(tables.catalog(spark, sf001))
+    dates = sorted(r.crawl_date for r in daily.select("crawl_date").distinct().collect())
+    cut = dates[len(dates) // 2]
+    stored = D.price_intervals(daily.filter(F.col("crawl_date") <= cut))
+    merged = D.merge_price_history(stored, daily.filter(F.col("crawl_date") > cut))
+    full = D.price_intervals(daily)
+    cols = ["source", "code", "valid_from", "valid_to", "price", "observations", "is_current"]
+    assert _same(merged.select(*cols), full.select(*cols))
+    closed_before = stored.filter(~F.col("is_current")).select(*cols)
+    assert closed_before.exceptAll(merged.select(*cols)).count() == 0
+    assert _same(D.merge_price_history(merged, daily.filter(F.col("crawl_date") > cut)).select(*cols), merged.select(*cols))
