@@ -318,3 +318,63 @@ ORACLE_SQL.update(
         + ", count(*) AS total FROM catalog GROUP BY product_key",
     }
 )
+
+ORACLE_SQL.update(
+    {
+        "match_label_consensus": """
+            WITH r AS (SELECT *, row_number() OVER (PARTITION BY pair_id ORDER BY labeled_at DESC, label_id DESC) AS rn,
+                              count(*) OVER (PARTITION BY pair_id) AS judgements,
+                              count(DISTINCT same_product) OVER (PARTITION BY pair_id) > 1 AS disputed
+                       FROM match_labels)
+            SELECT pair_id, left_source, left_name, right_source, right_name, same_product, judgements, disputed
+            FROM r WHERE rn = 1""",
+        "latest_snapshot_per_page": """
+            WITH r AS (SELECT *, captured_at::DATE AS capture_date,
+                              row_number() OVER (PARTITION BY source_id, page_url, captured_at::DATE
+                                                 ORDER BY captured_at DESC, snapshot_id DESC) AS rn
+                       FROM snapshots)
+            SELECT source_id, page_url, capture_date, snapshot_id, captured_at, page_no FROM r WHERE rn = 1""",
+        "scan_snapshots": "SELECT * FROM snapshots WHERE source_id IN (SELECT source_id FROM retailers)",
+        "write_catalog_csv": """
+            SELECT coalesce(source, '') AS source, coalesce(code, '') AS code, coalesce(name, '') AS name,
+                   coalesce(brand, '') AS brand, coalesce(normalized_name, '') AS normalized_name, coalesce(unit, '') AS unit,
+                   coalesce(packing, '') AS packing, coalesce(size, '') AS size, coalesce(capacity, '') AS capacity,
+                   coalesce(price::VARCHAR, '') AS price, coalesce(price_after_promotion::VARCHAR, '') AS price_after_promotion,
+                   coalesce(promotion, '') AS promotion, coalesce(url, '') AS url, coalesce(note, '') AS note,
+                   coalesce(strftime(crawl_date, '%Y-%m-%d'), '') AS crawl_date, coalesce(product_key, '') AS product_key
+            FROM catalog""",
+        "export_source_csvs": """
+            SELECT r.source_id, c.crawl_date, r.source_id || '_beer_prices_' || strftime(c.crawl_date, '%Y%m%d') || '.csv' AS file_name,
+                   count(*) AS rows
+            FROM catalog c JOIN retailers r ON c.source = r.source_label GROUP BY ALL""",
+        "stream_counts_by_source": """
+            SELECT source_id, captured_at::DATE AS capture_date, count(DISTINCT card_id) AS listings
+            FROM cards WHERE error IS NULL AND source_id IN (SELECT source_id FROM retailers) GROUP BY ALL""",
+        "stream_daily_min_price": _card_query(
+            """product_key, captured_at::DATE AS crawl_date, min(price_after_promotion) AS min_price,
+               count(DISTINCT source_label) AS retailers, count(*) AS listings""",
+            """WHERE known AND error IS NULL AND price_after_promotion > 0
+                 AND epoch_us(ingested_at) - epoch_us(captured_at) <= 172800000000::BIGINT
+               GROUP BY product_key, captured_at::DATE""",
+        ),
+        "stream_price_drop_alerts": f"""
+            WITH {CARD_FIELDS_CTE},
+            d AS (SELECT source_label AS source, code, captured_at::DATE AS crawl_date, min(price_after_promotion) AS price
+                  FROM cards_x WHERE known AND error IS NULL AND price_after_promotion > 0 GROUP BY ALL),
+            l AS (SELECT *, lag(price) OVER (PARTITION BY source, code ORDER BY crawl_date) AS prev_price FROM d)
+            SELECT source, code, crawl_date, prev_price, price,
+                   (prev_price - price)::DOUBLE * 100.0::DOUBLE / prev_price::DOUBLE AS drop_pct
+            FROM l WHERE prev_price IS NOT NULL AND (prev_price - price)::DOUBLE * 100.0::DOUBLE / prev_price::DOUBLE >= 10""",
+        "similar_title_pairs": f"""
+            WITH {CARD_FIELDS_CTE},
+            items AS (SELECT DISTINCT source_id, normalized_name, list_distinct(string_split(normalized_name, ' ')) AS toks
+                      FROM cards_x WHERE known AND normalized_name <> ''),
+            p AS (SELECT a.source_id AS left_source, a.normalized_name AS left_name, b.source_id AS right_source,
+                         b.normalized_name AS right_name,
+                         len(list_intersect(a.toks, b.toks))::DOUBLE
+                           / (len(a.toks) + len(b.toks) - len(list_intersect(a.toks, b.toks)))::DOUBLE AS jaccard
+                  FROM items a JOIN items b ON a.source_id <> b.source_id
+                   AND (a.source_id < b.source_id OR (a.source_id = b.source_id AND a.normalized_name < b.normalized_name)))
+            SELECT * FROM p WHERE jaccard >= 0.8""",
+    }
+)
