@@ -91,3 +91,39 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert b"\r\n" in raw and b'"a,b","say ""hi"""' in raw
     back = {tuple(r) for r in S.read_export(spark, path).select("source", "code", "name", "price").collect()}
     assert back == {("a,b", 'say "hi"', "", "1"), ("plain", "x", "", "0")}
+
+
+def test_product_groups_against_union_find(spark, sf001):
+    from pricegrid.sources import tables
+
+    rows = tables.catalog(spark, sf001).select("source", "code", "normalized_name", "product_key").collect()
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+
+    by_attr = {}
+    for r in rows:
+        node = f"{r.source}|{r.code}"
+        find(node)
+        if r.normalized_name:
+            by_attr.setdefault(("t", r.normalized_name), []).append(node)
+        if r.product_key and len(r.product_key.split("_")) == 3:
+            by_attr.setdefault(("k", r.product_key), []).append(node)
+    for nodes in by_attr.values():
+        for n in nodes[1:]:
+            union(nodes[0], n)
+    sizes = {}
+    for n in parent:
+        sizes[find(n)] = sizes.get(find(n), 0) + 1
+    want = {(n.split("|", 1)[0], n.split("|", 1)[1], find(n), sizes[find(n)]) for n in parent}
+    got = {(r.source, r.code, r.group_id, r.group_size) for r in matching.product_groups(spark, sf001).collect()}
+    assert got == want
