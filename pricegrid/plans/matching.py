@@ -121,37 +121,53 @@ def _ngrams(nn: Column, longest: int = 3) -> Column:
     return F.array_distinct(F.flatten(F.array(*grams)))
 
 
+# Per-title predictions are broadcast to the cards only up to this many titles.
+MAX_BROADCAST_TITLES = 2_000_000
+
+
 def infer_missing_brands(spark: SparkSession, root: str, min_purity: float = 0.8, min_support: int = 2) -> DataFrame:
     """Predict a brand for cards the rules leave unbranded, from word n-grams of rule-tagged titles.
 
     Every n-gram (1 to 3 words) of the training titles gets the brand it most
     often comes with and its purity (the share of its cards with that brand).
-    A card takes the brand of its purest n-gram (longer n-grams first on ties)
-    if that purity and support are high enough, else no brand; confidence is
-    that purity. n-gram statistics are aggregated per (n-gram, brand) map-side,
-    so a common word never gathers its cards in one task.
+    A title takes the brand of its purest n-gram (longer n-grams first on
+    ties) if that purity and support are high enough, else no brand;
+    confidence is that purity.
+
+    Titles repeat heavily, so the rule, normalisation and n-gram work runs
+    once per distinct title, weighted by its number of training cards; the
+    per-title prediction then goes back to each target card by title, as a
+    broadcast when the title table is proven small and as a shuffle join
+    (with adaptive skew splitting for a hot title) otherwise.
     """
     rules = tables.brand_rules(spark, root)
-    cards = tag_brands(tables.cards(spark, root).select("card_id", "name"), rules)
-    cards = E.normalize_titles(cards).select("card_id", "normalized_name", "brand").distinct().filter(F.col("normalized_name") != "")
+    cards = tables.cards(spark, root).select("card_id", "name").distinct()
     held_out = F.col("card_id") % 10 == 0
-    train = cards.filter((F.col("brand") != "") & ~held_out)
+    per_title = cards.groupBy("name").agg(
+        F.count(F.when(~held_out, 1)).alias("train_cards"), F.count(F.when(held_out, 1)).alias("held_cards")
+    ).checkpoint(eager=True)
+    titles = E.normalize_titles(tag_brands(per_title, rules, row_key="name")).filter(F.col("normalized_name") != "")
     grams = F.explode(_ngrams(F.col("normalized_name"))).alias("gram")
-    pair_counts = train.select(grams, "brand").groupBy("gram", "brand").agg(F.count(F.lit(1)).alias("n"))
+    train = titles.filter((F.col("brand") != "") & (F.col("train_cards") > 0))
+    pair_counts = train.select(grams, "brand", "train_cards").groupBy("gram", "brand").agg(F.sum("train_cards").alias("n"))
     gram_stats = pair_counts.groupBy("gram").agg(
         F.max_by("brand", F.struct("n", "brand")).alias("gram_brand"), F.max("n").alias("support"), F.sum("n").alias("total")
     ).withColumn("purity", F.col("support").cast("double") / F.col("total").cast("double"))
     gram_stats = gram_stats.filter((F.col("purity") >= min_purity) & (F.col("support") >= min_support))
-    targets = cards.filter((F.col("brand") == "") | held_out)
-    matched = targets.select("card_id", grams).join(gram_stats, "gram")
+    targets = titles.filter((F.col("brand") == "") | (F.col("held_cards") > 0))
+    matched = targets.select("name", grams).join(gram_stats, "gram")
     rank = F.struct("purity", F.size(F.split("gram", " ")).alias("words"), "support", F.col("gram_brand"))
-    best = matched.groupBy("card_id").agg(F.max_by(F.struct("gram_brand", "purity"), rank).alias("b"))
-    out = targets.select("card_id").join(best, "card_id", "left")
-    return out.select(
-        "card_id",
+    best = matched.groupBy("name").agg(F.max_by(F.struct("gram_brand", "purity"), rank).alias("b"))
+    predicted = targets.select("name", (F.col("brand") == "").alias("unbranded")).join(best, "name", "left").select(
+        "name",
+        "unbranded",
         F.coalesce("b.gram_brand", F.lit("")).alias("predicted_brand"),
         F.coalesce("b.purity", F.lit(0.0)).alias("confidence"),
-    )
+    ).checkpoint(eager=True)
+    if predicted.limit(MAX_BROADCAST_TITLES + 1).count() <= MAX_BROADCAST_TITLES:
+        predicted = F.broadcast(predicted)
+    out = cards.join(predicted, "name").filter(F.col("unbranded") | held_out)
+    return out.select("card_id", "predicted_brand", "confidence")
 
 
 def similar_title_pairs(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
