@@ -8,7 +8,8 @@ deliveries of a card are identical rows (same ``ingested_at``), so they are
 removed by streaming de-duplication on (card_id, ingested_at) under a
 watermark on ``ingested_at``, which keeps that state bounded.
 
-Each ``*_job`` function starts the query and returns it; the ``(spark, root)``
+Micro-batches without rows (the ones Spark runs only to advance the
+watermark) write nothing. Each ``*_job`` function starts the query and returns it; the ``(spark, root)``
 functions run it to completion over the stored table and read the result.
 """
 
@@ -66,8 +67,13 @@ def cards_to_listings_job(spark: SparkSession, cards_path: str, retailers: DataF
     retailers_rows = retailers.cache()
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        # Two sinks read the micro-batch: keep it for the duration of the batch.
+        batch = batch.persist()
         listings = _listings(batch, retailers_rows, rules_rows, os.path.join(out, "_quarantine"), batch_id)
         listings.drop("captured_at", "ingested_at").write.mode("overwrite").parquet(_batch_path(os.path.join(out, "listings"), batch_id))
+        batch.unpersist()
 
     return _start(card_stream(spark, cards_path).writeStream.foreachBatch(write), checkpoint, trigger)
 
@@ -108,6 +114,8 @@ def counts_by_source_job(spark: SparkSession, cards_path: str, retailers: DataFr
     counts = cards.groupBy("source_id", F.to_date("captured_at").alias("capture_date")).agg(F.count(F.lit(1)).alias("listings"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch.withColumn("emitted_in", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_path(out, batch_id))
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
@@ -129,6 +137,8 @@ def daily_offers_job(spark: SparkSession, cards_path: str, retailers: DataFrame,
     limit_us = int(lateness_hours * 3.6e9)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         listings = _listings(batch, retailers_rows, rules_rows, None, batch_id)
         on_time = listings.filter(F.expr("timestampdiff(MICROSECOND, captured_at, ingested_at)") <= F.lit(limit_us))
         offers = on_time.filter(F.col("price_after_promotion") > 0)
@@ -162,6 +172,8 @@ def price_drop_job(spark: SparkSession, cards_path: str, retailers: DataFrame, r
     daily_dir = os.path.join(out, "daily")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         listings = _listings(batch, retailers_rows, rules_rows, None, batch_id)
         D.daily_prices(listings).write.mode("overwrite").parquet(_batch_path(daily_dir, batch_id))
         spark_ = batch.sparkSession
@@ -194,6 +206,8 @@ def page_ingest_job(spark: SparkSession, snapshots_path: str, out: str, checkpoi
     extracted = X.extract_pages(pages)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch = batch.persist()
         batch.filter(F.col("reason").isNotNull()).select("snapshot_id", "source_id", "page_no", "card_pos", "reason").write.mode("overwrite").parquet(
             _batch_path(os.path.join(out, "_quarantine"), batch_id)
