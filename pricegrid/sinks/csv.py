@@ -91,21 +91,40 @@ def export_name_column(source_id_col: str = "source_id") -> F.Column:
     return F.concat(F.col(source_id_col), F.lit("_beer_prices_"), F.date_format("crawl_date", "yyyyMMdd"), F.lit(".csv"))
 
 
-def write_source_csvs(listings: DataFrame, folder: str, source_id_col: str = "source_id", slices: int = 8) -> DataFrame:
+# Rows per part file of a per-retailer export; larger exports are split over several tasks.
+ROWS_PER_FILE = 1_000_000
+# Exports per run are few (retailers x crawl dates); their row counts are broadcast below this.
+MAX_BROADCAST_EXPORTS = 100_000
+
+
+def write_source_csvs(listings: DataFrame, folder: str, source_id_col: str = "source_id") -> DataFrame:
     """One export per (retailer, crawl date) with rows, named ``<source_id>_beer_prices_YYYYMMDD.csv``.
 
     Written with dynamic partition overwrite: a rerun replaces exactly the
-    exports it writes and leaves the others. Rows of one export are spread
-    over ``slices`` tasks so a large retailer-day is not written by one task.
+    exports it writes and leaves the others. Each export is written by
+    ceil(rows / ROWS_PER_FILE) tasks, so a small export is one file and a
+    retailer-day of any size never lands in a single task.
     Returns (source_id, crawl_date, file_name, rows) of the exports written.
     """
     keyed = listings.withColumn("export", export_name_column(source_id_col))
     report = keyed.groupBy(F.col(source_id_col).alias("source_id"), "crawl_date", F.col("export").alias("file_name")).agg(
         F.count(F.lit(1)).alias("rows")
+    ).checkpoint(eager=True)
+    sizes = report.select(F.col("file_name").alias("export"), F.greatest(F.lit(1), F.ceil(F.col("rows") / ROWS_PER_FILE)).alias("__slices"))
+    if sizes.limit(MAX_BROADCAST_EXPORTS + 1).count() <= MAX_BROADCAST_EXPORTS:
+        sizes = F.broadcast(sizes)
+    body = keyed.join(sizes, "export").select(
+        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in LISTING_COLUMNS], "export", "__slices"
     )
-    body = keyed.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in LISTING_COLUMNS], "export")
     body = body.withColumn("crawl_date", F.coalesce(F.date_format(F.col("crawl_date").cast("date"), "yyyy-MM-dd"), F.lit("")))
-    body = body.withColumnRenamed(LISTING_COLUMNS[0], BOM + LISTING_COLUMNS[0])
-    body = body.repartition("export", F.pmod(F.xxhash64(F.col("code"), F.col("name")), F.lit(slices)))
-    _csv_writer(body).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export").csv(folder)
+    body = body.withColumn("__slice", F.pmod(F.xxhash64(F.col("code"), F.col("name")), F.col("__slices"))).drop("__slices")
+    body = body.withColumnRenamed(LISTING_COLUMNS[0], BOM + LISTING_COLUMNS[0]).repartition("export", "__slice").drop("__slice")
+    (
+        _csv_writer(body)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
+        .partitionBy("export")
+        .csv(folder)
+    )
     return report
