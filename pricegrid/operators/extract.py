@@ -29,9 +29,13 @@ _shipped: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers (once per context)."""
+    """Make this package importable in local Python workers (once per context).
+
+    A cluster job ships the package with ``--py-files``; only a local session,
+    whose workers are processes on this machine, gets it zipped here.
+    """
     sc = spark.sparkContext
-    if id(sc) in _shipped:
+    if id(sc) in _shipped or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     out_dir = tempfile.mkdtemp(prefix="pricegrid-pkg-")
