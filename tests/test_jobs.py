@@ -127,3 +127,37 @@ def test_product_groups_against_union_find(spark, sf001):
     want = {(n.split("|", 1)[0], n.split("|", 1)[1], find(n), sizes[find(n)]) for n in parent}
     got = {(r.source, r.code, r.group_id, r.group_size) for r in matching.product_groups(spark, sf001).collect()}
     assert got == want
+
+
+def test_resolve_urls_against_urljoin(spark, sf001):
+    from urllib.parse import urljoin
+
+    from pricegrid.plans import card_fields
+    from pricegrid.sources import tables
+
+    ws = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+    origins = {r.source_id: r.origin_url for r in tables.retailers(spark, sf001).collect()}
+    cards = {r.card_id: r for r in tables.cards(spark, sf001).select("card_id", "source_id", "page_url", "href").collect()}
+    for r in card_fields.resolve_urls(spark, sf001).collect():
+        c = cards[r.card_id]
+        href = (c.href or "").strip(ws)
+        want = urljoin(c.page_url, href) if href else (origins[c.source_id] if c.source_id == "coop" else "")
+        assert r.url == want, (c.page_url, c.href, r.url, want)
+
+
+def test_page_stream_equals_batch_extraction(spark, sf0001):
+    from pricegrid.plans import page_jobs
+
+    batch = page_jobs.extract_cards(spark, sf0001)
+    stream = streaming.ingest_stored_pages_stream(spark, sf0001)
+    assert batch.exceptAll(stream.select(*batch.columns)).count() == 0
+    assert stream.select(*batch.columns).exceptAll(batch).count() == 0
+
+
+def test_empty_export_writes_header_only(spark, tmp_path):
+    from pricegrid.schemas import LISTINGS
+
+    path = S.write_catalog_csv(spark.createDataFrame([], LISTINGS), str(tmp_path))
+    parts = [open(os.path.join(path, f), "rb").read() for f in os.listdir(path) if f.endswith(".csv")]
+    assert parts and all(p.startswith(b"\xef\xbb\xbfsource,code,name") for p in parts)
+    assert S.read_export(spark, path).count() == 0
