@@ -161,3 +161,14 @@ def test_empty_export_writes_header_only(spark, tmp_path):
     parts = [open(os.path.join(path, f), "rb").read() for f in os.listdir(path) if f.endswith(".csv")]
     assert parts and all(p.startswith(b"\xef\xbb\xbfsource,code,name") for p in parts)
     assert S.read_export(spark, path).count() == 0
+
+
+def test_components_of_a_long_chain_and_isolated_nodes(spark):
+    from pricegrid.operators.graph import connected_components
+
+    # Made-up graph: a chain of 300 nodes linked through shared attributes, plus isolated nodes.
+    chain = [(f"n{i:04d}", f"a{i}") for i in range(300)] + [(f"n{i:04d}", f"a{i + 1}") for i in range(300)]
+    alone = [(f"z{i}", f"solo{i}") for i in range(5)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(chain + alone, "node string, attr string")).collect()}
+    assert all(got[f"n{i:04d}"] == "n0000" for i in range(300))
+    assert all(got[f"z{i}"] == f"z{i}" for i in range(5))
