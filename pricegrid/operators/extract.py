@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricegrid.operators.parallel import spread_if_narrow
 from pricegrid.schemas import EXTRACTION_OUTPUT
 
 MEGA_PAGE_CAP = 50
@@ -132,16 +133,6 @@ def _yield_batches(batches):
             yield pa.RecordBatch.from_pylist(out, schema=schema)
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan yields fewer
-    splits than cores (a few large files); a table of many splits is left as
-    read, so at scale this adds no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def select_pages(snapshots: DataFrame, sources=None, max_pages: int = MEGA_PAGE_CAP) -> DataFrame:
     """Pages of known layouts (optionally only ``sources``), mega capped at ``max_pages``."""
     from pricegrid.functions.html_cards import LAYOUTS

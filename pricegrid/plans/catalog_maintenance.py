@@ -19,6 +19,7 @@ from pricegrid.functions import text as T
 from pricegrid.operators import enrich as E
 from pricegrid.operators import extract as X
 from pricegrid.operators.brands import tag_brands
+from pricegrid.operators.parallel import checkpoint
 from pricegrid.operators.profiles import with_profiles
 from pricegrid.plans.catalog_build import build_catalog_from_cards
 from pricegrid.plans.page_jobs import listings_from_pages
@@ -222,7 +223,7 @@ def incremental_build(spark: SparkSession, pages: DataFrame, state_dir: str, ret
     if done_runs:
         seen = spark.read.parquet(*[os.path.join(processed_dir, f"run={r}") for r in done_runs]).select("snapshot_id")
         todo = pages.join(seen, "snapshot_id", "left_anti")
-    extracted = X.extract_pages(todo).checkpoint(eager=True)
+    extracted = checkpoint(X.extract_pages(todo))
     extracted.filter(F.col("reason").isNotNull()).select("snapshot_id", "source_id", "page_no", "card_pos", "reason").write.mode(
         "overwrite"
     ).parquet(os.path.join(state_dir, "quarantine", f"run={run}"))

@@ -13,6 +13,7 @@ from pricegrid.functions import text as T
 from pricegrid.operators import enrich as E
 from pricegrid.operators.brands import tag_brands
 from pricegrid.operators.graph import connected_components
+from pricegrid.operators.parallel import checkpoint
 from pricegrid.operators.profiles import with_profiles
 from pricegrid.sources import tables
 
@@ -143,9 +144,9 @@ def infer_missing_brands(spark: SparkSession, root: str, min_purity: float = 0.8
     rules = tables.brand_rules(spark, root)
     cards = tables.cards(spark, root).select("card_id", "name").distinct()
     held_out = F.col("card_id") % 10 == 0
-    per_title = cards.groupBy("name").agg(
-        F.count(F.when(~held_out, 1)).alias("train_cards"), F.count(F.when(held_out, 1)).alias("held_cards")
-    ).checkpoint(eager=True)
+    per_title = checkpoint(
+        cards.groupBy("name").agg(F.count(F.when(~held_out, 1)).alias("train_cards"), F.count(F.when(held_out, 1)).alias("held_cards"))
+    )
     titles = E.normalize_titles(tag_brands(per_title, rules, row_key="name")).filter(F.col("normalized_name") != "")
     grams = F.explode(_ngrams(F.col("normalized_name"))).alias("gram")
     train = titles.filter((F.col("brand") != "") & (F.col("train_cards") > 0))
@@ -163,7 +164,8 @@ def infer_missing_brands(spark: SparkSession, root: str, min_purity: float = 0.8
         "unbranded",
         F.coalesce("b.gram_brand", F.lit("")).alias("predicted_brand"),
         F.coalesce("b.purity", F.lit(0.0)).alias("confidence"),
-    ).checkpoint(eager=True)
+    )
+    predicted = checkpoint(predicted)
     if predicted.limit(MAX_BROADCAST_TITLES + 1).count() <= MAX_BROADCAST_TITLES:
         predicted = F.broadcast(predicted)
     out = cards.join(predicted, "name").filter(F.col("unbranded") | held_out)
@@ -185,7 +187,7 @@ def similar_title_pairs(spark: SparkSession, root: str, threshold: float = 0.8)
     # Distinct (retailer, title) rows are few next to the cards; checkpointing
     # them lets normalisation run on the shuffled titles instead of being
     # pushed down into the card scan.
-    titles = tables.cards(spark, root).select("source_id", "name").filter(F.col("source_id").isin(known)).distinct().checkpoint(eager=True)
+    titles = checkpoint(tables.cards(spark, root).select("source_id", "name").filter(F.col("source_id").isin(known)).distinct())
     items = E.normalize_titles(titles).select("source_id", "normalized_name").filter(F.col("normalized_name") != "").distinct()
     items = items.withColumn("toks", F.array_distinct(F.split("normalized_name", " ")))
     freq = items.select(F.explode("toks").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
@@ -194,7 +196,7 @@ def similar_title_pairs(spark: SparkSession, root: str, threshold: float = 0.8)
     size = F.size("toks")
     prefix = F.transform(F.slice("ordered", 1, size - F.ceil(size * F.lit(threshold)).cast("int") + 1), lambda e: e["tok"])
     # Checkpointed once: both sides of the join would otherwise recompute it.
-    prefixed = ranked.select("source_id", "normalized_name", "toks", prefix.alias("prefix")).checkpoint(eager=True)
+    prefixed = checkpoint(ranked.select("source_id", "normalized_name", "toks", prefix.alias("prefix")))
     entries = prefixed.select("*", F.explode("prefix").alias("tok"))
     a, b = entries.alias("a"), entries.alias("b")
     first_shared = F.element_at(F.array_intersect(F.col("a.prefix"), F.col("b.prefix")), 1)
