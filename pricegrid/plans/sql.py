@@ -378,3 +378,42 @@ ORACLE_SQL.update(
             SELECT * FROM p WHERE jaccard >= 0.8""",
     }
 )
+
+
+def _title_identity_cte(rows_sql: str) -> str:
+    """Brand, volume, pack size, key and matching title of every ``name`` of ``rows_sql``
+    (which also yields ``code_prefix``), as ``titled``."""
+    return rf"""
+t1 AS (SELECT *, lower(name) AS t FROM ({rows_sql})),
+t2 AS (
+  SELECT *,
+    trim(regexp_replace(strip_accents(t), '[^a-z0-9]+', ' ', 'g')) AS normalized_name,
+    regexp_extract(t, '([0-9]+){WS}*ml', 1) AS ml,
+    regexp_extract(t, '([0-9]+){WS}*cl', 1) AS cl,
+    regexp_extract(t, '([0-9]+){WS}*(?:lon|chai)', 1) AS pk1,
+    regexp_extract(t, '(?:thùng|lốc|hop|hộp){WS}*([0-9]+)', 1) AS pk2,
+    regexp_extract(regexp_replace(t, '[0-9]+{WS}*(?:ml|cl)', '', 'g'), '([0-9]+)', 1) AS pk3,
+    coalesce((SELECT b.brand FROM brand_rules b
+              WHERE CASE WHEN b.match = 'prefix' THEN starts_with(t, b.pattern) ELSE contains(t, b.pattern) END
+              ORDER BY b.priority LIMIT 1), '') AS new_brand
+  FROM t1),
+t3 AS (
+  SELECT *,
+    CASE WHEN ml <> '' THEN ml || 'ml' WHEN cl <> '' THEN cl || 'cl' ELSE '' END AS capacity,
+    CASE WHEN (CASE WHEN pk1 <> '' THEN pk1 WHEN pk2 <> '' THEN pk2 ELSE pk3 END) IN ('1', '4', '6', '12', '20', '24')
+         THEN (CASE WHEN pk1 <> '' THEN pk1 WHEN pk2 <> '' THEN pk2 ELSE pk3 END) ELSE '1' END AS packing
+  FROM t2),
+titled AS (
+  SELECT *, upper(concat_ws('_', nullif(replace({_trim('new_brand')}, ' ', ''), ''), nullif(capacity, ''), nullif(packing, ''))) AS new_product_key
+  FROM t3)
+"""
+
+
+ORACLE_SQL["rederive_catalog_identity"] = f"""
+    WITH {_title_identity_cte('''
+        SELECT c.source, c.code, coalesce(c.name, '') AS name, r.code_prefix, count(*) AS rows
+        FROM catalog c JOIN retailers r ON c.source = r.source_label GROUP BY ALL''')}
+    SELECT source, code, name, new_brand, new_product_key,
+           concat_ws('_', code_prefix, new_product_key, substr(sha1(normalized_name), 1, 8)) AS new_code,
+           concat_ws('_', code_prefix, new_product_key, substr(sha1(normalized_name), 1, 8)) <> code AS changed, rows
+    FROM titled"""
