@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricegrid import schemas
-from pricegrid.operators import daily_prices as D
 from pricegrid.operators import enrich as E
 from pricegrid.operators import extract as X
 from pricegrid.operators.profiles import with_profiles
@@ -164,25 +163,75 @@ def stream_daily_min_price(spark: SparkSession, root: str, lateness_hours: float
     )
 
 
+ALERT_ROWS = "source string, code string, crawl_date date, prev_price bigint, price bigint, drop_pct double, emitted boolean"
+DAILY_STATE = "dates array<date>, prices array<bigint>"
+
+
+def _drop_alerts_for_listing(threshold: float):
+    """The per-listing state function: fold new daily prices into the listing's
+    (date -> least price) state and emit its complete current alert list."""
+    import pandas as pd
+
+    def update(key, batches, state):
+        source, code = key
+        daily = {}
+        if state.exists:
+            dates, prices = state.get
+            daily = dict(zip(list(dates), list(prices)))
+        for pdf in batches:
+            for d, p in zip(pdf["crawl_date"], pdf["price"]):
+                if p is None or p <= 0:
+                    continue
+                daily[d] = min(daily.get(d, p), p)
+        ordered = sorted(daily.items())
+        state.update(([d for d, _ in ordered], [int(p) for _, p in ordered]))
+        rows = []
+        for (_, prev), (d, p) in zip(ordered, ordered[1:]):
+            pct = (prev - p) * 100.0 / prev
+            if pct >= threshold:
+                rows.append((source, code, d, int(prev), int(p), float(pct), True))
+        # A marker row stands for "this listing's alert list as of now", so an
+        # alert superseded by a late card disappears from the final result.
+        rows.append((source, code, None, None, None, None, False))
+        yield pd.DataFrame(rows, columns=["source", "code", "crawl_date", "prev_price", "price", "drop_pct", "emitted"])
+
+    return update
+
+
 def price_drop_job(spark: SparkSession, cards_path: str, retailers: DataFrame, rules: DataFrame, out: str, checkpoint: str, threshold: float = 10.0, trigger=None) -> StreamingQuery:
-    """Keeps each listing's daily prices as partial minima per micro-batch and, after each
-    batch, writes the current alerts of the listings that batch touched to ``out/alerts``."""
-    rules_rows = rules.cache()
+    """Price-drop alerts kept current as cards land.
+
+    Listings are derived from each landing card in the stream itself; each
+    listing's daily least prices are its own state (one entry per crawl date,
+    so bounded by the calendar), updated by ``applyInPandasWithState``.
+    Whenever a micro-batch touches a listing, the listing's complete alert
+    list is emitted, so an alert changed by a late card is superseded. Each
+    micro-batch's emissions go to ``out/alerts/batch=<id>``.
+    """
+    X.ship_package(spark)
     retailers_rows = retailers.cache()
-    daily_dir = os.path.join(out, "daily")
+    rules_rows = rules.cache()
+    cards = card_stream(spark, cards_path)
+    kept, _ = split_rejects(with_profiles(cards, retailers_rows), known="r_known")
+    listings = E.conform_listings(E.enrich(kept, rules_rows)).select("source", "code", "crawl_date", F.col("price_after_promotion").alias("price"))
+    alerts = listings.groupBy("source", "code").applyInPandasWithState(
+        _drop_alerts_for_listing(threshold), ALERT_ROWS, DAILY_STATE, "update", "NoTimeout"
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        listings = _listings(batch, retailers_rows, rules_rows, None, batch_id)
-        D.daily_prices(listings).write.mode("overwrite").parquet(_batch_path(daily_dir, batch_id))
-        spark_ = batch.sparkSession
-        daily = spark_.read.parquet(daily_dir).drop("batch").groupBy("source", "code", "crawl_date").agg(F.min("price").alias("price"))
-        touched = spark_.read.parquet(_batch_path(daily_dir, batch_id)).select("source", "code").distinct()
-        alerts = D.price_drops(daily.join(touched, ["source", "code"]), threshold)
-        alerts.withColumn("emitted_in", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_path(os.path.join(out, "alerts"), batch_id))
+        batch.withColumn("emitted_in", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            _batch_path(os.path.join(out, "alerts"), batch_id)
+        )
 
-    return _start(card_stream(spark, cards_path).writeStream.foreachBatch(write), checkpoint, trigger)
+    return _start(alerts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+
+
+def current_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
+    """The alert set after the latest emission of every listing."""
+    emitted = _read_batches(spark, alerts_dir, ALERT_ROWS + ", emitted_in bigint")
+    latest = emitted.groupBy("source", "code").agg(F.max("emitted_in").alias("emitted_in"))
+    current = emitted.join(latest, ["source", "code", "emitted_in"]).filter("emitted")
+    return current.select("source", "code", "crawl_date", "prev_price", "price", "drop_pct")
 
 
 def stream_price_drop_alerts(spark: SparkSession, root: str, threshold: float = 10.0) -> DataFrame:
@@ -194,9 +243,7 @@ def stream_price_drop_alerts(spark: SparkSession, root: str, threshold: float =
             work, os.path.join(work, "_checkpoint"), threshold,
         )
     )
-    daily = _read_batches(spark, os.path.join(work, "daily"), "source string, code string, crawl_date date, price bigint")
-    daily = daily.groupBy("source", "code", "crawl_date").agg(F.min("price").alias("price"))
-    return D.price_drops(daily, threshold)
+    return current_alerts(spark, os.path.join(work, "alerts"))
 
 
 def page_ingest_job(spark: SparkSession, snapshots_path: str, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
