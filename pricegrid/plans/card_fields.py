@@ -24,62 +24,76 @@ def distinct_cards(spark: SparkSession, root: str, *fields: str) -> DataFrame:
 
 
 def profiled_cards(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """Distinct cards (card_id, source_id and ``fields``) with their retailer profile columns."""
     return with_profiles(distinct_cards(spark, root, "source_id", *fields), tables.retailers(spark, root))
 
 
 def resolve_urls(spark: SparkSession, root: str) -> DataFrame:
+    """url of every card: its link made absolute against the page it was found on."""
     return E.resolve_urls(profiled_cards(spark, root, "href", "page_url")).select("card_id", "url")
 
 
 def normalize_titles(spark: SparkSession, root: str) -> DataFrame:
+    """normalized_name of every card: the lowercase, accent-free matching form of its title."""
     return E.normalize_titles(distinct_cards(spark, root, "name")).select("card_id", "normalized_name")
 
 
 def extract_capacities(spark: SparkSession, root: str) -> DataFrame:
+    """capacity of every card: the volume written in its title, millilitres before centilitres."""
     return E.extract_capacities(distinct_cards(spark, root, "name")).select("card_id", "capacity")
 
 
 def extract_pack_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """raw_packing of every card: items per pack from its title, before restriction."""
     return E.extract_pack_sizes(distinct_cards(spark, root, "name")).select("card_id", "raw_packing")
 
 
 def restrict_pack_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """raw_packing and packing of every card: the pack size, or 1 when missing or not an allowed size."""
     df = E.restrict_pack_sizes(E.extract_pack_sizes(distinct_cards(spark, root, "name")))
     return df.select("card_id", "raw_packing", "packing")
 
 
 def infer_units(spark: SparkSession, root: str) -> DataFrame:
+    """unit of every card: the site's unit label where the retailer shows one, else Thùng, Lon or Chai from the title."""
     return E.infer_units(profiled_cards(spark, root, "name", "unit_text")).select("card_id", "unit")
 
 
 def impute_units(spark: SparkSession, root: str, threshold: int = T.SINGLE_CAN_PRICE_LIMIT) -> DataFrame:
+    """unit of every card after marking cheap unit-less listings of imputing retailers as single cans."""
     df = E.reconcile_prices(E.parse_prices(E.infer_units(profiled_cards(spark, root, "name", "unit_text", "price_text", "list_price_text"))))
     return E.impute_units(df, threshold).select("card_id", "unit")
 
 
 def tag_brands(spark: SparkSession, root: str) -> DataFrame:
+    """brand of every card from the ordered brand rules."""
     return E.tag_brands(distinct_cards(spark, root, "name"), tables.brand_rules(spark, root)).select("card_id", "brand")
 
 
 def select_notes(spark: SparkSession, root: str) -> DataFrame:
+    """note of every card under its retailer's note rule."""
     return E.select_notes(profiled_cards(spark, root, "note_text")).select("card_id", "note")
 
 
 def parse_prices(spark: SparkSession, root: str) -> DataFrame:
+    """sale_amount and list_amount of every card: its displayed and struck-out money text in VND."""
     return E.parse_prices(distinct_cards(spark, root, "price_text", "list_price_text")).select("card_id", "sale_amount", "list_amount")
 
 
 def reconcile_prices(spark: SparkSession, root: str) -> DataFrame:
+    """price and price_after_promotion of every card."""
     df = E.reconcile_prices(E.parse_prices(distinct_cards(spark, root, "price_text", "list_price_text")))
     return df.select("card_id", "price", "price_after_promotion")
 
 
 def extract_promotions(spark: SparkSession, root: str) -> DataFrame:
+    """promotion of every card: the last percentage advertised in its promotion fragments."""
     df = E.extract_promotions(distinct_cards(spark, root, "promo_parts"))
     return df.select("card_id", F.col("advertised").alias("promotion"))
 
 
 def derive_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """promotion of every card: advertised, else derived from the price gap where the retailer does so."""
     df = profiled_cards(spark, root, "price_text", "list_price_text", "promo_parts")
     df = E.derive_discounts(E.extract_promotions(E.reconcile_prices(E.parse_prices(df))))
     return df.select("card_id", "promotion")
@@ -92,10 +106,12 @@ def _keyed(df: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def assign_product_keys(spark: SparkSession, root: str) -> DataFrame:
+    """product_key of every card: BRAND_CAPACITY_PACK from the parts that are known."""
     return _keyed(distinct_cards(spark, root, "name"), tables.brand_rules(spark, root)).select("card_id", "product_key")
 
 
 def assign_listing_codes(spark: SparkSession, root: str) -> DataFrame:
+    """code of every card of a known retailer: prefix, product key and a title hash."""
     df = _keyed(profiled_cards(spark, root, "name"), tables.brand_rules(spark, root)).filter("r_known")
     df = E.assign_listing_codes(E.normalize_titles(df))
     return df.select("card_id", "code")

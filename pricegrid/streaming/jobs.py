@@ -96,6 +96,7 @@ def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def stream_cards_to_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Unified listings of every landed card, built continuously (run to completion over the stored table)."""
     work = work_path(spark, "stream-listings")
     _run(
         cards_to_listings_job(
@@ -121,6 +122,7 @@ def counts_by_source_job(spark: SparkSession, cards_path: str, retailers: DataFr
 
 
 def stream_counts_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Running listings per retailer and capture day, as last emitted for each."""
     work = work_path(spark, "stream-counts")
     _run(counts_by_source_job(spark, tables.table_path(root, "cards"), tables.retailers(spark, root), os.path.join(work, "counts"), os.path.join(work, "_checkpoint")))
     emitted = _read_batches(spark, os.path.join(work, "counts"), "source_id string, capture_date date, listings bigint, emitted_in bigint")
@@ -150,6 +152,7 @@ def daily_offers_job(spark: SparkSession, cards_path: str, retailers: DataFrame,
 
 
 def stream_daily_min_price(spark: SparkSession, root: str, lateness_hours: float = 48.0) -> DataFrame:
+    """Each product key's lowest on-time offer per capture day, from the stream's partial minima."""
     work = work_path(spark, "stream-daily-min")
     _run(
         daily_offers_job(
@@ -266,6 +269,7 @@ def page_ingest_job(spark: SparkSession, snapshots_path: str, out: str, checkpoi
 
 
 def ingest_stored_pages_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Cards of every stored page, extracted continuously (run to completion over the stored table)."""
     work = work_path(spark, "stream-pages")
     _run(page_ingest_job(spark, tables.table_path(root, "snapshots"), work, os.path.join(work, "_checkpoint")))
     cols = [f.name for f in schemas.EXTRACTED_CARD.fields]
