@@ -172,3 +172,32 @@ def test_components_of_a_long_chain_and_isolated_nodes(spark):
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(chain + alone, "node string, attr string")).collect()}
     assert all(got[f"n{i:04d}"] == "n0000" for i in range(300))
     assert all(got[f"z{i}"] == f"z{i}" for i in range(5))
+
+
+def test_cross_retailer_identity(spark, sf0001):
+    from pricegrid.sources import tables
+
+    got = matching.resolve_products_across_retailers(spark, sf0001)
+    rows = got.collect()
+    known = {"bhx", "mega", "lotte", "kingfood", "coop"}
+    cards = {r.card_id for r in tables.cards(spark, sf0001).select("card_id", "source_id").collect() if r.source_id in known}
+    assert {r.card_id for r in rows} == cards and len(rows) == len(cards)
+    by_key = {}
+    for r in rows:
+        if len(r.product_key.split("_")) == 3 and r.normalized_name:
+            by_key.setdefault(r.product_key, set()).add(r.product_id)
+    assert all(len(ids) == 1 for ids in by_key.values())
+    again = {(r.card_id, r.product_id) for r in matching.resolve_products_across_retailers(spark, sf0001).collect()}
+    assert again == {(r.card_id, r.product_id) for r in rows}
+
+
+def test_listings_do_not_depend_on_partitioning(spark, sf0001):
+    from pricegrid.sources import tables
+
+    cards, retailers, rules = tables.cards(spark, sf0001), tables.retailers(spark, sf0001), tables.brand_rules(spark, sf0001)
+    one = catalog_build.listings_from_cards(cards.repartition(1), retailers, rules)
+    many = catalog_build.listings_from_cards(cards.repartition(7, "name"), retailers, rules)
+    known = [r.source_id for r in retailers.collect()]
+    expected = cards.filter(F.col("error").isNull() & F.col("source_id").isin(known)).select("card_id").distinct().count()
+    assert one.count() == many.count() == expected
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
