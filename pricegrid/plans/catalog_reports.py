@@ -387,3 +387,17 @@ def retailer_price_matrix(spark: SparkSession, root: str) -> DataFrame:
     offers = _offers(tables.catalog(spark, root)).filter(F.col("source").isin(labels))
     aggs = [F.min(F.when(F.col("source") == lab, F.col("price_after_promotion"))).alias(lab) for lab in labels]
     return offers.groupBy("product_key", "crawl_date").agg(*aggs)
+
+
+def retailer_daily_coverage(spark: SparkSession, root: str, partial_below: float = 0.5) -> DataFrame:
+    """Listings per retailer and crawl date against the retailer's median day, flagging likely partial crawls.
+
+    Daily counts are combined map-side; the median is exact over a retailer's
+    crawl dates, a group bounded by the calendar rather than by the data.
+    """
+    daily = tables.catalog(spark, root).groupBy("source", "crawl_date").agg(F.count(F.lit(1)).alias("listings"))
+    medians = daily.groupBy("source").agg(F.percentile(F.col("listings").cast("double"), 0.5).alias("median_listings"))
+    out = daily.join(medians, "source").withColumn("coverage", F.col("listings").cast("double") / F.col("median_listings"))
+    return out.withColumn("partial", F.col("coverage") < partial_below).select(
+        "source", "crawl_date", "listings", "median_listings", "coverage", "partial"
+    )

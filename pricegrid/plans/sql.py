@@ -417,3 +417,10 @@ ORACLE_SQL["rederive_catalog_identity"] = f"""
            concat_ws('_', code_prefix, new_product_key, substr(sha1(normalized_name), 1, 8)) AS new_code,
            concat_ws('_', code_prefix, new_product_key, substr(sha1(normalized_name), 1, 8)) <> code AS changed, rows
     FROM titled"""
+
+ORACLE_SQL["retailer_daily_coverage"] = """
+    WITH d AS (SELECT source, crawl_date, count(*) AS listings FROM catalog GROUP BY ALL),
+    m AS (SELECT source, median(listings::DOUBLE) AS median_listings FROM d GROUP BY source)
+    SELECT d.source, d.crawl_date, d.listings, m.median_listings, d.listings::DOUBLE / m.median_listings AS coverage,
+           d.listings::DOUBLE / m.median_listings < 0.5 AS partial
+    FROM d JOIN m USING (source)"""
