@@ -95,7 +95,10 @@ def _extract_batches(batches):
                 out.append({**base, "reason": "product container not found"})
                 continue
             for pos, card in enumerate(cards, start=1):
-                out.append({**base, "card_pos": pos, **card, "reason": None})
+                if "error" in card:
+                    out.append({**base, "card_pos": pos, "reason": card["error"]})
+                else:
+                    out.append({**base, "card_pos": pos, **card, "reason": None})
         if out:
             yield pa.RecordBatch.from_pylist([{n: r.get(n) for n in names} for r in out], schema=schema)
 

@@ -201,3 +201,22 @@ def test_listings_do_not_depend_on_partitioning(spark, sf0001):
     expected = cards.filter(F.col("error").isNull() & F.col("source_id").isin(known)).select("card_id").distinct().count()
     assert one.count() == many.count() == expected
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_unreadable_card_is_rejected_alone(monkeypatch):
+    from pricegrid.functions import html_cards
+
+    # Made-up page with three cards; reading the second one is made to fail.
+    page = '<div class="gallery-module__items___YTUpR">' + "".join(
+        f'<div class="item-module__root___hJBdd"><a class="item-module__name___IP-3e">T{i}</a></div>' for i in range(3)
+    ) + "</div>"
+    original = html_cards._mega_card
+
+    def flaky(card):
+        if card.text().strip() == "T1":
+            raise ValueError("broken card")
+        return original(card)
+
+    monkeypatch.setitem(html_cards.LAYOUTS, "mega", (html_cards._mega_scopes, html_cards.LAYOUTS["mega"][1], flaky))
+    found, cards = html_cards.read_page("mega", page)
+    assert found and [c.get("name") for c in cards] == ["T0", None, "T2"] and "error" in cards[1]
