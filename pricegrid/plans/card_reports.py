@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pricegrid.functions import text as T
 from pricegrid.operators import enrich as E
 from pricegrid.operators.brands import tag_brands
+from pricegrid.operators.parallel import checkpoint
 from pricegrid.operators.profiles import with_profiles
 from pricegrid.operators.rejects import split_rejects as _split
 from pricegrid.operators.rejects import write_quarantine
@@ -52,13 +53,25 @@ def brand_rule_hits(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _cards_per_title(spark: SparkSession, root: str, *by: str) -> DataFrame:
+    """Distinct cards counted per raw title (and ``by`` columns), checkpointed.
+
+    Titles repeat heavily, so title rules then run once per distinct title
+    instead of once per card; the counting is a map-side-combined aggregation
+    and the (small) result is spread over the cores for the regex work.
+    """
+    cards = tables.cards(spark, root).select("card_id", "name", *by).distinct()
+    return checkpoint(cards.groupBy("name", *by).agg(F.count(F.lit(1)).alias("cards")))
+
+
 def unbranded_titles(spark: SparkSession, root: str) -> DataFrame:
     """Matching titles no brand rule tags, with how many cards and retailers carry them."""
-    cards = tables.cards(spark, root).select("card_id", "source_id", "name")
-    cards = E.normalize_titles(tag_brands(cards, tables.brand_rules(spark, root)))
-    per_card = cards.filter((F.col("brand") == "") & (F.col("normalized_name") != "")).select("card_id", "source_id", "normalized_name").distinct()
-    return per_card.groupBy("normalized_name").agg(F.count(F.lit(1)).alias("cards"), F.countDistinct("source_id").alias("retailers"))
-
+    titles = _cards_per_title(spark, root, "source_id")
+    titles = E.normalize_titles(tag_brands(titles, tables.brand_rules(spark, root), row_key="name"))
+    unbranded = titles.filter((F.col("brand") == "") & (F.col("normalized_name") != ""))
+    return unbranded.groupBy("normalized_name").agg(
+        F.sum("cards").cast("bigint").alias("cards"), F.countDistinct("source_id").alias("retailers")
+    )
 
 def advertised_vs_derived_discount_check(spark: SparkSession, root: str, tolerance: float = 1.0) -> DataFrame:
     """Cards whose advertised percentage is more than ``tolerance`` points off their price gap."""
@@ -93,18 +106,16 @@ def card_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def title_token_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Words of the matching titles: cards containing each, and all its occurrences."""
-    titles = E.normalize_titles(tables.cards(spark, root).select("card_id", "name").distinct()).select("card_id", "normalized_name")
-    words = titles.select(F.split("normalized_name", " ").alias("w"))
-    per_card = words.select(
-        F.explode(F.transform(F.array_distinct("w"), lambda t: F.struct(t.alias("token"), F.size(F.filter("w", lambda x: x == t)).alias("n")))).alias("e")
+    titles = E.normalize_titles(_cards_per_title(spark, root)).select(F.split("normalized_name", " ").alias("w"), "cards")
+    per_title = titles.select(
+        "cards",
+        F.explode(F.transform(F.array_distinct("w"), lambda t: F.struct(t.alias("token"), F.size(F.filter("w", lambda x: x == t)).alias("n")))).alias("e"),
     )
-    # An empty title splits into one empty word; dropping it after the explode keeps
-    # the regex work after the de-duplication exchange.
-    return per_card.filter(F.col("e.token") != "").groupBy(F.col("e.token").alias("token")).agg(
-        F.count(F.lit(1)).alias("cards"), F.sum("e.n").cast("bigint").alias("occurrences")
+    # An empty title splits into one empty word, dropped here.
+    return per_title.filter(F.col("e.token") != "").groupBy(F.col("e.token").alias("token")).agg(
+        F.sum("cards").cast("bigint").alias("cards"), F.sum(F.col("e.n") * F.col("cards")).cast("bigint").alias("occurrences")
     )
 
-
 def pack_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     """How raw pack sizes map to allowed sizes, per retailer."""
     cards = E.restrict_pack_sizes(E.extract_pack_sizes(tables.cards(spark, root).select("card_id", "source_id", "name")))
@@ -145,14 +156,14 @@ def validate_cards(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_titles(spark: SparkSession, root: str, report_share: float = 0.0075) -> DataFrame:
     """Titles held by at least ``report_share`` of titled cards, with their counts.
 
-    Counts are combined map-side per title, so the job costs one pass plus a
-    shuffle of (title, partial count) pairs and the hot title never reaches
-    one task as raw rows; the count is exact, which is within any error bound.
-    The total number of titled cards is a single number brought back to set
-    the reporting threshold.
+    Cards are counted per raw title map-side and the title rule runs once per
+    distinct title, so the job costs one pass plus a shuffle of (title,
+    partial count) pairs and the hot title never reaches one task as raw
+    rows; the count is exact, which is within any error bound. The total
+    number of titled cards is a single number brought back to set the
+    reporting threshold.
     """
-    titles = E.normalize_titles(tables.cards(spark, root).select("card_id", "name")).select("card_id", "normalized_name").distinct()
-    titles = titles.filter(F.col("normalized_name") != "")
-    counts = titles.groupBy("normalized_name").agg(F.count(F.lit(1)).alias("cards"))
+    titles = E.normalize_titles(_cards_per_title(spark, root)).filter(F.col("normalized_name") != "")
+    counts = titles.groupBy("normalized_name").agg(F.sum("cards").cast("bigint").alias("cards"))
     n = counts.agg(F.sum("cards")).first()[0] or 0
-    return counts.filter(F.col("cards") >= F.lit(n * report_share))
+    return counts.filter(F.col("cards") >= F.lit(n * report_share))
\ No newline at end of file
