@@ -22,7 +22,7 @@ from pricegrid.operators.brands import tag_brands
 from pricegrid.operators.parallel import checkpoint
 from pricegrid.operators.profiles import with_profiles
 from pricegrid.plans.catalog_build import build_catalog_from_cards
-from pricegrid.plans.page_jobs import listings_from_pages
+from pricegrid.operators.catalog import listings_from_pages
 from pricegrid.schemas import LISTING_COLUMNS
 from pricegrid.session import work_path
 from pricegrid.sinks import csv as S

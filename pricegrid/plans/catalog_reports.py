@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pricegrid.functions.text import percentage_value, ws_trim
 from pricegrid.operators import daily_prices as D
+from pricegrid.operators.catalog import count_by_source as count_listings
 from pricegrid.operators.ranking import top_k_per_group
 from pricegrid.schemas import LISTING_COLUMNS
 from pricegrid.sources import tables
@@ -339,7 +340,7 @@ def inverted_price_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def count_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Rows per retailer plus an overall total (source NULL)."""
-    return tables.catalog(spark, root).rollup("source").agg(F.count(F.lit(1)).alias("listings"))
+    return count_listings(tables.catalog(spark, root))
 
 
 def dedupe_listings(spark: SparkSession, root: str) -> DataFrame:
