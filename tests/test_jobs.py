@@ -220,3 +220,20 @@ def test_unreadable_card_is_rejected_alone(monkeypatch):
     monkeypatch.setitem(html_cards.LAYOUTS, "mega", (html_cards._mega_scopes, html_cards.LAYOUTS["mega"][1], flaky))
     found, cards = html_cards.read_page("mega", page)
     assert found and [c.get("name") for c in cards] == ["T0", None, "T2"] and "error" in cards[1]
+
+
+def test_load_fails_on_missing_or_mistyped_column(spark, tmp_path):
+    import pytest
+
+    from pricegrid.sources import tables
+
+    # Made-up card tables: one lacks a column, one stores card_id as text.
+    root = str(tmp_path)
+    good = tables.cards(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001")
+    good.drop("error").limit(3).write.parquet(os.path.join(root, "cards.parquet"))
+    with pytest.raises(tables.SchemaMismatch, match="missing column error"):
+        tables.read_table(spark, root, "cards", strict=True)
+    other = str(tmp_path / "other")
+    good.withColumn("card_id", F.col("card_id").cast("string")).limit(3).write.parquet(os.path.join(other, "cards.parquet"))
+    with pytest.raises(tables.SchemaMismatch, match="card_id"):
+        tables.read_table(spark, other, "cards", strict=True)
