@@ -125,3 +125,35 @@ def enrich(df: DataFrame, rules: DataFrame) -> DataFrame:
     out = assign_product_keys(out)
     out = assign_listing_codes(out)
     return out.withColumn("source", F.col("r_source_label")).withColumn("crawl_date", F.to_date("captured_at"))
+
+
+TITLE_FIELDS = ["normalized_name", "capacity", "raw_packing", "packing", "brand", "title_unit", "product_key", "title_hash"]
+
+
+def title_dictionary(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every field that depends on the title alone, once per distinct title.
+
+    Keyed by ``title_key`` (the title, NULL as ''), which is also how every
+    title rule reads a missing title.
+    """
+    t = names.select(T.col_or_empty("name").alias("title_key")).distinct().withColumn("name", F.col("title_key"))
+    t = extract_capacities(normalize_titles(t))
+    t = restrict_pack_sizes(extract_pack_sizes(t))
+    t = assign_product_keys(tag_brands(t, rules))
+    t = t.withColumn("title_unit", T.unit_from_title("name")).withColumn("title_hash", T.title_hash8("normalized_name"))
+    return t.select("title_key", *TITLE_FIELDS)
+
+
+def enrich_with_titles(df: DataFrame, titles: DataFrame) -> DataFrame:
+    """:func:`enrich` for cards joined to a :func:`title_dictionary` on ``title_key``:
+    only the fields that depend on the card itself are derived per card."""
+    out = df.withColumn("title_key", T.col_or_empty("name")).join(titles, "title_key").drop("title_key")
+    out = resolve_urls(out)
+    out = reconcile_prices(parse_prices(out))
+    label = F.when(F.coalesce(F.col("r_has_unit_label"), F.lit(False)), T.unit_label("unit_text")).otherwise(F.lit(""))
+    out = out.withColumn("unit", F.when(label != "", label).otherwise(F.col("title_unit")))
+    out = impute_units(out)
+    out = select_notes(out)
+    out = derive_discounts(extract_promotions(out))
+    out = out.withColumn("code", F.concat_ws("_", F.col("r_code_prefix"), F.col("product_key"), F.col("title_hash")))
+    return out.withColumn("source", F.col("r_source_label")).withColumn("crawl_date", F.to_date("captured_at"))

@@ -22,7 +22,7 @@ from pricegrid.operators.brands import tag_brands
 from pricegrid.operators.parallel import checkpoint
 from pricegrid.operators.profiles import with_profiles
 from pricegrid.plans.catalog_build import build_catalog_from_cards
-from pricegrid.operators.catalog import listings_from_pages
+from pricegrid.operators.catalog import listings_from_pages, title_dictionary
 from pricegrid.schemas import LISTING_COLUMNS
 from pricegrid.session import work_path
 from pricegrid.sinks import csv as S
@@ -227,7 +227,8 @@ def incremental_build(spark: SparkSession, pages: DataFrame, state_dir: str, ret
     extracted.filter(F.col("reason").isNotNull()).select("snapshot_id", "source_id", "page_no", "card_pos", "reason").write.mode(
         "overwrite"
     ).parquet(os.path.join(state_dir, "quarantine", f"run={run}"))
-    listings_from_pages(extracted, retailers, rules).write.mode("overwrite").parquet(os.path.join(state_dir, "listings", f"run={run}"))
+    titles = title_dictionary(extracted.filter(F.col("reason").isNull()), rules)
+    listings_from_pages(extracted, retailers, rules, titles=titles).write.mode("overwrite").parquet(os.path.join(state_dir, "listings", f"run={run}"))
     extracted.select("snapshot_id").distinct().write.mode("overwrite").parquet(os.path.join(processed_dir, f"run={run}"))
     return run
 

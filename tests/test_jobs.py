@@ -237,3 +237,17 @@ def test_load_fails_on_missing_or_mistyped_column(spark, tmp_path):
     good.withColumn("card_id", F.col("card_id").cast("string")).limit(3).write.parquet(os.path.join(other, "cards.parquet"))
     with pytest.raises(tables.SchemaMismatch, match="card_id"):
         tables.read_table(spark, other, "cards", strict=True)
+
+
+def test_title_dictionary_equals_per_card_rules(spark, sf001):
+    from pricegrid.operators import enrich as E
+    from pricegrid.operators.profiles import with_profiles
+    from pricegrid.operators.rejects import split_rejects
+    from pricegrid.sources import tables
+
+    cards, retailers, rules = tables.cards(spark, sf001), tables.retailers(spark, sf001), tables.brand_rules(spark, sf001)
+    kept, _ = split_rejects(with_profiles(cards, retailers), known="r_known")
+    raw = with_profiles(kept.select(*catalog_build.RAW_CARD_FIELDS).distinct(), retailers)
+    per_card = E.conform_listings(E.enrich(raw, rules), keep=["card_id"])
+    looked_up = E.conform_listings(E.enrich_with_titles(raw, E.title_dictionary(kept.select("name"), rules)), keep=["card_id"])
+    assert per_card.exceptAll(looked_up).count() == 0 and looked_up.exceptAll(per_card).count() == 0
