@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricegrid.functions import text as T
 from pricegrid.operators import enrich as E
+from pricegrid.operators.catalog import title_dictionary
 from pricegrid.operators.profiles import with_profiles
 from pricegrid.sources import tables
 
@@ -23,6 +24,18 @@ def distinct_cards(spark: SparkSession, root: str, *fields: str) -> DataFrame:
     return tables.cards(spark, root).select("card_id", *fields).distinct()
 
 
+def _with_titles(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """Distinct cards with every title-only field, looked up in a title dictionary.
+
+    The dictionary is built from the title column alone (distinct titles,
+    combined map-side) and broadcast when proven small, so title rules run
+    once per distinct title rather than once per card.
+    """
+    titles = title_dictionary(tables.cards(spark, root), tables.brand_rules(spark, root))
+    cards = distinct_cards(spark, root, "name", *fields).withColumn("title_key", T.col_or_empty("name"))
+    return cards.join(titles, "title_key").drop("title_key")
+
+
 def profiled_cards(spark: SparkSession, root: str, *fields: str) -> DataFrame:
     """Distinct cards (card_id, source_id and ``fields``) with their retailer profile columns."""
     return with_profiles(distinct_cards(spark, root, "source_id", *fields), tables.retailers(spark, root))
@@ -35,24 +48,19 @@ def resolve_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_titles(spark: SparkSession, root: str) -> DataFrame:
     """normalized_name of every card: the lowercase, accent-free matching form of its title."""
-    return E.normalize_titles(distinct_cards(spark, root, "name")).select("card_id", "normalized_name")
-
+    return _with_titles(spark, root).select("card_id", "normalized_name")
 
 def extract_capacities(spark: SparkSession, root: str) -> DataFrame:
     """capacity of every card: the volume written in its title, millilitres before centilitres."""
-    return E.extract_capacities(distinct_cards(spark, root, "name")).select("card_id", "capacity")
-
+    return _with_titles(spark, root).select("card_id", "capacity")
 
 def extract_pack_sizes(spark: SparkSession, root: str) -> DataFrame:
     """raw_packing of every card: items per pack from its title, before restriction."""
-    return E.extract_pack_sizes(distinct_cards(spark, root, "name")).select("card_id", "raw_packing")
-
+    return _with_titles(spark, root).select("card_id", "raw_packing")
 
 def restrict_pack_sizes(spark: SparkSession, root: str) -> DataFrame:
     """raw_packing and packing of every card: the pack size, or 1 when missing or not an allowed size."""
-    df = E.restrict_pack_sizes(E.extract_pack_sizes(distinct_cards(spark, root, "name")))
-    return df.select("card_id", "raw_packing", "packing")
-
+    return _with_titles(spark, root).select("card_id", "raw_packing", "packing")
 
 def infer_units(spark: SparkSession, root: str) -> DataFrame:
     """unit of every card: the site's unit label where the retailer shows one, else Thùng, Lon or Chai from the title."""
@@ -67,8 +75,7 @@ def impute_units(spark: SparkSession, root: str, threshold: int = T.SINGLE_CAN_P
 
 def tag_brands(spark: SparkSession, root: str) -> DataFrame:
     """brand of every card from the ordered brand rules."""
-    return E.tag_brands(distinct_cards(spark, root, "name"), tables.brand_rules(spark, root)).select("card_id", "brand")
-
+    return _with_titles(spark, root).select("card_id", "brand")
 
 def select_notes(spark: SparkSession, root: str) -> DataFrame:
     """note of every card under its retailer's note rule."""
@@ -99,19 +106,11 @@ def derive_discounts(spark: SparkSession, root: str) -> DataFrame:
     return df.select("card_id", "promotion")
 
 
-def _keyed(df: DataFrame, rules: DataFrame) -> DataFrame:
-    df = E.tag_brands(df, rules)
-    df = E.restrict_pack_sizes(E.extract_pack_sizes(E.extract_capacities(df)))
-    return E.assign_product_keys(df)
-
-
 def assign_product_keys(spark: SparkSession, root: str) -> DataFrame:
     """product_key of every card: BRAND_CAPACITY_PACK from the parts that are known."""
-    return _keyed(distinct_cards(spark, root, "name"), tables.brand_rules(spark, root)).select("card_id", "product_key")
-
+    return _with_titles(spark, root).select("card_id", "product_key")
 
 def assign_listing_codes(spark: SparkSession, root: str) -> DataFrame:
     """code of every card of a known retailer: prefix, product key and a title hash."""
-    df = _keyed(profiled_cards(spark, root, "name"), tables.brand_rules(spark, root)).filter("r_known")
-    df = E.assign_listing_codes(E.normalize_titles(df))
-    return df.select("card_id", "code")
+    df = with_profiles(_with_titles(spark, root, "source_id"), tables.retailers(spark, root)).filter("r_known")
+    return df.select("card_id", F.concat_ws("_", F.col("r_code_prefix"), F.col("product_key"), F.col("title_hash")).alias("code"))
