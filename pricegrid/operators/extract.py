@@ -170,3 +170,31 @@ def page_yield(snapshots: DataFrame, max_pages: int = MEGA_PAGE_CAP) -> DataFram
     _limit_batches(spark)
     pages = spread_if_narrow(snapshots.select("snapshot_id", "source_id", "page_no", "html", F.lit(max_pages).alias("cap")))
     return pages.mapInArrow(_yield_batches, PAGE_YIELD)
+
+
+CARD_FIELDS = ["snapshot_id", "card_pos", "name", "href", "price_text", "list_price_text", "promo_parts", "note_text", "unit_text"]
+
+
+def extract_bhx_cards(snapshots: DataFrame) -> DataFrame:
+    """Cards of stored bhx pages (inside the first product grid)."""
+    return extract_cards(snapshots, ["bhx"]).select(*CARD_FIELDS)
+
+
+def extract_mega_cards(snapshots: DataFrame, max_pages: int = MEGA_PAGE_CAP) -> DataFrame:
+    """Cards of stored mega pages up to ``max_pages``, without de-duplication across pages."""
+    return extract_cards(snapshots, ["mega"], max_pages).select(*CARD_FIELDS)
+
+
+def extract_lotte_cards(snapshots: DataFrame) -> DataFrame:
+    """schema.org product items of stored lotte pages, with the fallback price location."""
+    return extract_cards(snapshots, ["lotte"]).select(*CARD_FIELDS)
+
+
+def extract_kingfood_cards(snapshots: DataFrame) -> DataFrame:
+    """Product anchors of stored kingfood pages, with their three promotion fragments."""
+    return extract_cards(snapshots, ["kingfood"]).select(*CARD_FIELDS)
+
+
+def extract_coop_cards(snapshots: DataFrame) -> DataFrame:
+    """Result cards of stored coop pages, with the unit label and savings fragment."""
+    return extract_cards(snapshots, ["coop"]).select(*CARD_FIELDS)

@@ -251,3 +251,13 @@ def test_title_dictionary_equals_per_card_rules(spark, sf001):
     per_card = E.conform_listings(E.enrich(raw, rules), keep=["card_id"])
     looked_up = E.conform_listings(E.enrich_with_titles(raw, E.title_dictionary(kept.select("name"), rules)), keep=["card_id"])
     assert per_card.exceptAll(looked_up).count() == 0 and looked_up.exceptAll(per_card).count() == 0
+
+
+def test_enrichment_plan_has_no_exchange_and_no_python(spark, sf0001):
+    from pricegrid.operators import enrich as E
+    from pricegrid.operators.profiles import with_profiles
+    from pricegrid.sources import tables
+
+    cards = with_profiles(tables.cards(spark, sf0001), tables.retailers(spark, sf0001))
+    plan = E.conform_listings(E.enrich(cards, tables.brand_rules(spark, sf0001)))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "EvalPython" not in plan and "PythonUDF" not in plan
