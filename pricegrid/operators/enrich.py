@@ -17,28 +17,36 @@ from pricegrid.operators.brands import tag_brands as _tag_brands
 from pricegrid.schemas import LISTING_COLUMNS
 
 
-def resolve_urls(df: DataFrame, href: str = "href", base: str = "page_url") -> DataFrame:
-    """url: the card link made absolute against its page; a missing link gives ''
-    except where the retailer's profile names an origin for it (``r_has_unit_label``
-    retailers link missing cards to their site origin)."""
-    fallback = F.when(F.coalesce(F.col("r_has_unit_label"), F.lit(False)), F.coalesce(F.col("r_origin_url"), F.lit("")))
+# Retailers whose cards without a link point to the retailer's site origin.
+ORIGIN_LINK_SOURCES = ("coop",)
+
+
+def resolve_urls(df: DataFrame, href: str = "href", base: str = "page_url", origin_link_sources=ORIGIN_LINK_SOURCES) -> DataFrame:
+    """url: the card link made absolute against its page. A missing link gives
+    '', except for ``origin_link_sources``, whose cards without a link point to
+    the retailer's origin (``r_origin_url`` of its profile)."""
+    fallback = F.when(F.col("source_id").isin(list(origin_link_sources)), F.coalesce(F.col("r_origin_url"), F.lit("")))
     out = with_resolved_url(df, href, base, "__url")
     return out.withColumn("url", F.when(F.col("__url") == "", F.coalesce(fallback, F.lit(""))).otherwise(F.col("__url"))).drop("__url")
 
 
 def normalize_titles(df: DataFrame, title: str = "name") -> DataFrame:
+    """normalized_name: the lowercase, accent-free matching form of the title."""
     return df.withColumn("normalized_name", T.normalized_title(title))
 
 
 def extract_capacities(df: DataFrame, title: str = "name") -> DataFrame:
+    """capacity: the leftmost digits+ml in the title, else digits+cl, else ''."""
     return df.withColumn("capacity", T.capacity(title))
 
 
 def extract_pack_sizes(df: DataFrame, title: str = "name") -> DataFrame:
+    """raw_packing: items per pack from the title by three ordered rules, before restriction."""
     return df.withColumn("raw_packing", T.raw_pack_size(title))
 
 
 def restrict_pack_sizes(df: DataFrame, allowed=T.ALLOWED_PACK_SIZES) -> DataFrame:
+    """packing: raw_packing when it is an allowed size (compared as text), else '1'."""
     return df.withColumn("packing", T.restrict_pack_size("raw_packing", allowed))
 
 
@@ -55,14 +63,17 @@ def impute_units(df: DataFrame, threshold: int = T.SINGLE_CAN_PRICE_LIMIT) -> Da
 
 
 def tag_brands(df: DataFrame, rules: DataFrame, title: str = "name", rule_out: str | None = None) -> DataFrame:
+    """brand: the brand of the first matching rule in ascending priority, else ''."""
     return _tag_brands(df, rules, title=title, out="brand", rule_out=rule_out)
 
 
 def select_notes(df: DataFrame, note_text: str = "note_text") -> DataFrame:
+    """note: the promotion conditions the retailer's note rule keeps."""
     return df.withColumn("note", T.note_for_rule(note_text, "r_note_rule"))
 
 
 def parse_prices(df: DataFrame, price_text: str = "price_text", list_price_text: str = "list_price_text") -> DataFrame:
+    """sale_amount and list_amount: displayed and struck-out money text as integer VND."""
     return df.withColumn("sale_amount", T.money_amount(price_text)).withColumn("list_amount", T.money_amount(list_price_text))
 
 
@@ -74,20 +85,24 @@ def reconcile_prices(df: DataFrame) -> DataFrame:
 
 
 def extract_promotions(df: DataFrame, promo_parts: str = "promo_parts") -> DataFrame:
+    """advertised: the last percentage in the joined promotion fragments, else ''."""
     return df.withColumn("advertised", T.advertised_percentage(promo_parts))
 
 
 def derive_discounts(df: DataFrame) -> DataFrame:
+    """promotion: advertised, else the price-gap percentage where the retailer derives one."""
     return df.withColumn(
         "promotion", T.derived_promotion("advertised", "price", "price_after_promotion", "r_derives_discount")
     )
 
 
 def assign_product_keys(df: DataFrame) -> DataFrame:
+    """product_key: BRAND_CAPACITY_PACK from the known parts, uppercased."""
     return df.withColumn("product_key", T.product_key("brand", "capacity", "packing"))
 
 
 def assign_listing_codes(df: DataFrame) -> DataFrame:
+    """code: the retailer's code prefix, the product key and the title hash, joined with _."""
     return df.withColumn("code", T.listing_code("r_code_prefix", "product_key", "normalized_name"))
 
 
