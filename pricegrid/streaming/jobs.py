@@ -131,28 +131,48 @@ def stream_counts_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_offers_job(spark: SparkSession, cards_path: str, retailers: DataFrame, rules: DataFrame, out: str, checkpoint: str, lateness_hours: float = 48.0, trigger=None) -> StreamingQuery:
-    """Per micro-batch partial offers: least price and listings per (product key, day, retailer),
-    from cards landing within ``lateness_hours`` of capture; later cards are dropped."""
-    rules_rows = rules.cache()
+    """Least on-time offer and listings per (product key, capture day, retailer), kept as streaming state.
+
+    Listings are derived from each landing card in the stream; cards landing
+    more than ``lateness_hours`` after capture are dropped. A streaming
+    aggregation in update mode keeps the per-group minimum and count in the
+    checkpointed state store, and every micro-batch writes only the groups it
+    changed to ``out/batch=<id>``.
+    """
+    X.ship_package(spark)
     retailers_rows = retailers.cache()
+    rules_rows = rules.cache()
     limit_us = int(lateness_hours * 3.6e9)
+    cards = card_stream(spark, cards_path)
+    kept, _ = split_rejects(with_profiles(cards, retailers_rows), known="r_known")
+    listings = E.conform_listings(E.enrich(kept, rules_rows), keep=["captured_at", "ingested_at"])
+    on_time = listings.filter(F.expr("timestampdiff(MICROSECOND, captured_at, ingested_at)") <= F.lit(limit_us))
+    offers = on_time.filter(F.col("price_after_promotion") > 0)
+    partial = offers.groupBy("product_key", "crawl_date", "source").agg(
+        F.min("price_after_promotion").alias("min_price"), F.count(F.lit(1)).alias("listings")
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        listings = _listings(batch, retailers_rows, rules_rows, None, batch_id)
-        on_time = listings.filter(F.expr("timestampdiff(MICROSECOND, captured_at, ingested_at)") <= F.lit(limit_us))
-        offers = on_time.filter(F.col("price_after_promotion") > 0)
-        partial = offers.groupBy("product_key", "crawl_date", "source").agg(
-            F.min("price_after_promotion").alias("min_price"), F.count(F.lit(1)).alias("listings")
-        )
-        partial.write.mode("overwrite").parquet(_batch_path(out, batch_id))
+        batch.withColumn("emitted_in", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(_batch_path(out, batch_id))
 
-    return _start(card_stream(spark, cards_path).writeStream.foreachBatch(write), checkpoint, trigger)
+    return _start(partial.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+
+
+def daily_min_prices(spark: SparkSession, partials_dir: str) -> DataFrame:
+    """Final per (product key, capture day) result from the latest emission of each retailer group."""
+    emitted = _read_batches(
+        spark, partials_dir, "product_key string, crawl_date date, source string, min_price bigint, listings bigint, emitted_in bigint"
+    )
+    latest = emitted.groupBy("product_key", "crawl_date", "source").agg(F.max_by(F.struct("min_price", "listings"), "emitted_in").alias("g"))
+    return latest.groupBy("product_key", "crawl_date").agg(
+        F.min("g.min_price").alias("min_price"), F.count(F.lit(1)).alias("retailers"), F.sum("g.listings").cast("bigint").alias("listings")
+    )
 
 
 def stream_daily_min_price(spark: SparkSession, root: str, lateness_hours: float = 48.0) -> DataFrame:
-    """Each product key's lowest on-time offer per capture day, from the stream's partial minima."""
+    """Each product key's lowest on-time offer per capture day, from the stream's latest group states."""
     work = work_path(spark, "stream-daily-min")
     _run(
         daily_offers_job(
@@ -160,10 +180,7 @@ def stream_daily_min_price(spark: SparkSession, root: str, lateness_hours: float
             os.path.join(work, "partials"), os.path.join(work, "_checkpoint"), lateness_hours,
         )
     )
-    partials = _read_batches(spark, os.path.join(work, "partials"), "product_key string, crawl_date date, source string, min_price bigint, listings bigint")
-    return partials.groupBy("product_key", "crawl_date").agg(
-        F.min("min_price").alias("min_price"), F.countDistinct("source").alias("retailers"), F.sum("listings").cast("bigint").alias("listings")
-    )
+    return daily_min_prices(spark, os.path.join(work, "partials"))
 
 
 ALERT_ROWS = "source string, code string, crawl_date date, prev_price bigint, price bigint, drop_pct double, emitted boolean"
