@@ -261,3 +261,15 @@ def test_enrichment_plan_has_no_exchange_and_no_python(spark, sf0001):
     cards = with_profiles(tables.cards(spark, sf0001), tables.retailers(spark, sf0001))
     plan = E.conform_listings(E.enrich(cards, tables.brand_rules(spark, sf0001)))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_run_sources_selection_and_counts(spark, sf0001, tmp_path):
+    from pricegrid.plans import page_jobs
+
+    assert page_jobs.run_sources(spark, sf0001, ["nope", " "], out_dir=str(tmp_path / "a")).count() == 0
+    rows = page_jobs.run_sources(spark, sf0001, [" BHX", "bhx", "Mega", "unknown"], out_dir=str(tmp_path / "b")).collect()
+    assert sorted((r.source_id, r.run_order) for r in rows) == [("bhx", 1), ("mega", 2)]
+    built = page_jobs.build_catalog(spark, sf0001, ["bhx", "mega"]).groupBy("source").count().collect()
+    labels = {"bachhoaxanh": "bhx", "megamarket": "mega"}
+    assert {labels[r.source]: r["count"] for r in built} == {r.source_id: r.listings for r in rows if r.listings}
+    assert os.path.isdir(str(tmp_path / "b" / "quarantine"))
