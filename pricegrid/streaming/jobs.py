@@ -51,13 +51,18 @@ def card_stream(spark: SparkSession, cards_path: str) -> DataFrame:
     return raw.withWatermark("__landed", DEDUP_DELAY).dropDuplicates(["card_id", "__landed"]).drop("__landed")
 
 
-def _listings(batch: DataFrame, retailers: DataFrame, rules: DataFrame, quarantine: str | None, batch_id: int) -> DataFrame:
+def _listings(batch: DataFrame, retailers: DataFrame, rules: DataFrame, quarantine: str | None, batch_id: int, titles: DataFrame | None = None) -> DataFrame:
     kept, rejected = split_rejects(with_profiles(batch, retailers), known="r_known")
     if quarantine:
         rejected.select("card_id", "source_id", "captured_at", "page_no", "card_pos", "reason").write.mode("overwrite").parquet(
             _batch_path(quarantine, batch_id)
         )
-    return E.conform_listings(E.enrich(kept, rules), keep=["card_id", "captured_at", "ingested_at"])
+    enriched = E.enrich(kept, rules) if titles is None else E.enrich_with_titles(kept, titles)
+    return E.conform_listings(enriched, keep=["card_id", "captured_at", "ingested_at"])
+
+
+# A micro-batch's title dictionary is broadcast only up to this many titles.
+MAX_BATCH_TITLES = 1_000_000
 
 
 def cards_to_listings_job(spark: SparkSession, cards_path: str, retailers: DataFrame, rules: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
@@ -68,10 +73,15 @@ def cards_to_listings_job(spark: SparkSession, cards_path: str, retailers: DataF
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        # Two sinks read the micro-batch: keep it for the duration of the batch.
+        # Three jobs read the micro-batch (quarantine, title dictionary,
+        # listings): keep it, and its title dictionary, for the batch only.
         batch = batch.persist()
-        listings = _listings(batch, retailers_rows, rules_rows, os.path.join(out, "_quarantine"), batch_id)
+        titles = E.title_dictionary(batch.select("name"), rules_rows).persist()
+        if titles.limit(MAX_BATCH_TITLES + 1).count() <= MAX_BATCH_TITLES:
+            titles = F.broadcast(titles)
+        listings = _listings(batch, retailers_rows, rules_rows, os.path.join(out, "_quarantine"), batch_id, titles)
         listings.drop("captured_at", "ingested_at").write.mode("overwrite").parquet(_batch_path(os.path.join(out, "listings"), batch_id))
+        titles.unpersist()
         batch.unpersist()
 
     return _start(card_stream(spark, cards_path).writeStream.foreachBatch(write), checkpoint, trigger)
