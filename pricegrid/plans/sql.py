@@ -424,3 +424,51 @@ ORACLE_SQL["retailer_daily_coverage"] = """
     SELECT d.source, d.crawl_date, d.listings, m.median_listings, d.listings::DOUBLE / m.median_listings AS coverage,
            d.listings::DOUBLE / m.median_listings < 0.5 AS partial
     FROM d JOIN m USING (source)"""
+
+# Card links resolved against their page (RFC 3986), after the card fields.
+CARD_URLS_CTE = rf"""
+u1 AS (SELECT *, {_trim('href')} AS ref,
+              regexp_extract(coalesce(page_url, ''), '^([^:/?#]+:(?://[^/?#]*)?)', 1) AS borigin FROM cards_x),
+u2 AS (SELECT *, regexp_extract(ref, '^([^?#]*)', 1) AS rpath, substr(coalesce(page_url, ''), length(borigin) + 1) AS btail FROM u1),
+u3 AS (SELECT *, substr(ref, length(rpath) + 1) AS rrest, regexp_extract(btail, '^([^?#]*)', 1) AS bpath,
+              regexp_extract(btail, '^[^?#]*(\?[^#]*)', 1) AS bquery FROM u2),
+u4 AS (SELECT *, CASE WHEN starts_with(rpath, '/') THEN rpath
+                      WHEN contains(borigin, '//') AND bpath = '' THEN '/' || rpath
+                      ELSE '/' || regexp_replace(regexp_extract(bpath, '^(.*/)', 1), '^/', '') || rpath END AS apath FROM u3),
+u5 AS (SELECT *, string_split(substr(apath, 2), '/') AS asegs FROM u4),
+u6 AS (SELECT *, list_reduce(asegs, lambda acc, x: CASE WHEN x = '..' THEN acc[:greatest(len(acc) - 1, 0)]
+                                                         WHEN x = '.' THEN acc ELSE list_append(acc, x) END, []::VARCHAR[]) AS kept FROM u5),
+u7 AS (SELECT *, CASE WHEN rpath = '' THEN bpath
+                      WHEN regexp_matches(apath, '(^|/)\.\.?(/|$)')
+                      THEN '/' || array_to_string(CASE WHEN list_extract(asegs, -1) IN ('.', '..') THEN list_append(kept, '') ELSE kept END, '/')
+                      ELSE apath END AS path FROM u6),
+cards_u AS (
+  SELECT *, CASE WHEN ref = '' THEN CASE WHEN source_id = 'coop' THEN coalesce(origin_url, '') ELSE '' END
+                 WHEN regexp_matches(ref, '^[A-Za-z][A-Za-z0-9+.\-]*:') THEN ref
+                 WHEN starts_with(ref, '//') THEN split_part(borigin, ':', 1) || ':' || ref
+                 ELSE borigin || path || CASE WHEN rpath = '' AND NOT starts_with(rrest, '?') THEN bquery || rrest ELSE rrest END
+            END AS url
+  FROM u7)
+"""
+
+_LISTING_SELECT = """source_label AS source, code, coalesce(name, '') AS name, brand, normalized_name, unit, packing, '' AS size,
+       capacity, price, price_after_promotion, promotion, url, note, captured_at::DATE AS crawl_date, product_key"""
+_NEW_LISTINGS = f"WITH {CARD_FIELDS_CTE}, {CARD_URLS_CTE}"
+
+ORACLE_SQL.update(
+    {
+        "resolve_urls": f"{_NEW_LISTINGS} SELECT card_id, url FROM cards_u",
+        "build_catalog_from_cards": f"{_NEW_LISTINGS} SELECT card_id, {_LISTING_SELECT} FROM cards_u WHERE known AND error IS NULL",
+        "stream_cards_to_listings": f"{_NEW_LISTINGS} SELECT card_id, {_LISTING_SELECT} FROM cards_u WHERE known AND error IS NULL",
+        "union_sources": f"""{_NEW_LISTINGS}
+            SELECT source, code, name, brand, normalized_name, unit, packing, size, capacity, price, price_after_promotion,
+                   promotion, url, note, crawl_date, product_key FROM catalog
+            UNION ALL SELECT {_LISTING_SELECT} FROM cards_u WHERE known AND error IS NULL""",
+        "append_daily_catalog": f"""{_NEW_LISTINGS},
+            fresh AS (SELECT {_LISTING_SELECT} FROM cards_u WHERE known AND error IS NULL)
+            SELECT source, code, name, brand, normalized_name, unit, packing, size, capacity, price, price_after_promotion,
+                   promotion, url, note, crawl_date, product_key FROM catalog
+            WHERE crawl_date NOT IN (SELECT crawl_date FROM fresh)
+            UNION ALL SELECT * FROM fresh""",
+    }
+)
