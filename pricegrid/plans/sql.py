@@ -472,3 +472,15 @@ ORACLE_SQL.update(
             UNION ALL SELECT * FROM fresh""",
     }
 )
+
+# Same-day rows of a listing are settled by greatest (name, price, displayed price), NULL lowest.
+ORACLE_SQL["upsert_latest_listings"] = """
+    WITH g AS (SELECT source, code, min(crawl_date) AS first_seen, max(crawl_date) AS last_seen,
+                      count(DISTINCT crawl_date) AS days_seen FROM catalog GROUP BY ALL),
+    r AS (SELECT source, code, name, price, price_after_promotion,
+                 row_number() OVER (PARTITION BY source, code
+                                    ORDER BY crawl_date DESC, name DESC NULLS LAST, price DESC NULLS LAST,
+                                             price_after_promotion DESC NULLS LAST) AS rn
+          FROM catalog)
+    SELECT g.source, g.code, g.first_seen, g.last_seen, g.days_seen, r.name, r.price, r.price_after_promotion
+    FROM g JOIN r ON g.source = r.source AND g.code = r.code AND r.rn = 1"""
