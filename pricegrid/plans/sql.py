@@ -484,3 +484,19 @@ ORACLE_SQL["upsert_latest_listings"] = """
           FROM catalog)
     SELECT g.source, g.code, g.first_seen, g.last_seen, g.days_seen, r.name, r.price, r.price_after_promotion
     FROM g JOIN r ON g.source = r.source AND g.code = r.code AND r.rn = 1"""
+
+# With no dates given, the latest crawl date is compared with the one before it.
+ORACLE_SQL["catalog_diff_between_dates"] = """
+    WITH d AS (SELECT DISTINCT crawl_date FROM catalog ORDER BY crawl_date DESC LIMIT 2),
+    dates AS (SELECT max(crawl_date) AS new_date, min(crawl_date) AS old_date FROM d),
+    o AS (SELECT source, code, min(price_after_promotion) AS old_price FROM catalog
+          WHERE crawl_date = (SELECT old_date FROM dates) GROUP BY ALL),
+    n AS (SELECT source, code, min(price_after_promotion) AS new_price FROM catalog
+          WHERE crawl_date = (SELECT new_date FROM dates) GROUP BY ALL),
+    j AS (SELECT coalesce(o.source, n.source) AS source, coalesce(o.code, n.code) AS code, o.old_price, n.new_price,
+                 o.source IS NOT NULL AS on_old, n.source IS NOT NULL AS on_new
+          FROM o FULL OUTER JOIN n ON o.source = n.source AND o.code = n.code)
+    SELECT source, code,
+           CASE WHEN on_old AND NOT on_new THEN 'removed' WHEN on_new AND NOT on_old THEN 'added' ELSE 'changed' END AS status,
+           old_price, new_price
+    FROM j WHERE NOT (on_old AND on_new) OR old_price IS DISTINCT FROM new_price"""
