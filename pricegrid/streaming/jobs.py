@@ -76,12 +76,13 @@ def cards_to_listings_job(spark: SparkSession, cards_path: str, retailers: DataF
         # Three jobs read the micro-batch (quarantine, title dictionary,
         # listings): keep it, and its title dictionary, for the batch only.
         batch = batch.persist()
-        titles = E.title_dictionary(batch.select("name"), rules_rows).persist()
-        if titles.limit(MAX_BATCH_TITLES + 1).count() <= MAX_BATCH_TITLES:
-            titles = F.broadcast(titles)
+        kept_titles = E.title_dictionary(batch.select("name"), rules_rows).persist()
+        titles = kept_titles
+        if kept_titles.limit(MAX_BATCH_TITLES + 1).count() <= MAX_BATCH_TITLES:
+            titles = F.broadcast(kept_titles)
         listings = _listings(batch, retailers_rows, rules_rows, os.path.join(out, "_quarantine"), batch_id, titles)
         listings.drop("captured_at", "ingested_at").write.mode("overwrite").parquet(_batch_path(os.path.join(out, "listings"), batch_id))
-        titles.unpersist()
+        kept_titles.unpersist()
         batch.unpersist()
 
     return _start(card_stream(spark, cards_path).writeStream.foreachBatch(write), checkpoint, trigger)
