@@ -121,7 +121,8 @@ def _yield_batches(batches):
         for page in batch.to_pylist():
             readable = page["html"] is not None
             found, cards = read_page(page["source_id"], page["html"]) if readable else (False, [])
-            counted = len(cards) if (page["source_id"] != "mega" or (page["page_no"] or 0) <= page["cap"]) else 0
+            readable_cards = sum(1 for c in cards if "error" not in c)
+            counted = readable_cards if (page["source_id"] != "mega" or (page["page_no"] or 0) <= page["cap"]) else 0
             out.append(
                 {
                     "snapshot_id": page["snapshot_id"],

@@ -273,3 +273,12 @@ def test_run_sources_selection_and_counts(spark, sf0001, tmp_path):
     labels = {"bachhoaxanh": "bhx", "megamarket": "mega"}
     assert {labels[r.source]: r["count"] for r in built} == {r.source_id: r.listings for r in rows if r.listings}
     assert os.path.isdir(str(tmp_path / "b" / "quarantine"))
+
+
+def test_page_yield_matches_extraction(spark, sf001):
+    from pricegrid.plans import page_jobs
+
+    per_page = {r.snapshot_id: r["count"] for r in page_jobs.extract_cards(spark, sf001).groupBy("snapshot_id").count().collect()}
+    for r in page_jobs.page_yield_report(spark, sf001).collect():
+        assert r.cards == per_page.get(r.snapshot_id, 0)
+        assert r.readable or not r.has_container
