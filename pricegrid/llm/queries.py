@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pricegrid.llm import exact_dedup, shingle_join
+from pricegrid.llm import exact_dedup, packing, quality, shingle_join
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    """The word-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return exact_dedup.dedupe_exact(_table(spark, root, "documents")).drop("text_key")
@@ -20,3 +27,13 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word shingles."""
     joined = shingle_join.join_similar(_table(spark, root, "documents"), shingle=3, percent=90)
     return joined.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is to be of good quality, learned from the labelled ones."""
+    return quality.score_quality(_table(spark, root, "documents"), _table(spark, root, "labels")).drop("text_key")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, root, "documents"), tokenizer_file(), with_ids=False)
