@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricegrid.llm import exact_dedup, packing, quality, shingle_join
+from pricegrid.llm import archive, exact_dedup, packing, quality, shingle_join, vector_search
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,3 +38,14 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, root, "documents"), tokenizer_file(), with_ids=False)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors with the highest inner products for every hundredth vector."""
+    return vector_search.top_k(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all pages to a web archive and reads its records back."""
+    path = archive.write_archive(_table(spark, root, "pages"))
+    return archive.read_archive(spark, path, with_payload=False).drop("warc_header", "http_header")
