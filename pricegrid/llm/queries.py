@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegrid.llm import archive, exact_dedup, packing, quality, shingle_join, vector_search
+from pricegrid.llm import archive, exact_dedup, line_dedup, packing, page_text, piece_sampling, quality, shingle_join, vector_search
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +49,19 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Writes all pages to a web archive and reads its records back."""
     path = archive.write_archive(_table(spark, root, "pages"))
     return archive.read_archive(spark, path, with_payload=False).drop("warc_header", "http_header")
+
+
+def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible sampled SentencePiece segmentation of every document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_sampling.encode_sampled(_table(spark, root, "documents"), model)
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus."""
+    return line_dedup.drop_repeated_lines(_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every page."""
+    return page_text.extract_text(_table(spark, root, "pages"))
