@@ -28,9 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricegrid.llm.clusters import component_roots
 from pricegrid.llm.store import keep_decided, python_ready, stored
 from pricegrid.llm.word_hashes import shingle_hashes, shingle_sets, text_bytes, word_hashes
-from pricegrid.operators.graph import connected_components
 
 SKETCH_BITS = 22  # counters of the shingle counts: 4 MB, whatever the input
 SEGMENTS = 64
@@ -69,8 +69,9 @@ def shingle_classes(docs: DataFrame, size: int, text_col: str = "text") -> np.nd
     counts = np.zeros((SEGMENTS, (1 << SKETCH_BITS) // SEGMENTS), np.uint32)
     for row in parts.collect():  # a table of fixed size
         counts[row.segment] = np.frombuffer(row.counts, np.uint32)
-    ratio = counts.reshape(-1) / (counts.mean() + 1)
-    return np.where(ratio < 3, 0, np.ceil(np.log2(np.maximum(ratio, 1)))).astype(np.uint8)
+    # Rare shingles fill a slot to about the mean; what is above that by more than chance is one shingle's own count.
+    excess = (counts.reshape(-1) - counts.mean()) / (1 + 3 * np.sqrt(counts.mean()))
+    return np.ceil(np.log2(np.maximum(excess, 1))).astype(np.uint8)
 
 
 def _signatures(classes, size: int, percent: int):
@@ -131,11 +132,24 @@ def _verify(size: int, percent: int):
     return verify
 
 
-def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
+def likely_in(rows: DataFrame, wanted: DataFrame, key: str = "text_key") -> DataFrame:
+    """``rows`` without most of those whose hash ``key`` ``wanted`` lacks, so that a join shuffles few rows.
+
+    The wanted keys are marked in a bitmap of fixed size (8 MB), which is what gets broadcast.
+    """
+    slot = F.pmod(F.col(key), F.lit(1 << 26))
+    bits = wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    position = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "bucket")
+    return found.filter(F.getbit(byte, (position % 8).cast("int")) == 1).select(rows.columns)
+
+
+def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     """(row, cluster) of the sets that may have a link; sets of different clusters have none."""
     tokens = sets.select("row", "n", F.size("prefix").alias("p"), F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").count().filter("count > 1").select("token")
-    members = tokens.join(shared, "token", "left_semi").groupBy("row", "n", "p").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    shared = stored(tokens.groupBy("token").count().filter("count > 1").select("token"), "shared-shingles")
+    members = likely_in(tokens, shared, "token").join(shared, "token", "left_semi").groupBy("row", "n", "p").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     key = (F.xxhash64("n", "tokens").alias("k1"), F.xxhash64(F.lit(1), "n", "tokens").alias("k2"))
     members = stored(members.select("*", *key), "prefixes")
     groups = members.groupBy("k1", "k2").agg(F.min("row").alias("g"), F.count(F.lit(1)).alias("members"))
@@ -156,11 +170,23 @@ def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     )
     alone = heads.withColumn("common", F.size("tokens")).filter((F.col("members") > 1) & possible("n", "p", need("n", "n")))
     edges = stored(pairs.unionByName(alone.select("g", F.col("g").alias("h"))), "group-pairs")
-    edges = edges.select(F.col("g").alias("node"), F.col("h").alias("attr")).unionByName(edges.select(F.col("h").alias("node"), F.col("h").alias("attr")))
-    clusters = connected_components(edges).select(F.col("node").alias("g"), F.col("component").alias("cluster"))
+    clusters = component_roots(edges.select(F.col("g").alias("a"), F.col("h").alias("b"))).select(F.col("node").alias("g"), F.col("root").alias("cluster"))
     return members.select("row", "n", "k1", "k2").join(groups.join(clusters, "g").select("k1", "k2", "cluster"), ["k1", "k2"]).select("row", "n", "cluster")
 
 
+def in_blocks(candidates: DataFrame) -> DataFrame:
+    """(cluster, row, chunks, a, b): the blocks that each row takes part in, so that each two rows of a cluster meet.
+
+    A cluster small enough is one block; a larger one is cut into chunks, and a
+    block holds two of them.
+    """
+    candidates = stored(candidates, "candidates")
+    chunks = candidates.groupBy("cluster").agg(F.ceil(F.sum("n") / CHUNK_SHINGLES).cast("int").alias("chunks"))
+    placed = candidates.join(chunks, "cluster").withColumn("chunk", F.pmod(F.xxhash64("row"), "chunks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    return placed.select("cluster", "row", "chunks", F.least("chunk", "other").alias("a"), F.greatest("chunk", "other").alias("b"))
+
+
 def join_similar(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, n_shingles, component_id, kept and text_key.
 
@@ -182,17 +208,15 @@ def join_similar(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: s
     )
     least = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
     heads = stored(signed.filter("n > 0").groupBy("digest").agg(least).select("digest", "first"), "distinct-sets")
-    sets = signed.join(heads.select(F.col("first.row").alias("row")), "row")
+    # Copies are fewer than distinct sets, so they are what the join looks for.
+    copies = signed.select("row", "digest").join(heads, "digest").filter(F.col("row") != F.col("first.row")).select("row")
+    sets = signed.filter("n > 0").join(stored(copies, "equal-sets"), "row", "left_anti")
 
-    candidates = stored(_candidate_groups(sets, percent), "candidates")
-    chunks = candidates.groupBy("cluster").agg(F.ceil(F.sum("n") / CHUNK_SHINGLES).cast("int").alias("chunks"))
-    placed = candidates.join(chunks, "cluster").withColumn("chunk", F.pmod(F.xxhash64("row"), "chunks").cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    placed = placed.select("cluster", "row", "chunks", F.least("chunk", "other").alias("a"), F.greatest("chunk", "other").alias("b"))
-    placed = stored(placed.join(signed.select("row", "id", "text_key"), "row"), "blocks")
+    placed = stored(in_blocks(candidate_groups(sets, percent)).join(signed.select("row", "id", "text_key"), "row"), "blocks")
     to_read = placed.select("cluster", "row", "a", "b", F.col("id").alias("_id"), F.col("text_key").alias("_key"))
+    again = likely_in(texts, placed)
     linked = stored(
-        texts.join(to_read, texts.id.eqNullSafe(F.col("_id")) & (texts.text_key == F.col("_key")))
+        again.join(to_read, again["id"].eqNullSafe(F.col("_id")) & (again["text_key"] == F.col("_key")))
         .select("cluster", "a", "b", "row", "text")
         .groupBy("cluster", "a", "b")
         .applyInArrow(_verify(shingle, percent), "cluster bigint, row bigint, root bigint"),
@@ -203,8 +227,8 @@ def join_similar(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: s
     whole = linked.join(cut, "cluster", "left_anti").select("row", "root")
     if not cut.isEmpty():
         parts = linked.join(cut, "cluster", "left_semi").select("row", "root")
-        edges = parts.select(F.col("row").alias("node"), F.col("root").alias("attr")).unionByName(parts.select(F.col("root").alias("node"), F.col("root").alias("attr")))
-        whole = whole.unionByName(connected_components(edges).select(F.col("node").alias("row"), F.col("component").alias("root")))
+        parts = component_roots(parts.select(F.col("row").alias("a"), F.col("root").alias("b")))
+        whole = whole.unionByName(parts.select(F.col("node").alias("row"), "root"))
     roots = heads.join(whole.distinct(), F.col("first.row") == F.col("row"), "left").select("digest", "first", F.coalesce("root", "first.row").alias("root"))
     roots = stored(roots, "roots")
     keep = roots.groupBy("root").agg(F.min("first").alias("keep"))
