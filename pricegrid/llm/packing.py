@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from pricegrid.llm.store import python_ready
 
-CACHED_WORDS = 1_200_000  # a worker's word cache starts anew beyond this; about 250 MB
+CACHED_WORDS = 2_000_000  # a worker's word cache starts anew beyond this; about 400 MB
+WORDS_AT_ONCE = 20_000
 TEXTS_AT_ONCE = 4096  # texts tokenised together, whose pieces are placed longest first
 _MARKS = string.punctuation.replace("'", "")
 
@@ -46,14 +47,15 @@ class WordTokenizer:
         """Ids of strings without white space; lower-case words go through in one call and are told apart by their end marks."""
         plain = [p for p in parts if p.isalpha() and p.islower()]
         found: dict[str, bytes] = {}
-        if plain:
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            words = plain[at : at + WORDS_AT_ONCE]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(plain):
-                data, at = ids.tobytes(), 0
-                for part, end in zip(plain, (4 * ends).tolist(), strict=True):
-                    found[part] = data[at:end]
-                    at = end
+            if len(ends) == len(words):
+                data, begin = ids.tobytes(), 0
+                for word, end in zip(words, (4 * ends).tolist(), strict=True):
+                    found[word] = data[begin:end]
+                    begin = end
         rest = [p for p in parts if p not in found]
         for part, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             found[part] = np.array(encoded.ids, "<u4").tobytes()
@@ -61,9 +63,9 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")))
-        used = split.flatten().dictionary_encode()
-        words = used.dictionary.to_pylist()
+        split = [t.split() for t in pc.ascii_lower(texts.cast(pa.string())).cast(pa.binary()).fill_null(b"").to_pylist()]
+        used = pa.array([w for words in split for w in words], pa.binary()).cast(pa.string()).dictionary_encode()
+        words = used.dictionary.to_numpy(zero_copy_only=False).tolist()
         missing = [w for w in words if w not in self.words]
         if len(self.words) + len(missing) > CACHED_WORDS:
             self.words.clear()
@@ -83,7 +85,7 @@ class WordTokenizer:
         ends = np.concatenate(([0], np.cumsum(lengths[index])))
         shift = (np.cumsum(lengths) - lengths)[index] - ends[:-1]
         ids = known[np.arange(ends[-1]) + np.repeat(shift, lengths[index])].tobytes()
-        bounds = (4 * ends[split.offsets.to_numpy() - split.offsets[0].as_py()]).tolist()
+        bounds = (4 * ends[np.cumsum([0, *map(len, split)])]).tolist()
         return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
