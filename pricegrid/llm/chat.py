@@ -79,7 +79,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(c.to_pylist() for c in batch.columns), strict=True)
 
 
-def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _format(batches: Iterator[pa.RecordBatch], part_chars: int) -> Iterator[pa.RecordBatch]:
     kinds = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
     def row(conv: int | None, part: int, turns: list[str], spans: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -88,7 +88,7 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     current, part, turns, spans, length = None, 0, [], [], 0
     for conv, role, text in _rows(batches):
-        if turns and (conv != current or length > PART_CHARS):
+        if turns and (conv != current or length > part_chars):
             yield row(current, part, turns, spans)
             part, turns, spans, length = part + 1, [], [], 0
         if conv != current:
@@ -102,7 +102,9 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield row(current, part, turns, spans)
 
 
-def format_chats(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
+def format_chats(
+    turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text", part_chars: int = PART_CHARS
+) -> DataFrame:
     """(id, part, formatted, loss): each conversation's turns in order, and the spans of characters to train on.
 
     Null roles and texts are empty, null turn numbers come first, rows with
@@ -114,7 +116,7 @@ def format_chats(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
     columns += [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((role_col, "role"), (text_col, "text"))]
     ordered = python_ready(turns).select(*columns).repartition("conv").sortWithinPartitions("conv", "turn", "role", "text")
     schema = "conv bigint, part int, formatted string, loss array<struct<start: bigint, end: bigint>>"
-    return ordered.select("conv", "role", "text").mapInArrow(_format, schema).withColumnRenamed("conv", id_col)
+    return ordered.select("conv", "role", "text").mapInArrow(lambda batches: _format(batches, part_chars), schema).withColumnRenamed("conv", id_col)
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricegrid.llm.shingle_join import SKETCH_BITS, candidate_groups, in_blocks, likely_in, shingle_classes
+from pricegrid.llm.shingle_join import SKETCH_BITS, candidate_groups, in_blocks, likely_in, own_tokens, shingle_classes
 from pricegrid.llm.store import python_ready, stored
 from pricegrid.llm.word_hashes import shingle_hashes, shingle_sets, text_bytes, word_hashes
 
@@ -57,7 +57,7 @@ def _has_earlier(size: int, percent: int):
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by([("id", "ascending"), ("line", "ascending"), ("row", "ascending")])
-        sets = list(shingle_sets(block.column("text").combine_chunks(), size))
+        sets = own_tokens(list(shingle_sets(block.column("text").combine_chunks(), size)), block.column("block").to_numpy())
         sizes = np.array([len(s) for s in sets])
         owner = np.repeat(np.arange(len(sets)), sizes)
         _, token, df = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -89,20 +89,19 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     placed = in_blocks(candidate_groups(rows.select("row", "n", "prefix"), percent))
     placed = stored(placed.join(lines.select("row", "id", "text_key", "line"), "row"), "line-blocks")
     again = likely_in(texts, placed)
-    wanted = placed.select("cluster", "a", "b", "row", "line", F.col("id").alias("_id"), F.col("text_key").alias("_key"))
+    wanted = placed.select("block", "bin", "row", "line", F.col("id").alias("_id"), F.col("text_key").alias("_key"))
     found = again.join(wanted, again["id"].eqNullSafe(F.col("_id")) & (again["text_key"] == F.col("_key")))
-    found = found.select("cluster", "a", "b", "row", "id", "line", F.get(F.split("text", "\n"), F.col("line")).alias("text"))
-    later = stored(found.groupBy("cluster", "a", "b").applyInArrow(_has_earlier(size, percent), "row bigint").distinct(), "later-lines")
+    found = found.select("block", "bin", "row", "id", "line", F.get(F.split("text", "\n"), F.col("line")).alias("text"))
+    later = stored(found.groupBy("bin").applyInArrow(_has_earlier(size, percent), "row bigint").distinct(), "later-lines")
     heads = heads.join(later.withColumn("later", F.lit(True)), F.col("first.row") == F.col("row"), "left").select("digest", "first", "later")
     gone = F.col("later").isNotNull() | ~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("line") == F.col("first.line")) & (F.col("text_key") == F.col("first.text_key")))
     return lines.select("id", "text_key", "line", "digest").join(stored(heads, "line-heads"), "digest").filter(gone).select("id", "text_key", "line")
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: its id, the text without repeated lines, n_lines before and n_removed.
+    """One row per row of ``docs``: its id, the text without repeated lines, and n_removed, their number.
 
-    Lines with fewer than five words always stay. Null texts stay null, with no
-    lines. Null ids come last. Rows that repeat an id and a text are treated alike.
+    Lines with fewer than five words always stay. Null texts stay null. Null ids come last. Rows that repeat an id and a text are treated alike.
     """
     removed = repeated_lines(docs, percent, id_col, text_col).groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("line").alias("gone"))
     own = docs.select(F.col(id_col).cast("bigint").alias(id_col), F.col(text_col).cast("string").alias("text"))
@@ -112,6 +111,5 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_i
     return joined.select(
         id_col,
         F.when(F.col("gone").isNull() | F.col("text").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
     )

@@ -29,12 +29,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegrid.llm.clusters import component_roots
-from pricegrid.llm.store import keep_decided, python_ready, stored
-from pricegrid.llm.word_hashes import shingle_hashes, shingle_sets, text_bytes, word_hashes
+from pricegrid.llm.store import keep_decided, mark_likely, python_ready, stored
+from pricegrid.llm.word_hashes import mix, shingle_hashes, shingle_sets, text_bytes, word_hashes
 
 SKETCH_BITS = 22  # counters of the shingle counts: 4 MB, whatever the input
 SEGMENTS = 64
 CHUNK_SHINGLES = 4_000_000  # set elements of a chunk that one task holds at a time, twice
+BIN_SHINGLES = 250_000  # small blocks are compared together, about so many set elements at a time
 
 
 def _count_shingles(size: int):
@@ -94,55 +95,55 @@ def _signatures(classes, size: int, percent: int):
     return sign
 
 
-def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the least position of a set that it reaches by links (100 * common >= percent * union)."""
+def own_tokens(sets: list[np.ndarray], clusters: np.ndarray) -> list[np.ndarray]:
+    """The sets with hashes that also depend on the cluster, so that sets of different clusters have nothing in common."""
+    return [mix(s ^ c) for s, c in zip(sets, mix(clusters.astype(np.uint64)), strict=True)]
+
+
+def link_sets(sets: list[np.ndarray], clusters: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the least position of a set of its cluster that it reaches by links (100 * common >= percent * union)."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
-    _, token, df = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    _, token, df = np.unique(np.concatenate(own_tokens(sets, clusters)), return_inverse=True, return_counts=True)
     holders = owner[np.argsort(token, kind="stable")]
     ends = np.cumsum(df)
     first = np.concatenate(([0], np.cumsum(sizes)))
+    _, cluster, left = np.unique(clusters, return_inverse=True, return_counts=True)
     label = np.full(len(sets), -1)
     for seed in range(len(sets)):
         if label[seed] >= 0:
             continue
         label[seed], reached = seed, [seed]
-        while reached and (label < 0).any():
+        left[cluster[seed]] -= 1
+        while reached and left[cluster[seed]]:
             i = reached.pop()
             tokens = token[first[i] : first[i + 1]]
             tokens = tokens[df[tokens] > 1]
             if not len(tokens):
                 continue
             common = np.bincount(np.concatenate([holders[ends[t] - df[t] : ends[t]] for t in tokens]), minlength=len(sets))
-            new = np.flatnonzero((label < 0) & (100 * common >= percent * (sizes[i] + sizes - common)))
+            new = np.flatnonzero((label < 0) & (common > 0) & (100 * common >= percent * (sizes[i] + sizes - common)))
             label[new] = seed
+            left[cluster[seed]] -= len(new)
             reached.extend(new.tolist())
     return label
 
 
 def _verify(size: int, percent: int):
     def verify(block: pa.Table) -> pa.Table:
-        rows = block.column("row").to_numpy()
-        order = np.argsort(rows, kind="stable")
+        block = block.sort_by("row")
         sets = list(shingle_sets(block.column("text").combine_chunks(), size))
-        label = link_sets([sets[i] for i in order], percent)
-        rows = rows[order]
-        return pa.table({"cluster": block.column("cluster").take(pa.array(order)), "row": rows, "root": rows[label]})
+        # A row can be in several blocks of a cut cluster that meet here; each of those is a cluster of its own.
+        label = link_sets(sets, block.column("block").to_numpy(), percent)
+        rows = block.column("row").to_numpy()
+        return pa.table({"cluster": block.column("cluster"), "row": rows, "root": rows[label]})
 
     return verify
 
 
 def likely_in(rows: DataFrame, wanted: DataFrame, key: str = "text_key") -> DataFrame:
-    """``rows`` without most of those whose hash ``key`` ``wanted`` lacks, so that a join shuffles few rows.
-
-    The wanted keys are marked in a bitmap of fixed size (8 MB), which is what gets broadcast.
-    """
-    slot = F.pmod(F.col(key), F.lit(1 << 26))
-    bits = wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    position = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = rows.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "bucket")
-    return found.filter(F.getbit(byte, (position % 8).cast("int")) == 1).select(rows.columns)
+    """``rows`` without most of those whose hash ``key`` ``wanted`` lacks."""
+    return mark_likely(rows, F.col(key), wanted, key).filter("_likely").drop("_likely")
 
 
 def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
@@ -158,11 +159,14 @@ def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
 
     need = lambda a, b: F.ceil(percent * (F.col(a) + F.col(b)) / (100 + percent) - 1e-9)
     possible = lambda n, p, least: F.col(p) - F.col("common") <= F.col(n) - least
-    a = heads.select("g", "n", "p", F.explode("tokens").alias("token"))
-    b = a.select(F.col("g").alias("h"), F.col("n").alias("m"), F.col("p").alias("q"), "token")
+    a = heads.select("g", "n", "p", F.size("tokens").alias("s"), F.explode("tokens").alias("token"))
+    b = a.select(F.col("g").alias("h"), F.col("n").alias("m"), F.col("p").alias("q"), F.col("s").alias("t"), "token")
+    most = F.least("s", "t")  # no more prefix shingles than these can be common
+    enough = (F.col("p") - most <= F.col("n") - need("n", "m")) | (F.col("q") - most <= F.col("m") - need("n", "m"))
     pairs = (
         a.join(b, "token")
         .filter((F.col("n") * 100 >= percent * F.col("m")) & ((F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("g") < F.col("h")))))
+        .filter(enough)
         .groupBy("g", "h", "n", "m", "p", "q")
         .agg(F.count(F.lit(1)).alias("common"))
         .filter(possible("n", "p", need("n", "m")) | possible("m", "q", need("n", "m")))
@@ -175,16 +179,18 @@ def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def in_blocks(candidates: DataFrame) -> DataFrame:
-    """(cluster, row, chunks, a, b): the blocks that each row takes part in, so that each two rows of a cluster meet.
+    """(cluster, row, chunks, block, bin): the blocks that each row takes part in, so that each two rows of a cluster meet.
 
     A cluster small enough is one block; a larger one is cut into chunks, and a
-    block holds two of them.
+    block holds two of them. Blocks of the same ``bin`` are compared by one call.
     """
     candidates = stored(candidates, "candidates")
     chunks = candidates.groupBy("cluster").agg(F.ceil(F.sum("n") / CHUNK_SHINGLES).cast("int").alias("chunks"))
     placed = candidates.join(chunks, "cluster").withColumn("chunk", F.pmod(F.xxhash64("row"), "chunks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    return placed.select("cluster", "row", "chunks", F.least("chunk", "other").alias("a"), F.greatest("chunk", "other").alias("b"))
+    bins = 1 + (candidates.agg(F.sum("n")).first()[0] or 0) // BIN_SHINGLES
+    block = F.xxhash64("cluster", F.least("chunk", "other"), F.greatest("chunk", "other"))
+    return placed.select("cluster", "row", "chunks", block.alias("block"), F.pmod(block, F.lit(bins)).alias("bin"))
 
 
 def join_similar(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,12 +219,12 @@ def join_similar(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: s
     sets = signed.filter("n > 0").join(stored(copies, "equal-sets"), "row", "left_anti")
 
     placed = stored(in_blocks(candidate_groups(sets, percent)).join(signed.select("row", "id", "text_key"), "row"), "blocks")
-    to_read = placed.select("cluster", "row", "a", "b", F.col("id").alias("_id"), F.col("text_key").alias("_key"))
+    to_read = placed.select("cluster", "row", "block", "bin", F.col("id").alias("_id"), F.col("text_key").alias("_key"))
     again = likely_in(texts, placed)
     linked = stored(
         again.join(to_read, again["id"].eqNullSafe(F.col("_id")) & (again["text_key"] == F.col("_key")))
-        .select("cluster", "a", "b", "row", "text")
-        .groupBy("cluster", "a", "b")
+        .select("cluster", "block", "bin", "row", "text")
+        .groupBy("bin")
         .applyInArrow(_verify(shingle, percent), "cluster bigint, row bigint, root bigint"),
         "links",
     )

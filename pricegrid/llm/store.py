@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegrid.operators.extract import ship_package
@@ -34,12 +34,28 @@ def python_ready(df: DataFrame) -> DataFrame:
     return df
 
 
+def mark_likely(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """``rows`` with a column ``_likely``: true where ``wanted`` has the hash ``key``, and seldom elsewhere.
+
+    The wanted keys are marked in a bitmap of fixed size (8 MB), which is what
+    gets broadcast, so that a join that follows shuffles few rows.
+    """
+    slot = lambda value: F.pmod(value, F.lit(1 << 26))
+    bits = wanted.groupBy(F.bitmap_bucket_number(slot(F.col(wanted_key))).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot(F.col(wanted_key)))).alias("_bits")
+    )
+    position = F.bitmap_bit_position(F.col("_slot"))
+    byte = F.conv(F.hex(F.substring("_bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = rows.withColumn("_slot", slot(key)).withColumn("_bucket", F.bitmap_bucket_number("_slot")).join(F.broadcast(bits), "_bucket", "left")
+    return placed.select(*rows.columns, F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False)).alias("_likely"))
+
+
 def keep_decided(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``decisions`` keeps, with all their columns.
 
     ``decisions`` has one row per row of ``docs``: the id, ``text_key``
     (``xxhash64`` of the text) and ``kept``. The join looks for dropped rows,
-    which are the fewer ones. Rows that repeat another one's id and text can't
+    which are the fewer ones, and shuffles only texts that are likely among them. Rows that repeat another one's id and text can't
     be told apart by a decision; such a row stays once. Null ids and texts are
     ordinary values here.
     """
@@ -48,7 +64,10 @@ def keep_decided(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id",
     )
     each = stored(each.filter(~F.col("_kept") | (F.col("_n") > 1)), "dropped")
     same = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_key"))
-    once = docs.join(each, same, "left_anti")
+    marked = mark_likely(docs, F.xxhash64(docs[text_col]), each, "_key")
+    maybe = marked.filter("_likely").drop("_likely")
+    unlike = maybe[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(maybe[text_col]) == F.col("_key"))
+    once = marked.filter("not _likely").drop("_likely").unionByName(maybe.join(each, unlike, "left_anti"))
     repeated = each.filter("_kept")
     if repeated.isEmpty():
         return once
