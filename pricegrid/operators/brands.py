@@ -64,6 +64,8 @@ def _rule_hits_by_join(df: DataFrame, rules: DataFrame, title: str, row_key: str
     every title substring of a pattern length is joined to the patterns."""
     lengths = sorted({r[0] for r in rules.select(F.length("pattern")).distinct().collect() if r[0] is not None})
     t = lowered(title)
+    # One parameter only: ``transform`` would pass the position as a second one.
+    piece = lambda n: lambda p: F.struct(F.substring("__t", p, F.lit(n)).alias("sub"), (p == 1).alias("first"))
     subs = df.select(F.col(row_key).alias("__k"), t.alias("__t")).select(
         "__k",
         F.explode(
@@ -72,7 +74,7 @@ def _rule_hits_by_join(df: DataFrame, rules: DataFrame, title: str, row_key: str
                     *[
                         F.transform(
                             F.sequence(F.lit(1), F.greatest(F.length("__t") - F.lit(n) + 1, F.lit(1))),
-                            lambda p, n=n: F.struct(F.substring("__t", p, n).alias("sub"), (p == 1).alias("first")),
+                            piece(n),
                         )
                         for n in lengths
                     ]
@@ -97,8 +99,8 @@ def tag_brands(df: DataFrame, rules: DataFrame, title: str = "name", out: str =
             out_df = out_df.withColumn(rule_out, deciding_rule_expression(rows, title))
         return out_df
     decided = _rule_hits_by_join(df, rules, title, row_key)
-    joined = df.join(decided, df[row_key] == decided["__k"], "left")
+    joined = df.join(decided.withColumnRenamed("__k", row_key), row_key, "left").select(*df.columns, "__rule", "__brand")
     joined = joined.withColumn(out, F.coalesce(F.col("__brand"), F.lit("")))
     if rule_out:
         joined = joined.withColumn(rule_out, F.col("__rule"))
-    return joined.drop("__k", "__rule", "__brand")
+    return joined.drop("__rule", "__brand")

@@ -62,9 +62,9 @@ def impute_units(df: DataFrame, threshold: int = T.SINGLE_CAN_PRICE_LIMIT) -> Da
     return df.withColumn("unit", F.when(cond, F.lit("Lon")).otherwise(F.col("unit")))
 
 
-def tag_brands(df: DataFrame, rules: DataFrame, title: str = "name", rule_out: str | None = None) -> DataFrame:
+def tag_brands(df: DataFrame, rules: DataFrame, title: str = "name", rule_out: str | None = None, row_key: str = "card_id") -> DataFrame:
     """brand: the brand of the first matching rule in ascending priority, else ''."""
-    return _tag_brands(df, rules, title=title, out="brand", rule_out=rule_out)
+    return _tag_brands(df, rules, title=title, out="brand", rule_out=rule_out, row_key=row_key)
 
 
 def select_notes(df: DataFrame, note_text: str = "note_text") -> DataFrame:
@@ -154,7 +154,7 @@ def title_dictionary(names: DataFrame, rules: DataFrame) -> DataFrame:
     t = names.select(T.col_or_empty("name").alias("title_key")).distinct().withColumn("name", F.col("title_key"))
     t = extract_capacities(normalize_titles(t))
     t = restrict_pack_sizes(extract_pack_sizes(t))
-    t = assign_product_keys(tag_brands(t, rules))
+    t = assign_product_keys(tag_brands(t, rules, row_key="title_key"))
     t = t.withColumn("title_unit", T.unit_from_title("name")).withColumn("title_hash", T.title_hash8("normalized_name"))
     return t.select("title_key", *TITLE_FIELDS)
 

@@ -29,7 +29,7 @@ def _offers(catalog: DataFrame) -> DataFrame:
 
 
 def _retailer_labels(spark: SparkSession, root: str) -> list[str]:
-    rows = tables.retailers(spark, root).select("source_label", "run_order").orderBy("run_order").limit(10_000).collect()
+    rows = tables.retailers(spark, root).select("source_label", "run_order").orderBy("run_order").collect()
     return [r.source_label for r in rows]
 
 
@@ -100,7 +100,7 @@ def unit_price_per_litre(spark: SparkSession, root: str) -> DataFrame:
     ok = cap.rlike(r"^[0-9]+(ml|cl)$") & F.coalesce(F.col("packing"), F.lit("")).rlike(r"^[0-9]+$")
     vol = F.regexp_extract(cap, r"^([0-9]+)", 1).cast("double") * F.when(cap.endswith("cl"), F.lit(10.0)).otherwise(F.lit(1.0))
     rows = _offers(tables.catalog(spark, root)).filter(ok).withColumn("__pack", F.col("packing").cast("double"))
-    rows = rows.filter(F.col("__pack") > 0).withColumn("__litres", vol * F.col("__pack") / 1000.0)
+    rows = rows.withColumn("__litres", vol * F.col("__pack") / 1000.0).filter(F.col("__litres") > 0)
     return rows.groupBy("source", "product_key", "crawl_date").agg(
         F.min(F.col("price_after_promotion").cast("double") / F.col("__litres")).alias("min_price_per_litre"),
         F.count(F.lit(1)).alias("listings"),
@@ -244,14 +244,17 @@ def latest_price_per_listing(spark: SparkSession, root: str) -> DataFrame:
 def catalog_diff_between_dates(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
     """Listings added, removed or repriced between two crawl dates.
 
-    Without dates it compares the latest crawl date with the one before it.
+    Without dates it compares the latest crawl date with the one before it; with
+    ``new_date`` alone, that date with the one before it.
     """
     cat = tables.catalog(spark, root)
     if old_date is None or new_date is None:
-        latest = cat.select("crawl_date").distinct().orderBy(F.col("crawl_date").desc()).limit(2).collect()
+        dated = cat if new_date is None else cat.filter(F.col("crawl_date") <= F.lit(new_date))
+        latest = dated.select("crawl_date").distinct().orderBy(F.col("crawl_date").desc()).limit(2).collect()
         dates = [r.crawl_date for r in latest]
         new_date = new_date or (dates[0] if dates else dt.date(1970, 1, 1))
-        old_date = old_date or (dates[1] if len(dates) > 1 else new_date)
+        before = [d for d in dates if str(d) < str(new_date)]
+        old_date = old_date or (before[0] if before else new_date)
     per_day = cat.filter(F.col("crawl_date").isin(old_date, new_date)).groupBy("source", "code").agg(
         F.min(F.when(F.col("crawl_date") == F.lit(old_date), F.col("price_after_promotion"))).alias("old_price"),
         F.min(F.when(F.col("crawl_date") == F.lit(new_date), F.col("price_after_promotion"))).alias("new_price"),

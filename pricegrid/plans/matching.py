@@ -183,7 +183,7 @@ def similar_title_pairs(spark: SparkSession, root: str, threshold: float = 0.8)
     a de-duplication shuffle, and it is verified on the spot by the exact
     Jaccard index of the full token sets.
     """
-    known = [r.source_id for r in tables.retailers(spark, root).select("source_id").limit(10_000).collect()]
+    known = [r.source_id for r in tables.retailers(spark, root).select("source_id").collect()]
     # Distinct (retailer, title) rows are few next to the cards; checkpointing
     # them lets normalisation run on the shuffled titles instead of being
     # pushed down into the card scan.
@@ -235,13 +235,13 @@ def product_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_products_across_retailers(spark: SparkSession, root: str, threshold: float = 0.6) -> DataFrame:
-    """A cross-retailer product id per card: exact product keys, joined where the learned matcher
-    says titles from different retailers name the same product.
+    """A cross-retailer product id per card: its exact product key, or that of the title the learned matcher finds for it.
 
-    Candidate title pairs come from the exact similar-title search (at a looser
-    threshold), are scored by the matcher trained on the labelled pairs, and
-    accepted pairs link their titles; clusters are the connected components of
-    titles linked by accepted pairs or by a shared fully specified product key.
+    A card whose key names brand, volume and pack is that product. A card whose
+    title leaves some of them out takes the product of the most similar title of
+    another retailer that the matcher accepts and whose brand, volume and pack
+    agree with what its own title says. Titles are never chained, so a product
+    never joins cards that are known to differ. A card without a title stays alone.
     """
     current = match_label_consensus(spark, root)
     model = train_matcher(current)
@@ -251,14 +251,25 @@ def resolve_products_across_retailers(spark: SparkSession, root: str, threshold:
     rules = tables.brand_rules(spark, root)
     cards = with_profiles(tables.cards(spark, root), retailers).filter("r_known")
     cards = E.assign_product_keys(E.restrict_pack_sizes(E.extract_pack_sizes(E.extract_capacities(tag_brands(cards, rules)))))
-    cards = E.normalize_titles(cards).select("card_id", "source_id", "normalized_name", "product_key").distinct()
-    title_node = F.concat(F.lit("t:"), F.col("normalized_name"))
-    links = accepted.select(F.concat(F.lit("t:"), "left_name").alias("node"), F.concat(F.lit("p:"), F.col("left_name"), F.lit("~"), F.col("right_name")).alias("attr")).unionByName(
-        accepted.select(F.concat(F.lit("t:"), "right_name").alias("node"), F.concat(F.lit("p:"), F.col("left_name"), F.lit("~"), F.col("right_name")).alias("attr"))
+    cards = E.normalize_titles(cards).select("card_id", "source_id", "normalized_name", "product_key", "brand", "capacity", "raw_packing", "packing").distinct()
+    complete = F.size(F.split("product_key", "_")) == 3
+    titles = cards.drop("card_id", "source_id").filter("normalized_name != ''").distinct()
+    both = accepted.select(F.col("left_name").alias("normalized_name"), F.col("right_name").alias("other"), "score")
+    both = both.unionByName(accepted.select(F.col("right_name").alias("normalized_name"), F.col("left_name").alias("other"), "score"))
+    known = titles.filter(complete).select(F.col("normalized_name").alias("other"), *[F.col(c).alias(f"other_{c}") for c in ("product_key", "brand", "capacity", "packing")])
+    agree = lambda mine, own, theirs: (F.coalesce(F.col(mine), F.lit("")) == "") | (F.lower(own) == F.lower(theirs))
+    found = (
+        titles.filter(~complete)
+        .join(both, "normalized_name")
+        .join(known, "other")
+        .filter(agree("brand", "brand", "other_brand") & agree("capacity", "capacity", "other_capacity") & agree("raw_packing", "packing", "other_packing"))
+        .groupBy("normalized_name", "product_key")
+        .agg(F.max(F.struct("score", "other_product_key")).alias("best"))
+        .select("normalized_name", "product_key", F.concat(F.lit("k:"), "best.other_product_key").alias("found_id"))
     )
-    keyed = cards.filter(F.size(F.split("product_key", "_")) == 3).select(title_node.alias("node"), F.concat(F.lit("k:"), "product_key").alias("attr"))
-    own = cards.select(title_node.alias("node"), title_node.alias("attr"))
-    comps = connected_components(links.unionByName(keyed).unionByName(own).distinct())
-    return cards.join(comps, title_node == F.col("node"), "left").select(
-        "card_id", "source_id", "normalized_name", "product_key", F.coalesce("component", title_node).alias("product_id")
+    own = (
+        F.when(F.coalesce("normalized_name", F.lit("")) == "", F.concat(F.lit("c:"), "card_id"))
+        .when(complete, F.concat(F.lit("k:"), "product_key"))
+        .otherwise(F.coalesce("found_id", F.concat(F.lit("t:"), "normalized_name", F.lit("|"), "product_key")))
     )
+    return cards.join(found, ["normalized_name", "product_key"], "left").select("card_id", "source_id", "normalized_name", "product_key", own.alias("product_id"))

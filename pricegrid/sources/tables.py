@@ -98,6 +98,6 @@ def scan_snapshots(spark: SparkSession, root: str, sources=None, retailer_table:
     on the scan.
     """
     retailer_table = retailer_table if retailer_table is not None else retailers(spark, root)
-    known = [r.source_id for r in retailer_table.select("source_id", "run_order").orderBy("run_order").limit(10_000).collect()]
+    known = [r.source_id for r in retailer_table.select("source_id", "run_order").orderBy("run_order").collect()]
     chosen = resolve_source_ids(sources, known)
     return snapshots(spark, root).filter(F.col("source_id").isin(chosen))

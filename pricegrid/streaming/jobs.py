@@ -120,7 +120,7 @@ def stream_cards_to_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def counts_by_source_job(spark: SparkSession, cards_path: str, retailers: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Running listings per retailer and capture day; every micro-batch emits the counts it changed."""
-    known = [r.source_id for r in retailers.select("source_id").limit(10_000).collect()]
+    known = [r.source_id for r in retailers.select("source_id").collect()]
     cards = card_stream(spark, cards_path).filter(F.col("source_id").isin(known) & F.col("error").isNull())
     counts = cards.groupBy("source_id", F.to_date("captured_at").alias("capture_date")).agg(F.count(F.lit(1)).alias("listings"))
 
