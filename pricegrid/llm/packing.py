@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from pricegrid.llm.store import python_ready
 
-CACHED_WORDS = 2_000_000  # a worker's word cache starts anew beyond this; about 400 MB
+CACHED_WORDS = 1_000_000  # a worker's word cache starts anew beyond this; about 200 MB
 WORDS_AT_ONCE = 20_000
-TEXTS_AT_ONCE = 4096  # texts tokenised together, whose pieces are placed longest first
+TEXTS_AT_ONCE = 2048  # texts tokenised together, whose pieces are placed longest first
 _MARKS = string.punctuation.replace("'", "")
 
 
