@@ -148,9 +148,10 @@ def likely_in(rows: DataFrame, wanted: DataFrame, key: str = "text_key") -> Data
 
 def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     """(row, cluster) of the sets that may have a link; sets of different clusters have none."""
-    tokens = sets.select("row", "n", F.size("prefix").alias("p"), F.explode("prefix").alias("token"))
+    tokens = sets.select("row", "n", F.size("prefix").alias("p"), F.posexplode("prefix").alias("at", "token"))
     shared = stored(tokens.groupBy("token").count().filter("count > 1").select("token"), "shared-shingles")
-    members = likely_in(tokens, shared, "token").join(shared, "token", "left_semi").groupBy("row", "n", "p").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    members = likely_in(tokens, shared, "token").join(shared, "token", "left_semi").groupBy("row", "n", "p")
+    members = members.agg(F.sort_array(F.collect_list(F.struct("at", "token")))["token"].alias("tokens"))
     key = (F.xxhash64("n", "tokens").alias("k1"), F.xxhash64(F.lit(1), "n", "tokens").alias("k2"))
     members = stored(members.select("*", *key), "prefixes")
     groups = members.groupBy("k1", "k2").agg(F.min("row").alias("g"), F.count(F.lit(1)).alias("members"))
@@ -159,16 +160,21 @@ def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
 
     need = lambda a, b: F.ceil(percent * (F.col(a) + F.col(b)) / (100 + percent) - 1e-9)
     possible = lambda n, p, least: F.col(p) - F.col("common") <= F.col(n) - least
-    a = heads.select("g", "n", "p", F.size("tokens").alias("s"), F.explode("tokens").alias("token"))
-    b = a.select(F.col("g").alias("h"), F.col("n").alias("m"), F.col("p").alias("q"), F.col("s").alias("t"), "token")
+    # Near copies have long runs of prefix shingles in common. A pair is joined only where
+    # a run begins or ends; the two places give the run's length.
+    place = lambda token, i: F.struct(i.alias("i"), token.alias("token"), F.get("tokens", i - 1).alias("before"), F.get("tokens", i + 1).alias("after"))
+    a = heads.select("g", "n", "p", F.size("tokens").alias("s"), F.inline(F.transform("tokens", place)))
+    b = a.select(*[F.col(c).alias(d) for c, d in zip(a.columns, ("h", "m", "q", "t", "j", "token", "b_before", "b_after"), strict=True)]).drop("j")
+    begins = ~F.coalesce(F.col("before") == F.col("b_before"), F.lit(False))
+    ends = ~F.coalesce(F.col("after") == F.col("b_after"), F.lit(False))
     most = F.least("s", "t")  # no more prefix shingles than these can be common
     enough = (F.col("p") - most <= F.col("n") - need("n", "m")) | (F.col("q") - most <= F.col("m") - need("n", "m"))
     pairs = (
         a.join(b, "token")
         .filter((F.col("n") * 100 >= percent * F.col("m")) & ((F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("g") < F.col("h")))))
-        .filter(enough)
+        .filter(enough & (begins | ends))
         .groupBy("g", "h", "n", "m", "p", "q")
-        .agg(F.count(F.lit(1)).alias("common"))
+        .agg(F.sum(F.when(ends, F.col("i") + 1).otherwise(0) - F.when(begins, F.col("i")).otherwise(0)).alias("common"))
         .filter(possible("n", "p", need("n", "m")) | possible("m", "q", need("n", "m")))
         .select("g", "h")
     )

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20  # text hashed at a time; the arrays of a slice take about 50 bytes a byte
+SLICE_BYTES = 1 << 20  # text hashed at a time; the arrays of a slice take about 50 bytes a byte
 
 _BASE = 0x9E3779B97F4A7C15
 _BLANK = np.zeros(256, bool)
