@@ -3,13 +3,15 @@
 Every job is a Structured Streaming query with a checkpoint and a
 ``foreachBatch`` sink that writes each micro-batch into its own folder
 (``batch=<id>``), replacing it if the batch is replayed after a stop; with the
-source offsets in the checkpoint this gives exactly-once output. Repeated
-deliveries of a card are identical rows (same ``ingested_at``), so they are
-removed by streaming de-duplication on (card_id, ingested_at) under a
-watermark on ``ingested_at``, which keeps that state bounded.
+source offsets in the checkpoint this gives exactly-once output.
 
-Micro-batches without rows (the ones Spark runs only to advance the
-watermark) write nothing. Each ``*_job`` function starts the query and returns it; the ``(spark, root)``
+Files may arrive in any order, and no card is ever too old. Repeated deliveries
+of a card are identical rows, so they landed on the same day: a micro-batch looks
+for its cards only among the recorded ids of its own landing days
+(:func:`new_cards`). Where a repeated card cannot change the result (a least
+price), nothing is recorded.
+
+Micro-batches without rows write nothing. Each ``*_job`` function starts the query and returns it; the ``(spark, root)``
 functions run it to completion over the stored table and read the result.
 """
 
@@ -30,7 +32,7 @@ from pricegrid.session import work_path
 from pricegrid.sinks import fs
 from pricegrid.sources import tables
 
-DEDUP_DELAY = "1 day"
+FILES_PER_BATCH = 1000  # a backlog is worked off in micro-batches of so many files
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -39,16 +41,32 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 def table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
     """A stored table read as a stream: a folder of files, or one file within its folder."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
     if fs.is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path.rstrip("/"))).parquet(os.path.dirname(path.rstrip("/")))
     return reader.parquet(path)
 
 
-def card_stream(spark: SparkSession, cards_path: str) -> DataFrame:
-    """Landed cards as a stream, with repeated deliveries removed."""
-    raw = table_stream(spark, cards_path, schemas.CARDS).withColumn("__landed", F.col("ingested_at").cast("timestamp"))
-    return raw.withWatermark("__landed", DEDUP_DELAY).dropDuplicates(["card_id", "__landed"]).drop("__landed")
+def new_cards(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The cards of a micro-batch that no earlier one had, each once; persisted, for the caller to release.
+
+    Their ids are recorded under ``seen``, by landing day and micro-batch. A
+    replayed micro-batch ignores its own record and replaces it.
+    """
+    spark = batch.sparkSession
+    landed_on = F.to_date("ingested_at").alias("landed_on")
+    days = [f"landed_on={r.landed_on or '__HIVE_DEFAULT_PARTITION__'}" for r in batch.select(landed_on).distinct().collect()]
+    recorded = set(fs.list_names(spark, seen, dirs_only=True))
+    earlier = [os.path.join(seen, day) for day in days if day in recorded]
+    cards = batch.dropDuplicates(["card_id"])
+    if earlier:
+        known = spark.read.schema("card_id bigint, landed_on date, batch bigint").option("basePath", seen).parquet(*earlier)
+        cards = cards.join(known.filter(F.col("batch") < batch_id).select("card_id"), "card_id", "left_anti")
+    cards = cards.persist()
+    cards.select("card_id", landed_on, F.lit(batch_id).alias("batch")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("landed_on", "batch").parquet(seen)
+    return cards
 
 
 def _listings(batch: DataFrame, retailers: DataFrame, rules: DataFrame, quarantine: str | None, batch_id: int, titles: DataFrame | None = None) -> DataFrame:
@@ -75,7 +93,7 @@ def cards_to_listings_job(spark: SparkSession, cards_path: str, retailers: DataF
             return
         # Three jobs read the micro-batch (quarantine, title dictionary,
         # listings): keep it, and its title dictionary, for the batch only.
-        batch = batch.persist()
+        batch = new_cards(batch, batch_id, os.path.join(out, "_seen"))
         kept_titles = E.title_dictionary(batch.select("name"), rules_rows).persist()
         titles = kept_titles
         if kept_titles.limit(MAX_BATCH_TITLES + 1).count() <= MAX_BATCH_TITLES:
@@ -85,7 +103,7 @@ def cards_to_listings_job(spark: SparkSession, cards_path: str, retailers: DataF
         kept_titles.unpersist()
         batch.unpersist()
 
-    return _start(card_stream(spark, cards_path).writeStream.foreachBatch(write), checkpoint, trigger)
+    return _start(table_stream(spark, cards_path, schemas.CARDS).writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def _start(writer, checkpoint: str, trigger) -> StreamingQuery:
@@ -119,71 +137,71 @@ def stream_cards_to_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def counts_by_source_job(spark: SparkSession, cards_path: str, retailers: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Running listings per retailer and capture day; every micro-batch emits the counts it changed."""
-    known = [r.source_id for r in retailers.select("source_id").collect()]
-    cards = card_stream(spark, cards_path).filter(F.col("source_id").isin(known) & F.col("error").isNull())
-    counts = cards.groupBy("source_id", F.to_date("captured_at").alias("capture_date")).agg(F.count(F.lit(1)).alias("listings"))
+    """Listings that each micro-batch adds per retailer and capture day; :func:`current_counts` adds them up."""
+    known = retailers.select("source_id").cache()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.withColumn("emitted_in", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_path(out, batch_id))
+        cards = new_cards(batch.select("card_id", "source_id", "captured_at", "ingested_at", "error"), batch_id, os.path.join(out, "_seen"))
+        counts = cards.filter(F.col("error").isNull()).groupBy("source_id", F.to_date("captured_at").alias("capture_date")).agg(F.count(F.lit(1)).alias("listings"))
+        counts.join(known, "source_id", "left_semi").write.mode("overwrite").parquet(_batch_path(out, batch_id))
+        cards.unpersist()
+
+    return _start(table_stream(spark, cards_path, schemas.CARDS).writeStream.foreachBatch(write), checkpoint, trigger)
+
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+def current_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Listings per retailer and capture day over all micro-batches so far."""
+    added = _read_batches(spark, out, "source_id string, capture_date date, listings bigint")
+    return added.groupBy("source_id", "capture_date").agg(F.sum("listings").alias("listings"))
 
 
 def stream_counts_by_source(spark: SparkSession, root: str) -> DataFrame:
-    """Running listings per retailer and capture day, as last emitted for each."""
+    """Running listings per retailer and capture day, after every landed card."""
     work = work_path(spark, "stream-counts")
     _run(counts_by_source_job(spark, tables.table_path(root, "cards"), tables.retailers(spark, root), os.path.join(work, "counts"), os.path.join(work, "_checkpoint")))
-    emitted = _read_batches(spark, os.path.join(work, "counts"), "source_id string, capture_date date, listings bigint, emitted_in bigint")
-    latest = F.max_by(F.col("listings"), F.col("emitted_in"))
-    return emitted.groupBy("source_id", "capture_date").agg(latest.alias("listings"))
+    return current_counts(spark, os.path.join(work, "counts"))
 
 
 def daily_offers_job(spark: SparkSession, cards_path: str, retailers: DataFrame, rules: DataFrame, out: str, checkpoint: str, lateness_hours: float = 48.0, trigger=None) -> StreamingQuery:
-    """Least on-time offer and listings per (product key, capture day, retailer), kept as streaming state.
+    """Least on-time offer and listings per (product key, capture day, retailer) of each micro-batch.
 
-    Listings are derived from each landing card in the stream; cards landing
-    more than ``lateness_hours`` after capture are dropped. A streaming
-    aggregation in update mode keeps the per-group minimum and count in the
-    checkpointed state store, and every micro-batch writes only the groups it
-    changed to ``out/batch=<id>``.
+    Cards landing more than ``lateness_hours`` after capture are dropped. Least
+    prices and counts of micro-batches combine, so nothing is kept as state;
+    :func:`daily_min_prices` combines them.
     """
-    X.ship_package(spark)
     retailers_rows = retailers.cache()
     rules_rows = rules.cache()
     limit_us = int(lateness_hours * 3.6e9)
-    cards = card_stream(spark, cards_path)
-    kept, _ = split_rejects(with_profiles(cards, retailers_rows), known="r_known")
-    listings = E.conform_listings(E.enrich(kept, rules_rows), keep=["captured_at", "ingested_at"])
-    on_time = listings.filter(F.expr("timestampdiff(MICROSECOND, captured_at, ingested_at)") <= F.lit(limit_us))
-    offers = on_time.filter(F.col("price_after_promotion") > 0)
-    partial = offers.groupBy("product_key", "crawl_date", "source").agg(
-        F.min("price_after_promotion").alias("min_price"), F.count(F.lit(1)).alias("listings")
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.withColumn("emitted_in", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(_batch_path(out, batch_id))
+        cards = new_cards(batch, batch_id, os.path.join(out, "_seen"))
+        on_time = cards.filter(F.expr("timestampdiff(MICROSECOND, captured_at, ingested_at)") <= F.lit(limit_us))
+        kept, _ = split_rejects(with_profiles(on_time, retailers_rows), known="r_known")
+        offers = E.conform_listings(E.enrich(kept, rules_rows)).filter(F.col("price_after_promotion") > 0)
+        partial = offers.groupBy("product_key", "crawl_date", "source").agg(
+            F.min("price_after_promotion").alias("min_price"), F.count(F.lit(1)).alias("listings")
+        )
+        partial.write.mode("overwrite").parquet(_batch_path(out, batch_id))
+        cards.unpersist()
 
-    return _start(partial.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+    return _start(table_stream(spark, cards_path, schemas.CARDS).writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def daily_min_prices(spark: SparkSession, partials_dir: str) -> DataFrame:
-    """Final per (product key, capture day) result from the latest emission of each retailer group."""
-    emitted = _read_batches(
-        spark, partials_dir, "product_key string, crawl_date date, source string, min_price bigint, listings bigint, emitted_in bigint"
-    )
-    latest = emitted.groupBy("product_key", "crawl_date", "source").agg(F.max_by(F.struct("min_price", "listings"), "emitted_in").alias("g"))
-    return latest.groupBy("product_key", "crawl_date").agg(
-        F.min("g.min_price").alias("min_price"), F.count(F.lit(1)).alias("retailers"), F.sum("g.listings").cast("bigint").alias("listings")
+    """Final per (product key, capture day) result from all micro-batches."""
+    partial = _read_batches(spark, partials_dir, "product_key string, crawl_date date, source string, min_price bigint, listings bigint")
+    by_source = partial.groupBy("product_key", "crawl_date", "source").agg(F.min("min_price").alias("min_price"), F.sum("listings").alias("listings"))
+    return by_source.groupBy("product_key", "crawl_date").agg(
+        F.min("min_price").alias("min_price"), F.count(F.lit(1)).alias("retailers"), F.sum("listings").alias("listings")
     )
 
 
 def stream_daily_min_price(spark: SparkSession, root: str, lateness_hours: float = 48.0) -> DataFrame:
-    """Each product key's lowest on-time offer per capture day, from the stream's latest group states."""
+    """Each product key's lowest on-time offer per capture day, after every landed card."""
     work = work_path(spark, "stream-daily-min")
     _run(
         daily_offers_job(
@@ -236,13 +254,14 @@ def price_drop_job(spark: SparkSession, cards_path: str, retailers: DataFrame, r
     listing's daily least prices are its own state (one entry per crawl date,
     so bounded by the calendar), updated by ``applyInPandasWithState``.
     Whenever a micro-batch touches a listing, the listing's complete alert
-    list is emitted, so an alert changed by a late card is superseded. Each
+    list is emitted, so an alert changed by a late card is superseded. A card
+    delivered again leaves its day's least price as it is. Each
     micro-batch's emissions go to ``out/alerts/batch=<id>``.
     """
     X.ship_package(spark)
     retailers_rows = retailers.cache()
     rules_rows = rules.cache()
-    cards = card_stream(spark, cards_path)
+    cards = table_stream(spark, cards_path, schemas.CARDS)
     kept, _ = split_rejects(with_profiles(cards, retailers_rows), known="r_known")
     listings = E.conform_listings(E.enrich(kept, rules_rows)).select("source", "code", "crawl_date", F.col("price_after_promotion").alias("price"))
     alerts = listings.groupBy("source", "code").applyInPandasWithState(
