@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pricegrid.llm.shingle_join import SKETCH_BITS, candidate_groups, in_blocks, likely_in, own_tokens, shingle_classes
 from pricegrid.llm.store import python_ready, stored
-from pricegrid.llm.word_hashes import shingle_hashes, shingle_sets, text_bytes, word_hashes
+from pricegrid.llm.word_hashes import shingle_hashes, shingle_sets, text_bytes, text_slices, word_hashes
 
 LEAST_WORDS = 5  # shorter lines (headings, list marks, single words) say too little to be copies of each other
 
@@ -27,7 +27,7 @@ LEAST_WORDS = 5  # shorter lines (headings, list marks, single words) say too li
 def _sign_lines(classes, size: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity = classes.value
-        for batch in batches:
+        for batch in text_slices(batches, 2):
             data, offsets = text_bytes(batch.column(2))
             starts = np.union1d(offsets[:-1], np.flatnonzero(data == 10) + 1)
             doc = np.searchsorted(offsets, starts, side="right") - 1

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from pricegrid.llm.clusters import component_roots
 from pricegrid.llm.store import keep_decided, mark_likely, python_ready, stored
-from pricegrid.llm.word_hashes import mix, shingle_hashes, shingle_sets, text_bytes, word_hashes
+from pricegrid.llm.word_hashes import mix, shingle_hashes, shingle_sets, text_bytes, text_slices, word_hashes
 
 SKETCH_BITS = 22  # counters of the shingle counts: 4 MB, whatever the input
 SEGMENTS = 64
@@ -41,7 +41,7 @@ BIN_SHINGLES = 250_000  # small blocks are compared together, about so many set
 def _count_shingles(size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
-        for batch in batches:
+        for batch in text_slices(batches, 0):
             words, first = word_hashes(*text_bytes(batch.column(0)))
             if len(words) >= size:
                 slots = (shingle_hashes(words, size) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
@@ -78,7 +78,7 @@ def shingle_classes(docs: DataFrame, size: int, text_col: str = "text") -> np.nd
 def _signatures(classes, size: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity = classes.value
-        for batch in batches:
+        for batch in text_slices(batches, 3):
             n, digests, prefixes = [], [], []
             for s in shingle_sets(batch.column(3), size):
                 n.append(len(s))

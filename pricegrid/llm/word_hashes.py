@@ -9,10 +9,13 @@ shingles share a 64-bit hash with a chance of about 5e-20.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+TEXT_BYTES = 4 << 20  # text whose hashes are in memory at a time, unless one text is longer
 SLICE_BYTES = 1 << 20  # text hashed at a time; the arrays of a slice take about 50 bytes a byte
 
 _BASE = 0x9E3779B97F4A7C15
@@ -48,6 +51,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices that hold about ``TEXT_BYTES`` of text in ``column``, so that wide batches need no more memory than narrow ones."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(ends // TEXT_BYTES)) + 1).tolist(), len(batch)]
+        for a, b in pairwise(cuts):
+            yield batch.slice(a, b - a)
+
+
 def _hash_slice(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     blank = _BLANK[data]
     edge = np.zeros(len(data) + 1, bool)
