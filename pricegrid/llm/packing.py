@@ -63,21 +63,19 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        split = [t.split() for t in pc.ascii_lower(texts.cast(pa.string())).cast(pa.binary()).fill_null(b"").to_pylist()]
-        used = pa.array([w for words in split for w in words], pa.binary()).cast(pa.string()).dictionary_encode()
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string()).fill_null("")))
+        used = split.flatten().dictionary_encode()
         words = used.dictionary.to_numpy(zero_copy_only=False).tolist()
         missing = [w for w in words if w not in self.words]
         if len(self.words) + len(missing) > CACHED_WORDS:
             self.words.clear()
             missing = words
-        parts = {}
-        for word in missing:
-            stem = word.rstrip(_MARKS)
-            parts[word] = (stem, word[len(stem) :]) if stem.isalpha() else (word, "")
-        encoded = self._encode_parts({p for pair in parts.values() for p in pair if p})
+        stems = [word.rstrip(_MARKS) for word in missing]
+        stems = [stem if stem.isalpha() else word for stem, word in zip(stems, missing, strict=True)]
+        marks = [word[len(stem) :] for stem, word in zip(stems, missing, strict=True)]
+        encoded = self._encode_parts({*stems, *marks} - {""})
         encoded[""] = b""
-        for word, (stem, marks) in parts.items():
-            self.words[word] = encoded[stem] + encoded[marks]
+        self.words.update(zip(missing, [encoded[stem] + encoded[mark] for stem, mark in zip(stems, marks, strict=True)], strict=True))
         of_word = [self.words[w] for w in words]
         known = np.frombuffer(b"".join(of_word), "<u4")
         lengths = np.fromiter(map(len, of_word), np.int64, len(of_word)) // 4
@@ -85,7 +83,7 @@ class WordTokenizer:
         ends = np.concatenate(([0], np.cumsum(lengths[index])))
         shift = (np.cumsum(lengths) - lengths)[index] - ends[:-1]
         ids = known[np.arange(ends[-1]) + np.repeat(shift, lengths[index])].tobytes()
-        bounds = (4 * ends[np.cumsum([0, *map(len, split)])]).tolist()
+        bounds = (4 * ends[np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))]).tolist()
         return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
