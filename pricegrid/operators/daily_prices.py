@@ -57,25 +57,27 @@ def price_intervals(daily: DataFrame) -> DataFrame:
     ).drop("__run")
 
 
-def merge_price_history(history: DataFrame, daily: DataFrame) -> DataFrame:
-    """Merge later daily prices into a stored interval history.
+def merge_price_history(history: DataFrame, daily: DataFrame, observed: DataFrame) -> DataFrame:
+    """Merge newly arrived daily prices into a stored interval history.
 
     Closed intervals (``is_current`` false) are returned as stored, never
     rewritten. Each listing's open interval is carried in as one weighted
     observation and rebuilt together with the new dates after it: it is
     extended while the price holds, or closed where it changes. Listings new
-    to the history start their own intervals. Dates at or before a listing's
-    open interval end are already covered by the stored history and are not
-    applied again, so a replayed batch changes nothing.
+    to the history start their own intervals. A listing with a date at or before
+    the end of its open interval (a late or replayed one) is built again from
+    ``observed``, all daily prices so far, so the result is that of a full build.
     """
+    last = history.filter("is_current").select(*LISTING, "valid_to")
+    late = daily.join(last, LISTING).filter(F.col("crawl_date") <= F.col("valid_to")).select(*LISTING).distinct()
+    again = price_intervals(observed.join(late, LISTING, "left_semi"))
+    history, daily = history.join(late, LISTING, "left_anti"), daily.join(late, LISTING, "left_anti")
     closed = history.filter(~F.col("is_current"))
     current = history.filter(F.col("is_current"))
     seeds = current.select(
         *LISTING, F.col("valid_from").alias("crawl_date"), "price", F.col("observations").alias("__w"), F.col("valid_to").alias("__last")
     )
-    ends = current.select(*LISTING, F.col("valid_to").alias("__end"))
-    fresh = daily.join(ends, LISTING, "left").filter(F.col("__end").isNull() | (F.col("crawl_date") > F.col("__end")))
-    fresh = fresh.select(*LISTING, "crawl_date", "price", F.lit(1).cast("bigint").alias("__w"), F.col("crawl_date").alias("__last"))
+    fresh = daily.select(*LISTING, "crawl_date", "price", F.lit(1).cast("bigint").alias("__w"), F.col("crawl_date").alias("__last"))
     obs = seeds.unionByName(fresh)
     w = Window.partitionBy(*LISTING).orderBy("crawl_date")
     runs = obs.withColumn("__new", F.coalesce(F.lag("price").over(w) != F.col("price"), F.lit(True)).cast("int"))
@@ -89,4 +91,4 @@ def merge_price_history(history: DataFrame, daily: DataFrame) -> DataFrame:
         (F.first("__run") == F.first("__last_run")).alias("is_current"),
     ).drop("__run")
     cols = [*LISTING, "valid_from", "valid_to", "price", "observations", "is_current"]
-    return closed.select(*cols).unionByName(rebuilt.select(*cols))
+    return closed.select(*cols).unionByName(rebuilt.select(*cols)).unionByName(again.select(*cols))

@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegrid.functions import text as T
+from pricegrid.operators import daily_prices as D
 from pricegrid.operators import enrich as E
 from pricegrid.operators import extract as X
 from pricegrid.operators.brands import tag_brands
@@ -26,7 +25,7 @@ from pricegrid.operators.catalog import listings_from_pages, title_dictionary
 from pricegrid.schemas import LISTING_COLUMNS
 from pricegrid.session import work_path
 from pricegrid.sinks import csv as S
-from pricegrid.sinks import fs
+from pricegrid.sinks import fs, versions
 from pricegrid.sources import tables
 
 
@@ -44,27 +43,30 @@ def export_source_csvs(spark: SparkSession, root: str, folder: str | None = None
 
 
 def publish_catalog(catalog: DataFrame, table: str) -> None:
-    """Write a catalog as a table partitioned by crawl date, replacing only the dates present."""
-    (
-        catalog.select(*LISTING_COLUMNS)
-        .repartition("crawl_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("crawl_date")
-        .parquet(table)
-    )
+    """Put a catalog into the published table, replacing only the crawl dates present.
+
+    The current version is partitioned by crawl date; adaptive execution
+    splits a large date over several tasks.
+    """
+    spark = catalog.sparkSession
+    rows = catalog.select(*LISTING_COLUMNS).hint("rebalance", "crawl_date")
+    version = versions.current(spark, table)
+    if version is None:
+        versions.write(rows, table, "crawl_date")
+    else:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("crawl_date").parquet(version)
 
 
 def read_published(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*LISTING_COLUMNS)
+    """The published catalog as the last append or identity rewrite left it."""
+    return versions.read(spark, table).select(*LISTING_COLUMNS)
 
 
 def append_daily_catalog(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Add listings built from landed cards to the published catalog, replacing their crawl dates only.
 
-    The published table is partitioned by crawl date and written with dynamic
-    partition overwrite, so each crawl date holds either its old or its new
-    rows, never a mix, and a rerun writes the same partitions again.
+    Each crawl date holds either its old or its new rows, never a mix, and a
+    rerun writes the same partitions again.
     """
     if table is None:
         table = work_path(spark, "published-catalog")
@@ -115,16 +117,36 @@ def merge_latest(state: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert_latest_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Current state per listing after merging the whole catalog into an empty state table."""
-    state = spark.createDataFrame([], LATEST_STATE)
-    merged = merge_latest(state, tables.catalog(spark, root))
-    return merged.select(
+def upsert_latest_listings(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the catalog into the stored current-state table ``table`` (a new one by default) and return it."""
+    table = table or work_path(spark, "latest-listings")
+    state = versions.read(spark, table)
+    if state is None:
+        state = spark.createDataFrame([], LATEST_STATE)
+    versions.write(merge_latest(state, tables.catalog(spark, root)), table)
+    return versions.read(spark, table).select(
         "source", "code", "first_seen", "last_seen", F.size("seen_dates").cast("bigint").alias("days_seen"),
         "name", "price", "price_after_promotion",
     )
 
 
+def listing_price_history(spark: SparkSession, root: str, table: str | None = None, dates: list[dt.date] | None = None) -> DataFrame:
+    """Each listing's history as intervals of constant price, merged into the stored history ``table``.
+
+    ``dates`` names the crawl dates that arrived since the last run (all by
+    default). Closed intervals stay as stored, except those of a listing that a late date reaches.
+    """
+    table = table or work_path(spark, "price-history")
+    observed = D.daily_prices(tables.catalog(spark, root))
+    history = versions.read(spark, table)
+    if history is None:
+        history = D.price_intervals(observed)
+    else:
+        history = D.merge_price_history(history, observed if dates is None else observed.filter(F.col("crawl_date").isin(dates)), observed)
+    versions.write(history.select("source", "code", "valid_from", "valid_to", "price", "observations", "is_current"), table)
+    return versions.read(spark, table)
+
+
 def _rederived(catalog: DataFrame, retailers: DataFrame, rules: DataFrame, keep_unknown: bool = False) -> DataFrame:
     cat = with_profiles(catalog.withColumn("name", T.col_or_empty("name")), retailers, key="source", by="source_label")
     if not keep_unknown:
@@ -157,14 +179,11 @@ def rederive_catalog_identity(spark: SparkSession, root: str, published: str | N
 def rewrite_catalog_identities(spark: SparkSession, catalog_table: str, retailers: DataFrame, rules: DataFrame) -> str:
     """Rewrite a published catalog with recomputed identities as a new version.
 
-    Versions are folders ``v-<millis>-<id>`` under ``catalog_table``; a version
-    becomes visible only when its write has committed (Spark's ``_SUCCESS``
-    marker, written last), and readers take the newest committed version. The
-    replacement is therefore atomic: a reader sees the old catalog or the new
-    one, never a half-written one, and a stopped rewrite leaves no visible trace.
+    Readers see the old catalog or the new one, never a half-written one, and
+    later daily appends go to the new version.
     Returns the new version's folder.
     """
-    cat = read_catalog_version(spark, catalog_table).withColumnRenamed("brand", "old_brand").withColumnRenamed(
+    cat = read_published(spark, catalog_table).withColumnRenamed("brand", "old_brand").withColumnRenamed(
         "product_key", "old_product_key"
     ).withColumnRenamed("code", "old_code").withColumnRenamed("normalized_name", "old_normalized_name").withColumnRenamed(
         "capacity", "old_capacity"
@@ -185,22 +204,7 @@ def rewrite_catalog_identities(spark: SparkSession, catalog_table: str, retailer
         ],
         *[c for c in LISTING_COLUMNS if c not in ("brand", "product_key", "code", "normalized_name", "capacity", "packing")],
     )
-    version = os.path.join(catalog_table, f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
-    fresh.select(*LISTING_COLUMNS).write.partitionBy("crawl_date").parquet(version)
-    return version
-
-
-def current_version(spark: SparkSession, catalog_table: str) -> str:
-    """The newest committed version folder of a versioned catalog (the folder itself if unversioned)."""
-    versions = sorted(n for n in fs.list_names(spark, catalog_table, dirs_only=True) if n.startswith("v-"))
-    for name in reversed(versions):
-        if fs.exists(spark, os.path.join(catalog_table, name, "_SUCCESS")):
-            return os.path.join(catalog_table, name)
-    return catalog_table
-
-
-def read_catalog_version(spark: SparkSession, catalog_table: str) -> DataFrame:
-    return spark.read.parquet(current_version(spark, catalog_table)).select(*LISTING_COLUMNS)
+    return versions.write(fresh.select(*LISTING_COLUMNS).hint("rebalance", "crawl_date"), catalog_table, "crawl_date")
 
 
 def incremental_build(spark: SparkSession, pages: DataFrame, state_dir: str, retailers: DataFrame, rules: DataFrame) -> int:
@@ -219,17 +223,22 @@ def incremental_build(spark: SparkSession, pages: DataFrame, state_dir: str, ret
         if d.startswith("run=") and d[len("run="):].isdigit() and fs.exists(spark, os.path.join(processed_dir, d, "_SUCCESS"))
     ]
     run = max(done_runs, default=0) + 1
-    todo = pages
+    # Ids first, so that only new pages' markup is read and pages without cards are recorded too.
+    new = X.select_pages(pages).select("snapshot_id").distinct()
     if done_runs:
         seen = spark.read.parquet(*[os.path.join(processed_dir, f"run={r}") for r in done_runs]).select("snapshot_id")
-        todo = pages.join(seen, "snapshot_id", "left_anti")
+        new = new.join(seen, "snapshot_id", "left_anti")
+    selected = os.path.join(state_dir, "selected", f"run={run}")
+    new.write.mode("overwrite").parquet(selected)
+    new = spark.read.parquet(selected)
+    todo = pages.join(new, "snapshot_id", "left_semi")
     extracted = checkpoint(X.extract_pages(todo))
     extracted.filter(F.col("reason").isNotNull()).select("snapshot_id", "source_id", "page_no", "card_pos", "reason").write.mode(
         "overwrite"
     ).parquet(os.path.join(state_dir, "quarantine", f"run={run}"))
     titles = title_dictionary(extracted.filter(F.col("reason").isNull()), rules)
     listings_from_pages(extracted, retailers, rules, titles=titles).write.mode("overwrite").parquet(os.path.join(state_dir, "listings", f"run={run}"))
-    extracted.select("snapshot_id").distinct().write.mode("overwrite").parquet(os.path.join(processed_dir, f"run={run}"))
+    new.write.mode("overwrite").parquet(os.path.join(processed_dir, f"run={run}"))
     return run
 
 

@@ -217,15 +217,12 @@ def price_drop_alerts(spark: SparkSession, root: str, threshold: float = 10.0) -
     return D.price_drops(D.daily_prices(tables.catalog(spark, root)), threshold)
 
 
-def listing_price_history(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
-    """Each listing's history as intervals of constant price.
-
-    With a ``stored`` history, the catalog's later crawl dates are merged into
-    it (closed intervals kept as stored); without one it is built in full.
-    """
-    daily = D.daily_prices(tables.catalog(spark, root))
-    history = D.price_intervals(daily) if stored is None else D.merge_price_history(stored, daily)
-    return history.select("source", "code", "valid_from", "valid_to", "price", "observations", "is_current")
+def product_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's least offer per retailer and week (from Monday), and its change since that retailer's previous offer."""
+    week = F.date_trunc("week", "crawl_date").cast("date").alias("week_start")
+    weekly = _offers(tables.catalog(spark, root)).groupBy("product_key", "source", week).agg(F.min("price_after_promotion").alias("min_price"))
+    previous = F.lag("min_price").over(Window.partitionBy("product_key", "source").orderBy("week_start"))
+    return weekly.withColumn("previous_price", previous).withColumn("change", F.col("min_price") - F.col("previous_price"))
 
 
 def latest_price_per_listing(spark: SparkSession, root: str) -> DataFrame:

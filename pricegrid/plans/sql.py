@@ -175,6 +175,11 @@ ORACLE_SQL: dict[str, str] = {
               WINDOW w AS (PARTITION BY source, code ORDER BY crawl_date))
         SELECT source, code, crawl_date, prev_date, prev_price, price, price - prev_price AS change
         FROM l WHERE prev_date IS NOT NULL AND price <> prev_price""",
+    "product_price_trend": """
+        WITH w AS (SELECT product_key, source, date_trunc('week', crawl_date)::DATE AS week_start, min(price_after_promotion) AS min_price
+                   FROM catalog WHERE price_after_promotion > 0 GROUP BY ALL),
+        l AS (SELECT *, lag(min_price) OVER (PARTITION BY product_key, source ORDER BY week_start) AS previous_price FROM w)
+        SELECT *, min_price - previous_price AS change FROM l""",
     "price_drop_alerts": """
         WITH d AS (SELECT source, code, crawl_date, min(price_after_promotion) AS price FROM catalog
                    WHERE price_after_promotion > 0 GROUP BY ALL),

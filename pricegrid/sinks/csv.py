@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pricegrid.schemas import LISTING_COLUMNS
+from pricegrid.sinks import fs
 
 BOM = "﻿"
 EXPORT_SCHEMA = StructType([StructField(c, StringType(), True) for c in LISTING_COLUMNS])
@@ -57,20 +60,11 @@ def write_catalog_csv(listings: DataFrame, folder: str, run_date: dt.date | None
     if single_file:
         out = out.coalesce(1)
     _csv_writer(out).mode("overwrite").csv(path)
-    if not any(f.endswith(".csv") for f in _list(listings.sparkSession, path)):
+    if not any(f.endswith(".csv") for f in fs.list_names(listings.sparkSession, path)):
         _csv_writer(listings.sparkSession.createDataFrame([], out.schema).coalesce(1)).mode("overwrite").csv(path)
     return path
 
 
-def _list(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath)]
-
-
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """An export read back: every column text, empty fields as ''."""
     df = (
@@ -91,40 +85,33 @@ def export_name_column(source_id_col: str = "source_id") -> F.Column:
     return F.concat(F.col(source_id_col), F.lit("_beer_prices_"), F.date_format("crawl_date", "yyyyMMdd"), F.lit(".csv"))
 
 
-# Rows per part file of a per-retailer export; larger exports are split over several tasks.
-ROWS_PER_FILE = 1_000_000
-# Exports per run are few (retailers x crawl dates); their row counts are broadcast below this.
-MAX_BROADCAST_EXPORTS = 100_000
+ROWS_PER_FILE = 1_000_000  # a larger export has several part files
 
 
 def write_source_csvs(listings: DataFrame, folder: str, source_id_col: str = "source_id") -> DataFrame:
     """One export per (retailer, crawl date) with rows, named ``<source_id>_beer_prices_YYYYMMDD.csv``.
 
-    Written with dynamic partition overwrite: a rerun replaces exactly the
-    exports it writes and leaves the others. Each export is written by
-    ceil(rows / ROWS_PER_FILE) tasks, so a small export is one file and a
-    retailer-day of any size never lands in a single task.
+    All exports are written to a staging folder at once, where adaptive execution
+    splits a large one over several tasks, and then take their names in
+    ``folder``. An earlier export of the same name moves to
+    ``_replaced/<run>``; others stay as they are.
     Returns (source_id, crawl_date, file_name, rows) of the exports written.
     """
+    spark = listings.sparkSession
     keyed = listings.withColumn("export", export_name_column(source_id_col))
     report = keyed.groupBy(F.col(source_id_col).alias("source_id"), "crawl_date", F.col("export").alias("file_name")).agg(
         F.count(F.lit(1)).alias("rows")
     ).checkpoint(eager=True)
-    sizes = report.select(F.col("file_name").alias("export"), F.greatest(F.lit(1), F.ceil(F.col("rows") / ROWS_PER_FILE)).alias("__slices"))
-    if sizes.limit(MAX_BROADCAST_EXPORTS + 1).count() <= MAX_BROADCAST_EXPORTS:
-        sizes = F.broadcast(sizes)
-    body = keyed.join(sizes, "export").select(
-        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in LISTING_COLUMNS], "export", "__slices"
-    )
+    body = keyed.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in LISTING_COLUMNS], "export")
     body = body.withColumn("crawl_date", F.coalesce(F.date_format(F.col("crawl_date").cast("date"), "yyyy-MM-dd"), F.lit("")))
-    body = body.withColumn("__slice", F.pmod(F.xxhash64(F.col("code"), F.col("name")), F.col("__slices"))).drop("__slices")
-    body = body.withColumnRenamed(LISTING_COLUMNS[0], BOM + LISTING_COLUMNS[0]).repartition("export", "__slice").drop("__slice")
-    (
-        _csv_writer(body)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", ROWS_PER_FILE)
-        .partitionBy("export")
-        .csv(folder)
-    )
+    body = body.withColumnRenamed(LISTING_COLUMNS[0], BOM + LISTING_COLUMNS[0]).hint("rebalance", "export")
+    run = uuid.uuid4().hex[:12]
+    staging = os.path.join(folder, "_staging", run)
+    _csv_writer(body).option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("export").csv(staging)
+    for written in fs.list_names(spark, staging, dirs_only=True):
+        name = unquote(written.removeprefix("export="))
+        target = os.path.join(folder, name)
+        if fs.exists(spark, target):
+            fs.rename(spark, target, os.path.join(folder, "_replaced", run, name))
+        fs.rename(spark, os.path.join(staging, written), target)
     return report

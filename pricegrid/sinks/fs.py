@@ -28,3 +28,12 @@ def list_names(spark: SparkSession, path: str, dirs_only: bool = False) -> list[
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Move ``path`` to ``target``, which must not exist; its parent folder is made if needed."""
+    fs, p = _fs_and_path(spark, path)
+    _, t = _fs_and_path(spark, target)
+    fs.mkdirs(t.getParent())
+    if not fs.rename(p, t):
+        raise OSError(f"could not move {path} to {target}")
