@@ -28,13 +28,14 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|style\s*=\s*(?:"[^"]*|'[^']*
 _SPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.I)
 _START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(-?\d{1,9})""", re.I)
 
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title xmp noembed noframes iframe".split())
 _UNSEEN = frozenset("head script style template noscript title meta link datalist noembed noframes iframe object audio video canvas svg math".split())
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr".split())
 _BLOCK = _SPACED | frozenset(
     "html body div section article aside header footer nav main address li dt dd tr td th thead tbody tfoot caption form details summary figcaption legend option center".split()
 )
+_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())  # all that a head can hold
 _CELLS, _ROWS = ("td", "th"), ("thead", "tbody", "tfoot")
 # Elements that a start tag closes if they are open, and the elements that such a search doesn't leave.
 _CLOSES = {
@@ -64,6 +65,8 @@ def parse(html: str) -> list:
         tag = _TAG.search(html, at)
         begin = tag.start() if tag else size
         if begin > at:
+            if path[-1][0] == "head" and html[at:begin].strip(" \t\n\r\f"):
+                path.pop()
             path[-1][2].append(html[at:begin])
         if not tag:
             break
@@ -74,6 +77,8 @@ def parse(html: str) -> list:
         if tag[1]:
             close((name,), () if name in ("table", "body", "html") else ("td", "th", "table"))
             continue
+        if path[-1][0] == "head" and name not in _HEAD:
+            path.pop()
         if name in _BLOCK:
             close(("p",), ("td", "th", "li", "div", "table", "button"))
         if name in _CLOSES:

@@ -203,6 +203,12 @@ def test_page_text_layout():
     assert page_text.visible_text("<div>" * 50_000 + "deep") == "deep"
 
 
+def test_a_head_without_end_tag_ends_where_the_body_begins():
+    head = "<html><head><meta charset=utf-8><basefont size=3><title>T</title><noscript><img src=x></noscript>\n"
+    for body in ("<body><p>Hi", "<p>Hi", "Hi", "<span>Hi</span></head>", "</head><body>Hi"):
+        assert page_text.visible_text(head + body) == "Hi"
+
+
 def test_quality_on_held_out_documents(spark, data_dir, empty):
     documents, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     scored = quality.score_quality(documents, labels)
