@@ -24,9 +24,11 @@ WIDEST = 40  # a column is padded to this many characters at most
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+(?:>|\Z)|<[a-zA-Z][^>]*+(?:>|\Z)""", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|style\s*=\s*(?:"[^"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)|type\s*=\s*["']?hidden""", re.I)
-_SPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.I)
-_START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(-?\d{1,9})""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+)))?""")
+_MAY_HIDE = re.compile(r"hidden|style", re.I)
+_HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
+_SPAN = re.compile(r"\s*(\d{1,3})")
+_START = re.compile(r"\s*([-+]?\d{1,9})")
 
 _VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title xmp noembed noframes iframe".split())
@@ -94,8 +96,21 @@ def parse(html: str) -> list:
     return root
 
 
+def _attributes(element: list) -> dict[str, str]:
+    """Values by lower-case name; of a repeated name the first counts."""
+    found: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(element[1]):
+        found.setdefault(name.lower(), unescape("".join(value)))
+    return found
+
+
 def _shown(element: list) -> bool:
-    return element[0] not in _UNSEEN and not (element[1] and _HIDDEN.search(element[1]))
+    if element[0] in _UNSEEN:
+        return False
+    if not element[1] or not _MAY_HIDE.search(element[1]):
+        return True
+    own = _attributes(element)
+    return not ("hidden" in own or _HIDING.search(own.get("style", "")) or (element[0] == "input" and own.get("type", "").lower() == "hidden"))
 
 
 class _Flow:
@@ -133,7 +148,7 @@ def _table(element: list) -> list[str]:
                 cells = []
                 for cell in child[2]:
                     if not isinstance(cell, str) and _shown(cell):
-                        span = _SPAN.search(cell[1]) if cell[0] in _CELLS else None
+                        span = _SPAN.match(_attributes(cell).get("colspan", "")) if cell[0] in _CELLS else None
                         cells += [_lines(cell), *[[]] * (int(span[1]) - 1 if span else 0)]
                     elif isinstance(cell, str) and cell.strip():
                         cells.append([_SPACE.sub(" ", unescape(cell)).strip()])
@@ -159,7 +174,7 @@ def _lines(element: list) -> list[str]:
     flow, number = _Flow(), 1
     if element[0] == "table":
         return _table(element)
-    if element[0] == "ol" and (start := _START.search(element[1])):
+    if element[0] == "ol" and (start := _START.match(_attributes(element).get("start", ""))):
         number = int(start[1])
     numbered = element[0] == "ol"
 

@@ -209,6 +209,14 @@ def test_a_head_without_end_tag_ends_where_the_body_begins():
         assert page_text.visible_text(head + body) == "Hi"
 
 
+def test_only_real_attributes_hide_an_element():
+    for shown in ('title="The hidden cost of beer"', "data-style='display:none'", 'alt="style=display:none"', 'title="type=hidden"', "class=hidden", 'style="--display:none"'):
+        assert page_text.visible_text(f"<div {shown}>Hi</div>") == "Hi"
+    for hidden in ("hidden", "class=a HIDDEN", 'title="a"hidden=""', 'style="color:red; display: none"', "style=visibility:hidden"):
+        assert page_text.visible_text(f"<div {hidden}>Hi</div>") == ""
+    assert page_text.visible_text('<ol title="start=5"><li>a</ol><table><tr><td title="colspan=2">a<td>b</table>') == "1. a\n\na  b"
+
+
 def test_quality_on_held_out_documents(spark, data_dir, empty):
     documents, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     scored = quality.score_quality(documents, labels)
