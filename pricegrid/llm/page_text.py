@@ -4,14 +4,15 @@ A page is parsed into a tree with the end tags that HTML implies. Rendering walk
 the tree: hidden elements are left out, white space collapses outside
 preformatted text, blocks start new lines, paragraphs and the like are set off by
 a blank line, list items get markers and indents, and the cells of a table's rows
-are aligned in columns.
+are aligned in columns. Formulas and the labels of drawings are part of the line
+that they stand in.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html import unescape
+from html import escape, unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,13 +33,25 @@ _START = re.compile(r"\s*([-+]?\d{1,9})")
 
 _VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title xmp noembed noframes iframe".split())
-_UNSEEN = frozenset("head script style template noscript title meta link datalist noembed noframes iframe object audio video canvas svg math".split())
+_UNSEEN = frozenset("head script style template noscript title meta link datalist noembed noframes iframe object audio video canvas".split()) | {
+    *(f"svg {t}" for t in "title desc metadata defs symbol clippath mask pattern marker style script".split()),
+    *(f"math {t}" for t in ("annotation", "annotation-xml")),
+}
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr".split())
 _BLOCK = _SPACED | frozenset(
     "html body div section article aside header footer nav main address li dt dd tr td th thead tbody tfoot caption form details summary figcaption legend option center".split()
 )
 _HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())  # all that a head can hold
 _CELLS, _ROWS = ("td", "th"), ("thead", "tbody", "tfoot")
+# Elements inside <svg> and <math> are named "svg text", "math mi" and so on. These show the text right inside them:
+_LABELS = frozenset(("svg text", "svg tspan", "svg textpath", "svg a", "math mi", "math mn", "math mo", "math ms", "math mtext"))
+_HTML_INSIDE = frozenset(("svg foreignobject", "svg desc", "svg title", "math mi", "math mn", "math mo", "math ms", "math mtext", "math annotation-xml"))
+_APART = frozenset(("svg text", "svg foreignobject", "math mtr", "math mtd"))  # drawn at places of their own
+# HTML elements that end an <svg> or <math> left open.
+_ENDS_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
+_UNQUOTED_SLASH = re.compile(r"""=\s*[^\s"']+/\Z""")
 # Elements that a start tag closes if they are open, and the elements that such a search doesn't leave.
 _CLOSES = {
     "li": (("li",), ("ul", "ol")),
@@ -50,6 +63,11 @@ _CLOSES = {
 }
 
 
+def _drawn(name: str) -> bool:
+    """Whether the children of an element follow the rules of SVG or MathML instead of HTML's."""
+    return name in ("svg", "math") or (" " in name and name not in _HTML_INSIDE)
+
+
 def parse(html: str) -> list:
     """The tree: an element is [tag, attributes, children], a text a string."""
     root = ["", "", []]
@@ -69,15 +87,30 @@ def parse(html: str) -> list:
         if begin > at:
             if path[-1][0] == "head" and html[at:begin].strip(" \t\n\r\f"):
                 path.pop()
-            path[-1][2].append(html[at:begin])
+            if not _drawn(path[-1][0]) or path[-1][0] in _LABELS:
+                path[-1][2].append(html[at:begin])
         if not tag:
             break
         at = tag.end()
         if tag[2] is None:
+            if html.startswith("<![CDATA[", begin) and _drawn(path[-1][0]):
+                end = html.find("]]>", begin)
+                at = end + 3 if end >= 0 else size
+                if path[-1][0] in _LABELS:
+                    path[-1][2].append(escape(html[begin + 9 : end if end >= 0 else size]))
             continue
         name = tag[2].lower()
         if tag[1]:
-            close((name,), () if name in ("table", "body", "html") else ("td", "th", "table"))
+            close((name, f"svg {name}", f"math {name}"), () if name in ("table", "body", "html") else ("td", "th", "table"))
+            continue
+        if _drawn(path[-1][0]):
+            if name in _ENDS_DRAWING:
+                while _drawn(path[-1][0]):
+                    path.pop()
+            else:
+                name = f"{path[-1][0].split()[0]} {name}"
+        if (name in ("svg", "math") or " " in name) and tag[3].endswith("/") and not _UNQUOTED_SLASH.search(tag[3]):
+            path[-1][2].append([name, tag[3], []])
             continue
         if path[-1][0] == "head" and name not in _HEAD:
             path.pop()
@@ -113,6 +146,26 @@ def _shown(element: list) -> bool:
     return not ("hidden" in own or _HIDING.search(own.get("style", "")) or (element[0] == "input" and own.get("type", "").lower() == "hidden"))
 
 
+def _placed(element: list) -> bool:
+    """Whether an element of a drawing stands at a place of its own, so that its text doesn't join its neighbours'."""
+    return element[0] in _APART or (element[0] == "svg tspan" and not _attributes(element).keys().isdisjoint(("x", "y")))
+
+
+def _with_signs(element: list) -> list:
+    """The children of an element of a formula, with the fraction bars and root signs that browsers draw."""
+    parts = [c for c in element[2] if not isinstance(c, str) and _shown(c)]
+    grouped = [["(", p, ")"] if p[0] == "math mrow" and len(p[2]) > 1 else [p] for p in parts]
+    if element[0] == "math mfrac" and len(parts) == 2:
+        return [*grouped[0], "/", *grouped[1]]
+    if element[0] == "math mroot" and len(parts) == 2:
+        return [parts[1], "\u221a", *grouped[0]]
+    if element[0] == "math msqrt" and parts:
+        return ["\u221a", "(", *parts, ")"] if len(parts) > 1 else ["\u221a", *grouped[0]]
+    if element[0] == "svg switch":
+        return parts[:1]
+    return element[2]
+
+
 class _Flow:
     """Lines of one block; ``run`` is the text since the last line break."""
 
@@ -200,6 +253,11 @@ def _lines(element: list) -> list[str]:
                 elif child[0] in ("dd", "blockquote"):
                     lines = ["  " + line if line else line for line in lines]
                 flow.add(lines, child[0] in _SPACED and not (element[0] == "li" and child[0] in ("ul", "ol")))
+            elif " " in child[0]:
+                edge = " " if _placed(child) else ""
+                flow.run.append(edge)
+                walk([*child[:2], _with_signs(child)])
+                flow.run.append(edge)
             else:
                 walk(child)
 

@@ -217,6 +217,17 @@ def test_only_real_attributes_hide_an_element():
     assert page_text.visible_text('<ol title="start=5"><li>a</ol><table><tr><td title="colspan=2">a<td>b</table>') == "1. a\n\na  b"
 
 
+def test_formulas_and_labels_of_drawings_are_text():
+    formula = "<math>\n <semantics><mrow><mi>E</mi> <mo>=</mo>\n<mi>m</mi><mspace width='1em'/><msup><mi>c</mi><mn>2</mn></msup></mrow><annotation>tex</annotation></semantics></math>"
+    assert page_text.visible_text(f"<p>So {formula}, always") == "So E=mc2, always"
+    parts = "<mfrac><mrow><mi>a</mi><mo>+</mo><mn>1</mn></mrow><mn>2</mn></mfrac><mo>&lt;</mo><msqrt><mn>3</mn></msqrt>"
+    assert page_text.visible_text(f"<math>{parts}</math>") == "(a+1)/2<\u221a3"
+    chart = "<svg><title/><defs><text>no</text></defs><title>no</title><g><desc>no</desc><path d='M0'/><text x=1>Jan</text><text>Feb <tspan>19</tspan></text><text><![CDATA[A&B]]></text></g></svg>"
+    assert page_text.visible_text(f"<p>Sales{chart}<p>End") == "Sales Jan Feb 19 A&B\n\nEnd"
+    assert page_text.visible_text("<svg><switch><foreignObject><div>One</div></foreignObject><text>Two</text></switch></svg>") == "One"
+    assert page_text.visible_text("<svg><path d=M0><p>After an open drawing") == "After an open drawing"
+
+
 def test_quality_on_held_out_documents(spark, data_dir, empty):
     documents, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     scored = quality.score_quality(documents, labels)
