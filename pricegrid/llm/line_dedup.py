@@ -1,6 +1,7 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
-A line's tokens are its five-word shingles. Lines match when the Jaccard
+A line's tokens are its five-word shingles; all the words of a shorter line are one
+token, so it matches only lines of the same words. Lines match when the Jaccard
 similarity of their token sets reaches a threshold. Tokens are ordered by rarity,
 so two matching lines share one within a short prefix; lengths and the number of
 common prefix tokens rule out most other candidates, and the rest are compared
@@ -21,7 +22,7 @@ from pricegrid.llm.shingle_join import SKETCH_BITS, candidate_groups, in_blocks,
 from pricegrid.llm.store import python_ready, stored
 from pricegrid.llm.word_hashes import shingle_hashes, shingle_sets, text_bytes, text_slices, word_hashes
 
-LEAST_WORDS = 5  # shorter lines (headings, list marks, single words) say too little to be copies of each other
+SHINGLE_WORDS = 5
 
 
 def _sign_lines(classes, size: int, percent: int):
@@ -35,9 +36,17 @@ def _sign_lines(classes, size: int, percent: int):
             words, first = word_hashes(data, np.append(starts, len(data)))
             runs = shingle_hashes(words, size)
             slots = rarity[(runs >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
-            used = np.flatnonzero(np.diff(first) >= max(size, LEAST_WORDS))
+            used = np.flatnonzero(np.diff(first))
+            count, whole = np.diff(first)[used], np.zeros(len(used), np.uint64)
+            for k in range(1, size):
+                whole[count == k] = shingle_hashes(words, k)[first[used[count == k]]]
             n, digests, prefixes = [], [], []
-            for a, b in zip(first[used].tolist(), (first[used + 1] - size + 1).tolist(), strict=True):
+            for i, (a, b) in enumerate(zip(first[used].tolist(), (first[used + 1] - size + 1).tolist(), strict=True)):
+                if b <= a:  # only equal lines have this token, and the digest finds those
+                    n.append(1)
+                    digests.append(hashlib.blake2b(whole[i : i + 1].tobytes(), digest_size=16).digest())
+                    prefixes.append(whole[:0])
+                    continue
                 tokens, at = np.unique(runs[a:b], return_index=True)
                 order = np.argsort(slots[a:b][at], kind="stable")
                 n.append(len(tokens))
@@ -78,14 +87,14 @@ def _has_earlier(size: int, percent: int):
 
 def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text_key, line): the places, from 0, of the lines of each document that an earlier line matches."""
-    size = LEAST_WORDS
+    size = SHINGLE_WORDS
     texts = python_ready(docs).select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).cast("string").alias("text"))
     classes = docs.sparkSession.sparkContext.broadcast(shingle_classes(texts, size))
     schema = "id bigint, text_key bigint, line int, n bigint, digest binary, prefix array<bigint>"
     lines = stored(texts.mapInArrow(_sign_lines(classes, size, percent), schema).withColumn("row", F.monotonically_increasing_id()), "lines")
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "line", "text_key", "row")
     heads = stored(lines.groupBy("digest").agg(F.min(place).alias("first")), "distinct-lines")
-    rows = lines.join(heads.select(F.col("first.row").alias("row")), "row")
+    rows = lines.filter(F.size("prefix") > 0).join(heads.select(F.col("first.row").alias("row")), "row")
     placed = in_blocks(candidate_groups(rows.select("row", "n", "prefix"), percent))
     placed = stored(placed.join(lines.select("row", "id", "text_key", "line"), "row"), "line-blocks")
     again = likely_in(texts, placed)
@@ -101,7 +110,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
 def drop_repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, the text without repeated lines, and n_removed, their number.
 
-    Lines with fewer than five words always stay. Null texts stay null. Null ids come last. Rows that repeat an id and a text are treated alike.
+    Blank lines always stay. Null texts stay null. Null ids come last. Rows that repeat an id and a text are treated alike.
     """
     removed = repeated_lines(docs, percent, id_col, text_col).groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("line").alias("gone"))
     own = docs.select(F.col(id_col).cast("bigint").alias(id_col), F.col(text_col).cast("string").alias("text"))

@@ -108,7 +108,7 @@ def test_lines_that_match_an_earlier_line_go(docs, rows, empty):
     for i, text, _ in sorted(rows, key=lambda r: (r[0] is None, r[0])):
         left = []
         for line in (text or "").split("\n"):
-            own = shingles(line, 5) if len(WORDS.findall(line)) >= 5 else set()
+            own = shingles(line, 5)
             if not own or not any(100 * len(own & e) >= 80 * len(own | e) for e in earlier):
                 left.append(line)
             if own:
@@ -118,6 +118,12 @@ def test_lines_that_match_an_earlier_line_go(docs, rows, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_go_when_they_repeat(spark):
+    texts = ["Home\n\nAbout us\nhome page", "HOME\n\n about  us\nus about\nHome", "Read more about it\nRead more about it now", "Read more about it\n\nend"]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert sorted(map(tuple, found.collect())) == [(0, texts[0], 0), (1, "\nus about", 3), (2, texts[2], 0), (3, "\nend", 1)]
+
+
 def test_packing_is_gapless_and_keeps_every_token(docs, rows, empty):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
