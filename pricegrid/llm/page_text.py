@@ -11,7 +11,9 @@ that they stand in.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import textwrap
+from collections import Counter
+from collections.abc import Generator, Iterator
 from html import escape, unescape
 
 import pyarrow as pa
@@ -20,15 +22,14 @@ from pyspark.sql import functions as F
 
 from pricegrid.llm.store import python_ready
 
-DEEPEST = 150  # elements nested deeper become siblings, as in browsers, which have such a limit too
-WIDEST = 40  # a column is padded to this many characters at most
+WRAPPED = 80  # lines of a table cell are wrapped at this many characters if another cell follows
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+(?:>|\Z)|<[a-zA-Z][^>]*+(?:>|\Z)""", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+)))?""")
 _MAY_HIDE = re.compile(r"hidden|style", re.I)
 _HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
-_SPAN = re.compile(r"\s*(\d{1,3})")
+_SPAN = re.compile(r"\s*(\d{1,5})")
 _START = re.compile(r"\s*([-+]?\d{1,9})")
 
 _VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
@@ -72,11 +73,19 @@ def parse(html: str) -> list:
     """The tree: an element is [tag, attributes, children], a text a string."""
     root = ["", "", []]
     path, at, size = [root], 0, len(html)
+    opened: Counter[str] = Counter()
+
+    def leave(i: int) -> None:
+        for element in path[i:]:
+            opened[element[0]] -= 1
+        del path[i:]
 
     def close(tags: tuple[str, ...], within: tuple[str, ...]) -> None:
+        if not any(opened[t] for t in tags):
+            return
         for i in range(len(path) - 1, 0, -1):
             if path[i][0] in tags:
-                del path[i:]
+                leave(i)
                 return
             if path[i][0] in within:
                 return
@@ -86,7 +95,7 @@ def parse(html: str) -> list:
         begin = tag.start() if tag else size
         if begin > at:
             if path[-1][0] == "head" and html[at:begin].strip(" \t\n\r\f"):
-                path.pop()
+                leave(-1)
             if not _drawn(path[-1][0]) or path[-1][0] in _LABELS:
                 path[-1][2].append(html[at:begin])
         if not tag:
@@ -106,14 +115,14 @@ def parse(html: str) -> list:
         if _drawn(path[-1][0]):
             if name in _ENDS_DRAWING:
                 while _drawn(path[-1][0]):
-                    path.pop()
+                    leave(-1)
             else:
                 name = f"{path[-1][0].split()[0]} {name}"
         if (name in ("svg", "math") or " " in name) and tag[3].endswith("/") and not _UNQUOTED_SLASH.search(tag[3]):
             path[-1][2].append([name, tag[3], []])
             continue
         if path[-1][0] == "head" and name not in _HEAD:
-            path.pop()
+            leave(-1)
         if name in _BLOCK:
             close(("p",), ("td", "th", "li", "div", "table", "button"))
         if name in _CLOSES:
@@ -124,8 +133,9 @@ def parse(html: str) -> list:
             end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(html, at)
             element[2].append(html[at : end.start() if end else size])
             at = end.end() if end else size
-        elif name not in _VOID and len(path) < DEEPEST:
+        elif name not in _VOID:
             path.append(element)
+            opened[name] += 1
     return root
 
 
@@ -188,33 +198,66 @@ class _Flow:
             self.gap = spaced
 
 
-def _table(element: list) -> list[str]:
+def _span(attributes: dict[str, str], name: str) -> int:
+    span = _SPAN.match(attributes.get(name, ""))
+    return min(int(span[1]), 1000) if span else 1
+
+
+def _finish(task: Generator):
+    """The result of a generator that yields other such generators for their results: recursion of any depth."""
+    stack, value = [task], None
+    while stack:
+        try:
+            stack.append(stack[-1].send(value))
+            value = None
+        except StopIteration as end:
+            stack.pop()
+            value = end.value
+    return value
+
+
+def _table(element: list) -> Generator:
     rows, above = [], []
 
-    def collect(parent: list) -> None:
+    def collect(parent: list) -> Generator:
+        covered: dict[int, int] = {}  # for how many more rows a cell from above takes up a column
         for child in parent[2]:
             if isinstance(child, str) or not _shown(child):
                 continue
             if child[0] in _ROWS:
-                collect(child)
+                yield collect(child)
             elif child[0] == "tr":
-                cells = []
+                cells, free = [], dict(covered)
                 for cell in child[2]:
-                    if not isinstance(cell, str) and _shown(cell):
-                        span = _SPAN.match(_attributes(cell).get("colspan", "")) if cell[0] in _CELLS else None
-                        cells += [_lines(cell), *[[]] * (int(span[1]) - 1 if span else 0)]
-                    elif isinstance(cell, str) and cell.strip():
-                        cells.append([_SPACE.sub(" ", unescape(cell)).strip()])
+                    if isinstance(cell, str):
+                        if not cell.strip():
+                            continue
+                        lines, own = [_SPACE.sub(" ", unescape(cell)).strip()], {}
+                    elif _shown(cell):
+                        lines, own = (yield _lines(cell)), _attributes(cell) if cell[0] in _CELLS else {}
+                    else:
+                        continue
+                    while free.get(len(cells)):
+                        cells.append([])
+                    down = _span(own, "rowspan") or len(parent[2])  # 0 is all rows that are left
+                    for k in range(max(1, _span(own, "colspan"))):
+                        if down > 1:
+                            covered[len(cells)] = down
+                        cells.append([] if k else lines)
+                covered = {i: n - 1 for i, n in covered.items() if n > 1}
                 rows.append(cells)
             else:
-                above.extend(_lines(child))
+                above.extend((yield _lines(child)))
         above.extend(_SPACE.sub(" ", unescape(t)).strip() for t in parent[2] if isinstance(t, str) and t.strip())
 
-    collect(element)
+    yield collect(element)
     widths = [0] * max(map(len, rows), default=0)
     for cells in rows:
-        for i, cell in enumerate(cells):
-            widths[i] = max(widths[i], min(WIDEST, max(map(len, cell), default=0)))
+        while cells and not cells[-1]:
+            cells.pop()
+        for i, cell in enumerate(cells[:-1]):
+            cells[i] = [part for line in cell for part in (textwrap.wrap(line, WRAPPED, break_long_words=False, break_on_hyphens=False) if len(line) > WRAPPED else [line])]
+            widths[i] = max(widths[i], max(map(len, cells[i]), default=0))
     for cells in rows:
         for k in range(max(map(len, cells), default=0)):
             line = "  ".join((cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(cells, widths, strict=False))
@@ -222,16 +265,16 @@ def _table(element: list) -> list[str]:
     return above
 
 
-def _lines(element: list) -> list[str]:
+def _lines(element: list) -> Generator:
     """An element's visible text as lines."""
     flow, number = _Flow(), 1
     if element[0] == "table":
-        return _table(element)
+        return (yield _table(element))
     if element[0] == "ol" and (start := _START.match(_attributes(element).get("start", ""))):
         number = int(start[1])
     numbered = element[0] == "ol"
 
-    def walk(parent: list) -> None:
+    def walk(parent: list) -> Generator:
         nonlocal number
         for child in parent[2]:
             if isinstance(child, str):
@@ -242,10 +285,10 @@ def _lines(element: list) -> list[str]:
                 continue
             elif child[0] == "pre":
                 flow.end_line()
-                flow.add(unescape(_plain(child)).strip("\r\n").splitlines(), True)
+                flow.add(unescape((yield _plain(child))).strip("\r\n").splitlines(), True)
             elif child[0] in _BLOCK:
                 flow.end_line()
-                lines = _lines(child)
+                lines = yield _lines(child)
                 if child[0] == "li" and lines:
                     mark = f"{number}. " if numbered else "- "
                     number += 1
@@ -256,23 +299,31 @@ def _lines(element: list) -> list[str]:
             elif " " in child[0]:
                 edge = " " if _placed(child) else ""
                 flow.run.append(edge)
-                walk([*child[:2], _with_signs(child)])
+                yield walk([*child[:2], _with_signs(child)])
                 flow.run.append(edge)
             else:
-                walk(child)
+                yield walk(child)
 
-    walk(element)
+    yield walk(element)
     flow.end_line()
     return flow.lines
 
 
-def _plain(element: list) -> str:
-    return "".join(c if isinstance(c, str) else "\n" if c[0] == "br" else _plain(c) if _shown(c) else "" for c in element[2])
+def _plain(element: list) -> Generator:
+    parts = []
+    for child in element[2]:
+        if isinstance(child, str):
+            parts.append(child)
+        elif child[0] == "br":
+            parts.append("\n")
+        elif _shown(child):
+            parts.append((yield _plain(child)))
+    return "".join(parts)
 
 
 def visible_text(html: str | None) -> str:
     """The rendered page; empty for a null page or one that shows nothing."""
-    return "\n".join(_lines(parse(html))) if html else ""
+    return "\n".join(_finish(_lines(parse(html)))) if html else ""
 
 
 def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

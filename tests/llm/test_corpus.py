@@ -234,6 +234,15 @@ def test_formulas_and_labels_of_drawings_are_text():
     assert page_text.visible_text("<svg><path d=M0><p>After an open drawing") == "After an open drawing"
 
 
+def test_tables_keep_their_columns_at_any_width_and_depth():
+    long = "x" * 50
+    assert page_text.visible_text(f"<table><tr><td>{long}<td>1<tr><td>b<td>2</table>") == f"{long}  1\n{'b':50}  2"
+    spans = "<table><tr><th>Shop<th>Beer<th>Price<tr><td rowspan=2>A<td>Ale<td>1<tr><td>Bock<td>2<tr><td>B<td>Ale<td>3</table>"
+    assert page_text.visible_text(spans) == "Shop  Beer  Price\nA     Ale   1\n      Bock  2\nB     Ale   3"
+    deep = "<table><tr><td>a<td>b<tr><td>c<td>d</table><p hidden>no</p>"
+    assert page_text.visible_text("<div>" * 5_000 + deep + "</div>" * 5_000 + "end") == "a  b\nc  d\nend"
+
+
 def test_quality_on_held_out_documents(spark, data_dir, empty):
     documents, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     scored = quality.score_quality(documents, labels)
