@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegrid.llm import archive, exact_dedup, line_dedup, packing, page_text, piece_sampling, quality, shingle_join, vector_search
+from pricegrid.llm import archive, exact_dedup, line_dedup, packing, page_text, piece_sampling, quality, repeated_text, shingle_join, vector_search
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -65,3 +65,10 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of every page."""
     return page_text.extract_text(_table(spark, root, "pages"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is left without passages of 100 bytes that the corpus holds before."""
+    cut = repeated_text.drop_repeated_text(_table(spark, root, "documents"), length=100)
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -19,9 +19,10 @@ TEXT_BYTES = 4 << 20  # text whose hashes are in memory at a time, unless one te
 SLICE_BYTES = 1 << 20  # text hashed at a time; the arrays of a slice take about 50 bytes a byte
 
 _BASE = 0x9E3779B97F4A7C15
-_BLANK = np.zeros(256, bool)
-_BLANK[[9, 10, 11, 12, 13, 32]] = True
+BLANK = np.zeros(256, bool)
+BLANK[[9, 10, 11, 12, 13, 32]] = True
 _BYTE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
+_CASED = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -33,7 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
         for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
             steps = np.full(max(n, SLICE_BYTES + 4096), base, np.uint64)
@@ -60,14 +61,33 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.R
             yield batch.slice(a, b - a)
 
 
+def _cased_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    up, down = power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CASED[data] * up[:-1], out=sums[1:])
+    return sums, down
+
+
+def substring_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of each substring ``data[begin:end]``, letter case included."""
+    sums, down = _cased_sums(data)
+    return mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
+
+
+def fixed_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the substring of ``size`` bytes from each place of ``data``."""
+    sums, down = _cased_sums(data)
+    return mix((sums[size:] - sums[:-size]) * down[:-size])
+
+
 def _hash_slice(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    blank = _BLANK[data]
+    blank = BLANK[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[starts] = True
     edge[0] = edge[-1] = True
     begin = np.flatnonzero(~blank & (edge[:-1] | np.concatenate(([True], blank[:-1]))))
     end = np.flatnonzero(~blank & (edge[1:] | np.concatenate((blank[1:], [True])))) + 1
-    up, down = _power_tables(len(data))
+    up, down = power_tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * up, out=sums[1:])
     return mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64)), begin
@@ -79,7 +99,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     while at < len(data):
         to = min(at + SLICE_BYTES, len(data))
         while to < len(data):  # a slice ends at white space or at a text's end, never inside a word
-            blank = np.flatnonzero(_BLANK[data[to : to + 4096]])
+            blank = np.flatnonzero(BLANK[data[to : to + 4096]])
             text_end = offsets[np.searchsorted(offsets, to)]
             if len(blank) or text_end <= to + 4096:
                 to = min(to + int(blank[0]) if len(blank) else len(data), int(text_end))
