@@ -31,7 +31,7 @@ from pricegrid.llm.word_hashes import fixed_hashes, substring_hashes, text_bytes
 
 ANCHOR = 32
 PIECE = 1 << 20  # bytes whose hashes are in memory at a time
-SHARD = 1_000_000  # bytes of a suffix array, about
+SHARD = 4_000_000  # bytes of a suffix array, about
 MOST_REGIONS = 5_000  # different regions of one anchor that may share a shard
 PLACE = ("no_id", "id", "text_key", "start")  # of a string, in corpus order
 REGION = "id bigint, text_key bigint, start int, strings int, anchor bigint, content bigint"

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 
-MOST_BUCKETS = 1024  # with more symbols, visiting each bucket would take longer than doubling
+MOST_BUCKETS = 1024  # more numbers than so many are written with two digits, since each bucket is a few array operations
 
 
 class SuffixRanks:
@@ -115,13 +115,12 @@ def suffix_array(text: np.ndarray, symbols: int) -> np.ndarray:
 
     A suffix rises when it is less than the one after it. The substrings between
     leftmost rising suffixes are sorted and numbered; the string of these
-    numbers is sorted in the same way, or by doubling where the numbers are too many for buckets.
+    numbers is sorted in the same way, each written with two digits if they are many.
+    (Should that string not be clearly shorter than ``text``, it is sorted by doubling.)
     """
     n = len(text)
     if n < 2:
         return np.arange(n, dtype=np.int32)
-    if symbols > MOST_BUCKETS:
-        return SuffixRanks(text, n - np.arange(n)).order.astype(np.int32)
     step = np.sign(text[1:].astype(np.int32) - text[:-1])
     change = np.where(step != 0, np.arange(n - 1), n - 1)
     change = np.minimum.accumulate(change[::-1])[::-1]
@@ -148,7 +147,14 @@ def suffix_array(text: np.ndarray, symbols: int) -> np.ndarray:
     if names[-1] + 1 < len(lms):
         name = np.empty(len(lms), np.int64)
         name[ranked] = names
-        ranked = suffix_array(name, names[-1] + 1)
+        if names[-1] < MOST_BUCKETS:
+            ranked = suffix_array(name, names[-1] + 1)
+        elif 2 * len(lms) < 0.9 * n:
+            base = int(np.ceil(np.sqrt(names[-1] + 1)))
+            order = suffix_array(np.stack((name // base, name % base), axis=1).ravel(), base)
+            ranked = order[order % 2 == 0] // 2
+        else:
+            ranked = SuffixRanks(name, len(name) - np.arange(len(name))).order
     return _induce(text, rising, lms[ranked], sizes)
 
 
