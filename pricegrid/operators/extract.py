@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pricegrid.operators.parallel import spread_if_narrow
 from pricegrid.schemas import EXTRACTION_OUTPUT
 
+MISSING_HTML = "page html is missing"  # the reason of a page without markup
 MEGA_PAGE_CAP = 50
 # Pages are large rows (tens of KB); keep the Arrow batches handed to Python small.
 PAGES_PER_BATCH = 256
@@ -84,7 +85,7 @@ def _extract_batches(batches):
         for page in batch.to_pylist():
             base = {k: page[k] for k in ("snapshot_id", "source_id", "captured_at", "page_no", "page_url")}
             if page["html"] is None:
-                out.append({**base, "reason": "page html is missing"})
+                out.append({**base, "reason": MISSING_HTML})
                 continue
             try:
                 found, cards = read_page(page["source_id"], page["html"])
