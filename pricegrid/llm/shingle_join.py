@@ -5,12 +5,14 @@ threshold. The join is a grouped prefix join:
 
 1. Shingles get one global order, rare ones first (a sketch of fixed size counts
    them; any order gives the same links, a good one gives fewer candidates).
-   Two linked sets share a shingle within a short prefix of that order.
-2. Sets whose prefixes agree, apart from shingles that no other prefix has, and
-   that have the same size form one group. Prefix shingles are joined on
-   groups; group pairs survive if their sizes and the number of common prefix
-   shingles allow the threshold.
-3. The surviving groups are expanded, and their members' whole sets, made from
+   Within a short prefix of that order, two linked sets have two shingles in
+   common that follow each other in both. A single common shingle is often
+   chance, and ever more often in a growing corpus; a common pair seldom is.
+2. Sets whose prefix pairs agree, apart from pairs that no other prefix has, and
+   that have the same size form one group. Groups with a pair in common, of sizes
+   that allow the threshold, are joined through the first of them: so joined
+   rows grow with the groups, not with their square.
+3. The joined groups are expanded, and their members' whole sets, made from
    the texts again, are compared exactly.
 
 Equal sets are collapsed first, so copies cost one row each. Members to verify
@@ -21,6 +23,7 @@ two meet. A block returns one label per document, never pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,6 +78,17 @@ def shingle_classes(docs: DataFrame, size: int, text_col: str = "text") -> np.nd
     return np.ceil(np.log2(np.maximum(excess, 1))).astype(np.uint8)
 
 
+def prefix_pairs(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """One hash for each two neighbours in the prefix of a set of ordered ``shingles``.
+
+    Of two linked sets A and B, one has its whole prefix within the other's reach. If a of its shingles there are not
+    common, and b of the other set's, then at most a + b of the places between common shingles are broken.
+    2a + b is at most 2 (1 - threshold) |A|, so a prefix of two more shingles leaves a place that isn't.
+    """
+    prefix = shingles[: 2 * (100 - percent) * len(shingles) // 100 + 2]
+    return mix(prefix[:-1] * np.uint64(0xD6E8FEB86659FD93) + prefix[1:])
+
+
 def _signatures(classes, size: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity = classes.value
@@ -84,7 +98,7 @@ def _signatures(classes, size: int, percent: int):
                 n.append(len(s))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
                 order = np.argsort(rarity[(s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], kind="stable")
-                prefixes.append(s[order[: len(s) + 1 + (-percent * len(s) // 100)]] if len(s) else s)
+                prefixes.append(prefix_pairs(s[order], percent))
             ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             values = np.concatenate([*prefixes, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -147,39 +161,23 @@ def likely_in(rows: DataFrame, wanted: DataFrame, key: str = "text_key") -> Data
 
 
 def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(row, cluster) of the sets that may have a link; sets of different clusters have none."""
-    tokens = sets.select("row", "n", F.size("prefix").alias("p"), F.posexplode("prefix").alias("at", "token"))
-    shared = stored(tokens.groupBy("token").count().filter("count > 1").select("token"), "shared-shingles")
-    members = likely_in(tokens, shared, "token").join(shared, "token", "left_semi").groupBy("row", "n", "p")
+    """(row, n, cluster) of the sets that may have a link; sets of different clusters have none."""
+    tokens = sets.select("row", "n", F.posexplode("prefix").alias("at", "token"))
+    shared = stored(tokens.groupBy("token").count().filter("count > 1").select("token"), "shared-pairs")
+    members = likely_in(tokens, shared, "token").join(shared, "token", "left_semi").groupBy("row", "n")
     members = members.agg(F.sort_array(F.collect_list(F.struct("at", "token")))["token"].alias("tokens"))
     key = (F.xxhash64("n", "tokens").alias("k1"), F.xxhash64(F.lit(1), "n", "tokens").alias("k2"))
     members = stored(members.select("*", *key), "prefixes")
     groups = members.groupBy("k1", "k2").agg(F.min("row").alias("g"), F.count(F.lit(1)).alias("members"))
     groups = stored(groups, "prefix-groups")
-    heads = members.join(groups.select(F.col("g").alias("row"), "g", "members"), "row").select("g", "n", "p", "members", "tokens")
-
-    need = lambda a, b: F.ceil(percent * (F.col(a) + F.col(b)) / (100 + percent) - 1e-9)
-    possible = lambda n, p, least: F.col(p) - F.col("common") <= F.col(n) - least
-    # Near copies have long runs of prefix shingles in common. A pair is joined only where
-    # a run begins or ends; the two places give the run's length.
-    place = lambda token, i: F.struct(i.alias("i"), token.alias("token"), F.get("tokens", i - 1).alias("before"), F.get("tokens", i + 1).alias("after"))
-    a = heads.select("g", "n", "p", F.size("tokens").alias("s"), F.inline(F.transform("tokens", place)))
-    b = a.select(*[F.col(c).alias(d) for c, d in zip(a.columns, ("h", "m", "q", "t", "j", "token", "b_before", "b_after"), strict=True)]).drop("j")
-    begins = ~F.coalesce(F.col("before") == F.col("b_before"), F.lit(False))
-    ends = ~F.coalesce(F.col("after") == F.col("b_after"), F.lit(False))
-    most = F.least("s", "t")  # no more prefix shingles than these can be common
-    enough = (F.col("p") - most <= F.col("n") - need("n", "m")) | (F.col("q") - most <= F.col("m") - need("n", "m"))
-    pairs = (
-        a.join(b, "token")
-        .filter((F.col("n") * 100 >= percent * F.col("m")) & ((F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("g") < F.col("h")))))
-        .filter(enough & (begins | ends))
-        .groupBy("g", "h", "n", "m", "p", "q")
-        .agg(F.sum(F.when(ends, F.col("i") + 1).otherwise(0) - F.when(begins, F.col("i")).otherwise(0)).alias("common"))
-        .filter(possible("n", "p", need("n", "m")) | possible("m", "q", need("n", "m")))
-        .select("g", "h")
-    )
-    alone = heads.withColumn("common", F.size("tokens")).filter((F.col("members") > 1) & possible("n", "p", need("n", "n")))
-    edges = stored(pairs.unionByName(alone.select("g", F.col("g").alias("h"))), "group-pairs")
+    # Sizes of linked sets differ by one class at most, so a group stands under its own class and the next.
+    # It is paired with the first group there only: that still joins all groups that may link.
+    heads = members.join(groups.select(F.col("g").alias("row"), "g"), "row")
+    size = F.floor(F.log("n") / (1e-9 + 1.0001 * math.log(100 / percent)))
+    held = heads.select("g", F.explode(F.array(size, size + 1)).alias("size"), "tokens").select("g", "size", F.explode("tokens").alias("token"))
+    first = held.groupBy("token", "size").agg(F.min("g").alias("h"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    pairs = held.join(first, ["token", "size"]).select("g", "h").distinct()
+    edges = stored(pairs.unionByName(groups.filter("members > 1").select("g", F.col("g").alias("h"))), "group-pairs")
     clusters = component_roots(edges.select(F.col("g").alias("a"), F.col("h").alias("b"))).select(F.col("node").alias("g"), F.col("root").alias("cluster"))
     return members.select("row", "n", "k1", "k2").join(groups.join(clusters, "g").select("k1", "k2", "cluster"), ["k1", "k2"]).select("row", "n", "cluster")
 
