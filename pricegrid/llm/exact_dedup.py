@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegrid.llm.store import keep_decided, new_folder, stored
+from pricegrid.sinks import versions
 
 COLUMNS = "digest binary, keep_id bigint"
 BLANKS = r"[\x20\x09-\x0D]"
@@ -34,9 +35,14 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 class DigestIndex:
-    """The digest index stored at ``path``; ``buckets`` is fixed when the index is first written."""
+    """The digest index stored at ``path``, in ``buckets`` buckets; an index that exists keeps the number it was made with."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int):
+        made = versions.read(spark, f"{path}-buckets")
+        if made is None:
+            made = spark.range(buckets, buckets + 1, 1, 1)
+            versions.write(made, f"{path}-buckets")
+        buckets = made.first()[0]
         self.spark, self.path, self.buckets = spark, path, buckets
         self.table = "digest_index_" + hashlib.sha256(path.encode()).hexdigest()[:16]
         if not spark.catalog.tableExists(self.table):

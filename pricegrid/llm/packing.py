@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegrid.llm.store import python_ready
+from pricegrid.llm.word_hashes import text_slices
 
-CACHED_WORDS = 1_000_000  # a worker's word cache starts anew beyond this; about 200 MB
+CACHED_BYTES = 80_000_000  # a worker's word cache starts anew beyond this
+ENTRY_BYTES = 200  # of a cached word, besides its letters and ids
 WORDS_AT_ONCE = 20_000
 TEXTS_AT_ONCE = 2048  # texts tokenised together, whose pieces are placed longest first
 _MARKS = string.punctuation.replace("'", "")
@@ -41,7 +43,9 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
+        self.cached = 0
 
     def _encode_parts(self, parts: set[str]) -> dict[str, bytes]:
         """Ids of strings without white space; lower-case words go through in one call and are told apart by their end marks."""
@@ -62,20 +66,36 @@ class WordTokenizer:
         return found
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string()).fill_null("")))
+        """The ids of each text as little-endian unsigned 32-bit integers; a null text has none.
+
+        Texts that hold a special token, in whatever case, go to the tokenizer as they are.
+        """
+        texts = texts.cast(pa.string()).fill_null("")
+        whole = pa.array(np.zeros(len(texts), bool))
+        for token in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, token, ignore_case=True))
+        ids = self._encode_words(pc.if_else(whole, "", texts))
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist():
+            ids[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4").tobytes()
+        return ids
+
+    def _encode_words(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         used = split.flatten().dictionary_encode()
         words = used.dictionary.to_numpy(zero_copy_only=False).tolist()
         missing = [w for w in words if w not in self.words]
-        if len(self.words) + len(missing) > CACHED_WORDS:
+        if self.cached > CACHED_BYTES:
             self.words.clear()
-            missing = words
+            self.cached, missing = 0, words
         stems = [word.rstrip(_MARKS) for word in missing]
-        stems = [stem if stem.isalpha() else word for stem, word in zip(stems, missing, strict=True)]
+        # Letters that become several when lower-cased may end in a mark, which takes what follows with it.
+        stems = [stem if stem.lower().isalpha() else word for stem, word in zip(stems, missing, strict=True)]
         marks = [word[len(stem) :] for stem, word in zip(stems, missing, strict=True)]
         encoded = self._encode_parts({*stems, *marks} - {""})
         encoded[""] = b""
-        self.words.update(zip(missing, [encoded[stem] + encoded[mark] for stem, mark in zip(stems, marks, strict=True)], strict=True))
+        found = [encoded[stem] + encoded[mark] for stem, mark in zip(stems, marks, strict=True)]
+        self.words.update(zip(missing, found, strict=True))
+        self.cached += ENTRY_BYTES * len(missing) + sum(map(len, missing)) + sum(map(len, found))
         of_word = [self.words[w] for w in words]
         known = np.frombuffer(b"".join(of_word), "<u4")
         lengths = np.fromiter(map(len, of_word), np.int64, len(of_word)) // 4
@@ -134,7 +154,7 @@ def _pack(definition, size: int, open_bins: int, with_ids: bool):
         tokenizer = _tokenizers.setdefault(hash(definition.value), None) or WordTokenizer(definition.value)
         _tokenizers[hash(definition.value)] = tokenizer
         bins = BestFit(size, open_bins, TaskContext.get().partitionId() << 40)
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 cut = []

@@ -75,6 +75,26 @@ def test_digest_index_remembers_earlier_batches(spark, tmp_path):
     assert {(r.doc_id, r.keep_id, r.kept) for r in exact_dedup.dedupe_exact(second, index).collect()} == {(1, 5, False), (2, 2, True)}
 
 
+def test_a_reopened_index_keeps_its_buckets(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(200)], "doc_id bigint, text string")
+    exact_dedup.dedupe_exact(docs, exact_dedup.DigestIndex(spark, str(tmp_path / "index"), 4)).count()
+    again = exact_dedup.DigestIndex(spark, str(tmp_path / "index"), 8)
+    copies = docs.withColumn("doc_id", F.col("doc_id") + 1000)
+    assert exact_dedup.dedupe_exact(copies, again).filter("kept").count() == 0
+    assert spark.table(again.table).count() == 200
+
+
+def test_words_get_the_ids_that_whole_texts_get():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(file, encoding="utf-8") as f:
+        words = packing.WordTokenizer(f.read())
+    texts = ["BELEDİYESİ, Beer.", "a <|ENDOFTEXT|> b", "c <|endoftext|> d", "Straße'll (x), É!", ""]
+    whole = Tokenizer.from_file(file)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(pa.array(texts))] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def shingles(text, size):
     words = WORDS.findall((text or "").translate(LOWER))
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
