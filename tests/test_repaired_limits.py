@@ -39,8 +39,8 @@ def test_diff_of_one_date_takes_the_date_before_it(spark, sf0001):
 def test_lotte_reads_the_first_badge():
     # Made-up markup with two badges.
     card = (
-        '<li itemtype="http://schema.org/Product" itemscope class="item product product-item"><div class="field-name" itemprop="name"><a href="/a">Bia</a></div>'
-        '<div class="field-price"><span itemprop="price">10.000</span><span class="lbl-discount">-5%</span><span class="lbl-discount">-9%</span></div></li>'
+        '<div itemtype="https://schema.org/Product" itemscope class="item product product-item"><div class="field-name" itemprop="name"><a href="/a">Bia</a></div>'
+        '<div class="field-price"><span itemprop="price">10.000</span><span class="lbl-discount">-5%</span><span class="lbl-discount">-9%</span></div></div>'
     )
-    _, cards = read_page("lotte", f'<html><body><div class="products"><ol>{card}</ol></div></body></html>')
-    assert all("-9%" not in c["promo_parts"] for c in cards)
+    _, cards = read_page("lotte", f'<html><body><div class="proudct-list">{card}</div></body></html>')
+    assert [c["promo_parts"] for c in cards] == [["-5%"]]
