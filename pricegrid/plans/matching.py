@@ -239,8 +239,8 @@ def resolve_products_across_retailers(spark: SparkSession, root: str, threshold:
 
     A card whose key names brand, volume and pack is that product. A card whose
     title leaves some of them out takes the product of the most similar title of
-    another retailer that the matcher accepts and whose brand, volume and pack
-    agree with what its own title says. Titles are never chained, so a product
+    another retailer that the matcher accepts, whose volume and pack agree with
+    what its own title says and whose brand the title names, with or without accents. Titles are never chained, so a product
     never joins cards that are known to differ. A card without a title stays alone.
     """
     current = match_label_consensus(spark, root)
@@ -258,11 +258,14 @@ def resolve_products_across_retailers(spark: SparkSession, root: str, threshold:
     both = both.unionByName(accepted.select(F.col("right_name").alias("normalized_name"), F.col("left_name").alias("other"), "score"))
     known = titles.filter(complete).select(F.col("normalized_name").alias("other"), *[F.col(c).alias(f"other_{c}") for c in ("product_key", "brand", "capacity", "packing")])
     agree = lambda mine, own, theirs: (F.coalesce(F.col(mine), F.lit("")) == "") | (F.lower(own) == F.lower(theirs))
+    spaced = lambda text: F.concat(F.lit(" "), text, F.lit(" "))
+    named = F.contains(spaced(F.col("normalized_name")), spaced(T.normalized_title("other_brand")))
+    same_brand = F.when(F.coalesce("brand", F.lit("")) == "", named).otherwise(F.lower("brand") == F.lower("other_brand"))
     found = (
         titles.filter(~complete)
         .join(both, "normalized_name")
         .join(known, "other")
-        .filter(agree("brand", "brand", "other_brand") & agree("capacity", "capacity", "other_capacity") & agree("raw_packing", "packing", "other_packing"))
+        .filter(same_brand & agree("capacity", "capacity", "other_capacity") & agree("raw_packing", "packing", "other_packing"))
         .groupBy("normalized_name", "product_key")
         .agg(F.max(F.struct("score", "other_product_key")).alias("best"))
         .select("normalized_name", "product_key", F.concat(F.lit("k:"), "best.other_product_key").alias("found_id"))

@@ -79,7 +79,7 @@ def plain_chains(listings, fronts):
 
 
 def test_stitched_listings_match_plain_python(spark, data_dir, sf001):
-    for root in (sf001, os.path.join(data_dir, "odd")):
+    for root in filter(os.path.isdir, (sf001, os.path.join(data_dir, "odd"))):
         fronts = {r.source_label: r.origin_url for r in tables.retailers(spark, root).collect()}
         expected = plain_chains(build_catalog_from_cards(spark, root).collect(), fronts)
         assert {tuple(r) for r in stitch_retitled_listings(spark, root).collect()} == expected

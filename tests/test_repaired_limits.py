@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pricegrid.functions.html_cards import read_page
 from pricegrid.operators import brands
+from pricegrid.functions import text as T
 from pricegrid.plans import catalog_build, catalog_reports, matching
 
 
@@ -24,6 +25,17 @@ def test_products_never_join_known_differences(spark, sf0001):
     assert untitled.select("product_id").distinct().count() == untitled.select("card_id").distinct().count()
 
 
+def test_matched_cards_name_the_brand_of_their_product(spark, sf001):
+    brand = lambda key: F.split(key, "_")[0]
+    rules = spark.read.parquet(f"{sf001}/brand_rules.parquet").select("brand").distinct()
+    rules = rules.select(T.normalized_title("brand").alias("words"), brand(T.product_key("brand", F.lit("1ml"), F.lit("1"))).alias("part"))
+    ids = matching.resolve_products_across_retailers(spark, sf001).filter("product_id like 'k:%' and product_id != concat('k:', product_key)")
+    ids = ids.withColumn("part", brand(F.substr("product_id", F.lit(3)))).join(rules, "part")
+    named = F.contains(F.concat(F.lit(" "), "normalized_name", F.lit(" ")), F.concat(F.lit(" "), "words", F.lit(" ")))
+    wrong = ids.filter(~named & (brand("product_key") != F.col("part")))
+    assert ids.count() > 0 and wrong.count() == 0
+
+
 def test_zero_volume_has_no_litre_price(spark, sf0001, tmp_path):
     offer = spark.read.parquet(f"{sf0001}/catalog.parquet").limit(1).withColumn("packing", F.lit("6"))
     offer.withColumn("capacity", F.lit("0ml")).unionByName(offer.withColumn("capacity", F.lit("500ml"))).write.parquet(str(tmp_path / "catalog.parquet"))
