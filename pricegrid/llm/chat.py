@@ -26,7 +26,7 @@ from pricegrid.llm.store import python_ready
 PART_CHARS = 1_000_000  # a longer conversation goes on in another row, after a whole turn
 
 _CONTROL = r"(?:<s>|</s>|\[INST\]|\[/INST\])"
-_TEXT = rf"(?:(?!{_CONTROL}).)*"
+_TEXT = rf"[^<\[]*+(?:(?!{_CONTROL})[<\[][^<\[]*+)*+"  # possessive: a long turn leaves nothing to go back to
 _TURN = re.compile(rf"<s>(?P<reply>{_TEXT})</s>|\[INST\](?P<role>[^\n]*)\n(?P<text>{_TEXT})\[/INST\]", re.S)
 _ESCAPE = re.compile(r"([<\[])(\\*/?(?:s>|INST\]))")
 _UNESCAPE = re.compile(r"([<\[])\\(\\*/?(?:s>|INST\]))")
