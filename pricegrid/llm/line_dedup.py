@@ -97,10 +97,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     rows = lines.filter(F.size("prefix") > 0).join(heads.select(F.col("first.row").alias("row")), "row")
     placed = in_blocks(candidate_groups(rows.select("row", "n", "prefix"), percent))
     placed = stored(placed.join(lines.select("row", "id", "text_key", "line"), "row"), "line-blocks")
-    again = likely_in(texts, placed)
-    wanted = placed.select("block", "bin", "row", "line", F.col("id").alias("_id"), F.col("text_key").alias("_key"))
-    found = again.join(wanted, again["id"].eqNullSafe(F.col("_id")) & (again["text_key"] == F.col("_key")))
-    found = found.select("block", "bin", "row", "id", "line", F.get(F.split("text", "\n"), F.col("line")).alias("text"))
+    # Each text is split once, and only lines that are likely among the wanted ones are shuffled.
+    place_key = F.xxhash64("text_key", "line").alias("place_key")
+    split = likely_in(texts, placed).select("id", "text_key", F.posexplode(F.split("text", "\n")).alias("line", "text")).select("*", place_key)
+    wanted = placed.select("block", "bin", "row", "line", F.col("id").alias("_id"), "text_key", place_key)
+    again = likely_in(split, wanted, "place_key").drop("place_key")
+    found = again.join(wanted.drop("place_key"), ["text_key", "line"]).filter(F.col("id").eqNullSafe(F.col("_id"))).select("block", "bin", "row", "id", "line", "text")
     later = stored(found.groupBy("bin").applyInArrow(_has_earlier(size, percent), "row bigint").distinct(), "later-lines")
     heads = heads.join(later.withColumn("later", F.lit(True)), F.col("first.row") == F.col("row"), "left").select("digest", "first", "later")
     gone = F.col("later").isNotNull() | ~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("line") == F.col("first.line")) & (F.col("text_key") == F.col("first.text_key")))
@@ -115,9 +117,10 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_i
     removed = repeated_lines(docs, percent, id_col, text_col).groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("line").alias("gone"))
     own = docs.select(F.col(id_col).cast("bigint").alias(id_col), F.col(text_col).cast("string").alias("text"))
     joined = own.join(stored(removed, "removed-lines"), own[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    parts = F.split("text", "\n", -1)
-    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone"), lambda i: F.get(parts, i))
-    return joined.select(
+    # ``parts`` is a column of its own, used twice below, so that a text is split once and not for each line that stays.
+    split = joined.select(id_col, "text", "gone", F.when(F.col("gone").isNotNull(), F.split("text", "\n", -1)).alias("parts"))
+    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "gone"), lambda i: F.get("parts", i))
+    return split.select(
         id_col,
         F.when(F.col("gone").isNull() | F.col("text").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
