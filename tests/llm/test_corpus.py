@@ -4,6 +4,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
+from collections import Counter
+from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -144,6 +148,12 @@ def test_short_lines_go_when_they_repeat(spark):
     assert sorted(map(tuple, found.collect())) == [(0, texts[0], 0), (1, "\nus about", 3), (2, texts[2], 0), (3, "\nend", 1)]
 
 
+def test_documents_of_many_lines(spark):
+    lines = [" ".join(f"w{i}x{k}" for k in range(12)) for i in range(3_000)]  # made up
+    table = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*(line + " end" for line in lines), "new", ""]))], "doc_id bigint, text string")
+    assert {tuple(r) for r in line_dedup.drop_repeated_lines(table).collect()} == {(1, "\n".join(lines), 0), (2, "new\n", 3_000)}
+
+
 def test_packing_is_gapless_and_keeps_every_token(docs, rows, empty):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
@@ -173,6 +183,64 @@ def test_sampled_pieces_are_reproducible_and_lossless(docs, rows, empty):
     assert piece_sampling.encode_sampled(empty, file).count() == 0
 
 
+@pytest.mark.parametrize("at_once", [32, 2])
+def test_segmentations_are_drawn_with_their_chances(monkeypatch, at_once):
+    import sentencepiece
+
+    monkeypatch.setattr(piece_sampling, "WORD_SYMBOLS", at_once)  # 2: the word is computed as a long run, in steps of 3
+    monkeypatch.setattr(piece_sampling, "STEP_SYMBOLS", 3)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(file, "rb") as f:
+        sampler = piece_sampling.PieceSampler(f.read())
+    pieces = sentencepiece.SentencePieceProcessor(model_file=file)
+    weight = {pieces.id_to_piece(int(i)): (int(i), w) for i, w in zip(sampler.ids, sampler.weights)}
+
+    def segmentations(word):
+        if not word:
+            yield (), 1.0
+        for n in range(1, len(word) + 1):
+            if word[:n] in weight:
+                i, w = weight[word[:n]]
+                yield from (((i, *rest), w * v) for rest, v in segmentations(word[n:]))
+
+    expected = dict(segmentations("others"))
+    draws = 20_000
+    ids, first = sampler.sample(["others"] * draws, piece_sampling.mix(np.arange(draws).astype(np.uint64)))
+    found = Counter(tuple(ids[a:b].tolist()) for a, b in pairwise(first))
+    assert len(expected) > 5 and set(found) <= set(expected)
+    for pieces_, w in expected.items():
+        chance = w / sum(expected.values())
+        assert abs(found[pieces_] - draws * chance) < 5 * (draws * chance) ** 0.5 + 5
+
+
+def test_long_runs_are_one_lattice():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        sampler = piece_sampling.PieceSampler(f.read(), sharpness=4.0)  # nearly always the few likeliest pieces
+    texts = ["a" * k + "information" * 900 + " end" for k in range(8)] + ["", "酒\n" * 9_000, "x " + "-" * 9_000 + " y"]
+    ids, first = sampler.sample(texts, np.arange(len(texts)).astype(np.uint64))
+    assert [sampler.decode(ids[a:b]).decode() for a, b in pairwise(first)] == texts
+    again, _ = sampler.sample(texts[3:4], np.array([3], np.uint64))
+    assert again.tolist() == ids[first[3] : first[4]].tolist()
+
+
+def test_top_k_skips_blocks_that_cannot_win(monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 10)
+    scored = []
+    products = vector_search._products
+    monkeypatch.setattr(vector_search, "_products", lambda a, b: scored.append(len(a) * len(b)) or products(a, b))
+    rng = np.random.default_rng(5)
+    vectors = np.concatenate([rng.integers(-3, 4, (10, 4)) + 100 * np.eye(4, dtype=int)[k % 4] * (1 + k // 4) for k in range(40)])
+    queries = vectors[::50]
+    panel = SimpleNamespace(value=(np.arange(0, 400, 50), queries))
+    batch = pa.record_batch({"id": np.arange(400), "values": pa.array(vectors.tolist(), pa.list_(pa.int64()))})
+    found = next(vector_search._search(panel, 4, 3)(iter([batch]))).to_pylist()
+    for k, q in enumerate(queries):
+        best = sorted((-int(q @ v), i) for i, v in enumerate(vectors) if i != 50 * k)[:3]
+        assert sorted((-r["score"], r["id"]) for r in found if r["query_id"] == 50 * k) == best
+    bounds = 2 * len(queries) * 40
+    assert sum(scored) - bounds < len(queries) * 400 / 4
+
+
 def test_top_k_matches_all_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "PANEL", 5)
     rng = np.random.default_rng(3)
@@ -222,6 +290,15 @@ def test_chats_are_parsed_back(spark):
     assert (digest.n_turns, digest.loss_chars, digest.loss_sha256) == (32, len(replies), hashlib.sha256(replies.encode()).hexdigest())
 
 
+def test_long_turns_are_parsed_in_little_memory():
+    text = "beer < wine [sic] " * 200_000  # made up
+    turn, start, end = chat.render_turn("assistant", text)
+    tracemalloc.start()
+    assert chat.parse_turns(turn) == [("assistant", text)] and turn[start:end] == text
+    assert tracemalloc.get_traced_memory()[1] < 8 * len(text)
+    tracemalloc.stop()
+
+
 def test_page_text_layout():
     html = "<title>t</title><p>A<p>B <b>c</b><ul><li>x<li>y<ol start=3><li>z</ol></ul><table><tr><th>Name<th>Price<tr><td>Beer &amp; ale<td>12</table><div hidden>no</div><div>e<br>f</div><pre>a\n  b</pre><script>'</p>'</script>"
     assert page_text.visible_text(html) == "A\n\nB c\n\n- x\n- y\n  3. z\n\nName        Price\nBeer & ale  12\n\ne\nf\n\na\n  b"
