@@ -10,7 +10,6 @@ exactly. A line goes if an earlier one (by document id, then place) matches it.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +19,22 @@ from pyspark.sql import functions as F
 
 from pricegrid.llm.shingle_join import SKETCH_BITS, candidate_groups, in_blocks, likely_in, own_tokens, shingle_classes
 from pricegrid.llm.store import python_ready, stored
-from pricegrid.llm.word_hashes import shingle_hashes, shingle_sets, text_bytes, text_slices, word_hashes
+from pricegrid.llm.word_hashes import mix, shingle_hashes, shingle_sets, text_bytes, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
 
 
+def _by_line(owner: np.ndarray, rank: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The order by owner, rank and token. One sort of keys with the first bits of each token nearly always decides it."""
+    bits = 6 + int(owner[-1]).bit_length() if len(owner) else 6
+    key = (owner.astype(np.uint64) << np.uint64(6) | rank) << np.uint64(64 - bits) | tokens >> np.uint64(bits)
+    order = np.argsort(key)
+    tied = key[order[1:]] == key[order[:-1]]
+    if (tokens[order[1:]] != tokens[order[:-1]])[tied].any():
+        return np.lexsort((tokens, rank, owner))
+    return order
+
+
 def _sign_lines(classes, size: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity = classes.value
@@ -34,28 +44,32 @@ def _sign_lines(classes, size: int, percent: int):
             doc = np.searchsorted(offsets, starts, side="right") - 1
             line = np.arange(len(starts)) - np.searchsorted(starts, offsets[doc])
             words, first = word_hashes(data, np.append(starts, len(data)))
-            runs = shingle_hashes(words, size)
-            slots = rarity[(runs >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
             used = np.flatnonzero(np.diff(first))
             count, whole = np.diff(first)[used], np.zeros(len(used), np.uint64)
             for k in range(1, size):
                 whole[count == k] = shingle_hashes(words, k)[first[used[count == k]]]
-            n, digests, prefixes = [], [], []
-            for i, (a, b) in enumerate(zip(first[used].tolist(), (first[used + 1] - size + 1).tolist(), strict=True)):
-                if b <= a:  # only equal lines have this token, and the digest finds those
-                    n.append(1)
-                    digests.append(hashlib.blake2b(whole[i : i + 1].tobytes(), digest_size=16).digest())
-                    prefixes.append(whole[:0])
-                    continue
-                tokens, at = np.unique(runs[a:b], return_index=True)
-                order = np.argsort(slots[a:b][at], kind="stable")
-                n.append(len(tokens))
-                digests.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest())
-                prefixes.append(tokens[order[: len(tokens) + 1 + (-percent * len(tokens) // 100)]])
-            ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
-            prefix = pa.ListArray.from_arrays(ends, np.concatenate([*prefixes, np.zeros(0, np.uint64)]).view(np.int64))
+            # The runs of words inside a line, grouped by line; rare ones first, then by hash.
+            inside = np.maximum(count - size + 1, 0)
+            owner = np.repeat(np.arange(len(used)), inside)
+            tokens = shingle_hashes(words, size)[np.arange(len(owner)) + np.repeat(first[used] - np.cumsum(inside) + inside, inside)]
+            order = _by_line(owner, rarity[(tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], tokens)
+            owner, tokens = owner[order], tokens[order]
+            new = np.ones(len(owner), bool)
+            new[1:] = (owner[1:] != owner[:-1]) | (tokens[1:] != tokens[:-1])
+            owner, tokens = owner[new], tokens[new]
+            n = np.bincount(owner, minlength=len(used))
+            begin = np.cumsum(n) - n
+            # The digest of a set is two sums of hashes, which don't depend on the order. Only equal lines have the one token of a short line, and the digest finds those.
+            digests = np.zeros((len(used), 2), np.uint64)
+            for k in range(2):
+                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens + np.uint64(k + 1)))))
+                digests[:, k] = mix(np.where(n > 0, sums[begin + n] - sums[begin], mix(whole + np.uint64(k + 3))) + n.astype(np.uint64))
+            reach = np.where(n > 0, n + 1 + (-percent * n // 100), 0)
+            prefix = tokens[np.arange(len(tokens)) - begin[owner] < reach[owner]]
+            prefix = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(reach))).astype(np.int32), prefix.view(np.int64))
+            n, digests = np.maximum(n, 1), pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(used), [None, pa.py_buffer(digests.tobytes())]).cast(pa.binary())
             of_doc = pa.array(doc[used])
-            columns = [batch.column(0).take(of_doc), batch.column(1).take(of_doc), pa.array(line[used], pa.int32()), pa.array(n, pa.int64()), pa.array(digests, pa.binary())]
+            columns = [batch.column(0).take(of_doc), batch.column(1).take(of_doc), pa.array(line[used], pa.int32()), pa.array(n, pa.int64()), digests]
             yield pa.RecordBatch.from_arrays([*columns, prefix], names=["id", "text_key", "line", "n", "digest", "prefix"])
 
     return sign
@@ -71,10 +85,12 @@ def _has_earlier(size: int, percent: int):
         owner = np.repeat(np.arange(len(sets)), sizes)
         _, token, df = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         holders, ends = owner[np.argsort(token, kind="stable")], np.cumsum(df)
-        later, at = [], 0
-        for i, n in enumerate(sizes):
-            tokens = token[at : at + n]
-            at += n
+        # A match has at least ``percent`` of a line's tokens, so as many must stand in earlier lines.
+        seen = np.bincount(owner[holders[ends[token] - df[token]] < owner], minlength=len(sets))
+        later, first = [], np.cumsum(sizes) - sizes
+        for i in np.flatnonzero((seen > 0) & (100 * seen >= percent * sizes)).tolist():
+            n = sizes[i]
+            tokens = token[first[i] : first[i] + n]
             earlier = [h[: np.searchsorted(h, i)] for h in (holders[ends[t] - df[t] : ends[t]] for t in tokens[df[tokens] > 1])]
             if earlier:
                 common = np.bincount(np.concatenate(earlier), minlength=i)[:i]
