@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pricegrid.llm.store import new_folder, stored
 
 LEAST_SHARED = 100  # shorter payloads are never revisits
+RECORDS_AT_ONCE = 1000  # a payload of more records is joined to them in shares of about so many
 EOL = "\r\n"
 
 
@@ -87,8 +88,21 @@ def read_archive(spark: SparkSession, path: str, with_payload: bool = True) -> D
         "warc_header",
         "http_header",
     )
+    if with_payload:
+        shares = F.ceil(F.count(F.lit(1)) / RECORDS_AT_ONCE).cast("int").alias("shares")
+        shared = stored(spark.read.parquet(f"{path}/records").groupBy("digest").agg(shares).filter("shares > 1"), "shared-payloads")
+        shares = F.coalesce("shares", F.lit(1))
+        payloads = payloads.join(shared, "digest", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
+        records = records.join(shared, "digest", "left").withColumn("share", F.pmod(F.xxhash64("warc_header"), shares).cast("int"))
     kept = ["page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to", "warc_header", "http_header"]
-    return records.join(payloads, "digest").select(*kept, *["payload"] * with_payload)
+    return records.join(payloads, ["digest", "share"] if with_payload else "digest").select(*kept, *["payload"] * with_payload)
+
+
+def rebuilt_records(spark: SparkSession, path: str) -> DataFrame:
+    """(page_id, record_type, refers_to, head_bytes, record): each page's original record, its headers and payload, also where the archive holds a revisit."""
+    record = F.concat(F.col("warc_header").cast("binary"), F.col("http_header").cast("binary"), "payload")
+    head = F.octet_length("warc_header") + F.octet_length("http_header")
+    return read_archive(spark, path).select("page_id", "record_type", "refers_to", head.alias("head_bytes"), record.alias("record"))
 
 
 def export_warc(spark: SparkSession, archive: str, path: str) -> None:

@@ -46,9 +46,11 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Writes all pages to a web archive and reads its records back."""
-    path = archive.write_archive(_table(spark, root, "pages"))
-    return archive.read_archive(spark, path, with_payload=False).drop("warc_header", "http_header")
+    """Writes all pages to a web archive, rebuilds their records from it, and measures the payload in each."""
+    records = archive.rebuilt_records(spark, archive.write_archive(_table(spark, root, "pages")))
+    size = F.octet_length("record") - F.col("head_bytes")
+    payload = F.substring("record", F.col("head_bytes") + 1, size)
+    return records.select("page_id", size.cast("bigint").alias("payload_bytes"), F.sha2(payload, 256).alias("payload_digest"), "record_type", "refers_to")
 
 
 def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:

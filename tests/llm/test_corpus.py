@@ -257,7 +257,8 @@ def test_top_k_matches_all_products(spark, monkeypatch):
     assert vector_search.top_k(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
-def test_archive_round_trip(spark, tmp_path):
+def test_archive_round_trip(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "RECORDS_AT_ONCE", 2)
     page = "<p>é</p>" * 20
     pages = [(3, "http://a/ b\r\n", page), (1, None, page), (2, "http://c", "short"), (4, "http://d", "short"), (5, "http://e", None), (None, "http://f", page), (6, "http://g", "WARC/1.1\r\n\r\n" * 20)]
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
@@ -266,6 +267,9 @@ def test_archive_round_trip(spark, tmp_path):
     assert {i: bytes(r.payload).decode() for i, r in found.items()} == {i: h or "" for i, _, h in pages}
     assert {i: (r.record_type, r.refers_to) for i, r in found.items() if r.record_type == "revisit"} == {3: ("revisit", 1), None: ("revisit", 1)}
     assert all(r.payload_digest == hashlib.sha256(r.payload).hexdigest() and r.payload_bytes == len(r.payload) for r in found.values())
+    rebuilt = {r.page_id: bytes(r.record) for r in archive.rebuilt_records(spark, path).collect()}
+    assert rebuilt == {i: (r.warc_header + r.http_header).encode() + bytes(r.payload) for i, r in found.items()} and len(rebuilt) == len(pages)
+    assert archive.read_archive(spark, archive.write_archive(table.limit(0))).count() == 0
     archive.export_warc(spark, path, str(tmp_path / "warc"))
     data = b"".join(p.read_bytes() for p in (tmp_path / "warc").glob("part-*"))
     records = 0
