@@ -31,7 +31,7 @@ from pricegrid.llm.word_hashes import fixed_hashes, substring_hashes, text_bytes
 
 ANCHOR = 32
 PIECE = 1 << 20  # bytes whose hashes are in memory at a time
-SHARD = 4_000_000  # bytes of a suffix array, about
+SHARD = 1_000_000  # bytes of a suffix array, about; sorting takes about 100 bytes of memory for each
 MOST_REGIONS = 5_000  # different regions of one anchor that may share a shard
 PLACE = ("no_id", "id", "text_key", "start")  # of a string, in corpus order
 REGION = "id bigint, text_key bigint, start int, strings int, anchor bigint, content bigint"
@@ -142,7 +142,7 @@ def _compare(length: int):
 
 def _hash_strings(length: int):
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4):
+        for batch in text_slices(batches, 4, PIECE):
             data, offsets = text_bytes(batch.column(4).cast(pa.large_binary()).view(pa.large_string()))
             counts = np.diff(offsets) - length + 1
             region = np.repeat(np.arange(len(batch)), counts)

@@ -52,11 +52,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices that hold about ``TEXT_BYTES`` of text in ``column``, so that wide batches need no more memory than narrow ones."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: int, size: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices that hold about ``size`` bytes of text in ``column``, so that wide batches need no more memory than narrow ones."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        cuts = [0, *(np.flatnonzero(np.diff(ends // TEXT_BYTES)) + 1).tolist(), len(batch)]
+        cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(batch)]
         for a, b in pairwise(cuts):
             yield batch.slice(a, b - a)
 
