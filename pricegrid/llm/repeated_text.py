@@ -101,7 +101,6 @@ def _read_regions(length: int):
                     "text_key": batch.column(1).take(pa.array(text)),
                     "start": region.field("start"),
                     "anchor": region.field("anchor"),
-                    "many": region.field("many"),
                     "bytes": pa.array(content, pa.binary()),
                 }
             )
@@ -187,17 +186,24 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     rivals = firsts.groupBy("anchor").count().filter("count > 1").select("anchor", (F.col("count") > MOST_REGIONS).alias("many"))
     open_regions = firsts.join(rivals, "anchor").select("first.id", "first.text_key", F.struct("first.start", "strings", "anchor", "many").alias("region"))
     wanted = stored(open_regions.groupBy("id", "text_key").agg(F.collect_list("region").alias("wanted")), "open-regions")
-    read = _with_rows(texts, wanted).select("id", "text_key", "text", "wanted")
-    content = stored(read.mapInArrow(_read_regions(length), "id bigint, text_key bigint, start int, anchor bigint, many boolean, bytes binary"), "region-bytes")
-
-    shards = 1 + (content.filter("not many").agg(F.sum(F.length("bytes"))).first()[0] or 0) // SHARD
-    compared = content.filter("not many").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard")
-    spans = _later(found, firsts, length).unionByName(compared.applyInArrow(_compare(length), "id bigint, text_key bigint, a int, b int"))
-    crowded = content.filter("many").select("id", "text_key", "start", "anchor", "bytes")
-    if crowded.isEmpty():
-        return spans
-    strings = stored(crowded.mapInArrow(_hash_strings(length), REGION), "crowded-strings")
-    return spans.unionByName(_later(strings, stored(_firsts(strings), "first-strings"), length))
+    sizes = wanted.select(F.inline("wanted")).groupBy("many").agg(F.sum(F.col("strings") + F.lit(length - 1)).alias("size"))
+    sizes = {row["many"]: row["size"] for row in sizes.collect()}
+
+    def read(many: bool) -> DataFrame:
+        """The open regions of crowded anchors, or of all others, with their bytes."""
+        some = wanted.withColumn("wanted", F.filter("wanted", lambda region: region["many"] == F.lit(many))).filter(F.size("wanted") > 0)
+        rows = _with_rows(texts, some).select("id", "text_key", "text", "wanted")
+        return rows.mapInArrow(_read_regions(length), "id bigint, text_key bigint, start int, anchor bigint, bytes binary")
+
+    spans = _later(found, firsts, length)
+    if False in sizes:
+        shards = 1 + sizes[False] // SHARD
+        compared = read(False).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+        spans = spans.unionByName(compared.applyInArrow(_compare(length), "id bigint, text_key bigint, a int, b int"))
+    if True in sizes:
+        strings = stored(read(True).mapInArrow(_hash_strings(length), REGION), "crowded-strings")
+        spans = spans.unionByName(_later(strings, stored(_firsts(strings), "first-strings"), length))
+    return spans
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
