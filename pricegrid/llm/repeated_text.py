@@ -30,7 +30,8 @@ from pricegrid.llm.suffix_array import common_prefixes, suffix_array
 from pricegrid.llm.word_hashes import fixed_hashes, substring_hashes, text_bytes, text_slices
 
 ANCHOR = 32
-PIECE = 1 << 20  # bytes whose hashes are in memory at a time
+PIECE = 1 << 17  # bytes whose hashes are in memory at a time
+SLICE = 4 * PIECE  # bytes of text whose regions are in memory at a time, unless one text is longer
 SHARD = 1_000_000  # bytes of a suffix array, about; sorting takes about 100 bytes of memory for each
 MOST_REGIONS = 5_000  # different regions of one anchor that may share a shard
 PLACE = ("no_id", "id", "text_key", "start")  # of a string, in corpus order
@@ -65,7 +66,7 @@ def regions(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
 
 def _cut(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2):
+        for batch in text_slices(batches, 2, SLICE):
             data, offsets = text_bytes(batch.column(2))
             start, strings, anchor, content = regions(data, offsets, length)
             text = np.searchsorted(offsets, start, side="right") - 1
@@ -87,7 +88,7 @@ def _read_regions(length: int):
     """The bytes of the wanted regions of each text (id, text_key, text, wanted)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2):
+        for batch in text_slices(batches, 2, SLICE):
             data, offsets = text_bytes(batch.column(2))
             raw, wanted = data.tobytes(), batch.column(3)
             text = np.repeat(np.arange(len(batch)), wanted.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
