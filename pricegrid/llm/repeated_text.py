@@ -208,11 +208,15 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts the spans (a, b), sorted, out of each text (id, text, spans)."""
+    """Cuts the spans (a, b), sorted, out of each text (id, text, spans); null spans leave it whole."""
     for batch in text_slices(batches, 1):
         merged, kept = [], []
         for text, spans in zip(batch.column(1), batch.column(2), strict=True):
             raw = text.as_buffer().to_pybytes()
+            if not spans.is_valid:
+                merged.append([])
+                kept.append(raw)
+                continue
             a, b = (spans.values.field(c).to_numpy() for c in "ab")
             reach = np.maximum.accumulate(b)
             new = np.flatnonzero(np.concatenate(([True], a[1:] > reach[:-1])))
@@ -236,12 +240,11 @@ def drop_repeated_text(docs: DataFrame, length: int = 100, id_col: str = "doc_id
     spans = repeated_spans(texts, length).groupBy("id", "text_key").agg(F.array_sort(F.collect_list(F.struct("a", "b"))).alias("spans"))
     spans = stored(spans, "repeated-spans")
     out = "id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
-    changed = _with_rows(texts, spans).select("id", "text", "spans").mapInArrow(_remove, out)
     marked = mark_likely(texts, F.col("text_key"), spans, "text_key")
-    touched = spans.select(F.col("id").alias("_id"), F.col("text_key").alias("_key"))
-    same = lambda rows: rows["id"].eqNullSafe(F.col("_id")) & (rows["text_key"] == F.col("_key"))
-    maybe = marked.filter("_likely")
-    whole = marked.filter("not _likely").unionByName(maybe.join(touched, same(maybe), "left_anti"))
+    maybe, spans = marked.filter("_likely"), spans.withColumnsRenamed({"id": "_id", "text_key": "_key"})
+    maybe = maybe.join(spans, maybe["id"].eqNullSafe(F.col("_id")) & (maybe["text_key"] == F.col("_key")), "left")
+    changed = maybe.select("id", "text", "spans").mapInArrow(_remove, out)
+    whole = marked.filter("not _likely")
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
     whole = whole.select("id", F.octet_length("text").cast("bigint").alias("n_bytes"), none.alias("removed"), F.col("text").cast("binary").alias("kept"))
     return changed.unionByName(whole).withColumnRenamed("id", id_col)
