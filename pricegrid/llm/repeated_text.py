@@ -190,19 +190,20 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     sizes = wanted.select(F.inline("wanted")).groupBy("many").agg(F.sum(F.col("strings") + F.lit(length - 1)).alias("size"))
     sizes = {row["many"]: row["size"] for row in sizes.collect()}
 
-    def read(many: bool) -> DataFrame:
-        """The open regions of crowded anchors, or of all others, with their bytes."""
+    def texts_with(many: bool) -> DataFrame:
+        """The texts that hold open regions of crowded anchors, or of all others, with these regions."""
         some = wanted.withColumn("wanted", F.filter("wanted", lambda region: region["many"] == F.lit(many))).filter(F.size("wanted") > 0)
-        rows = _with_rows(texts, some).select("id", "text_key", "text", "wanted")
-        return rows.mapInArrow(_read_regions(length), "id bigint, text_key bigint, start int, anchor bigint, bytes binary")
+        return _with_rows(texts, some).select("id", "text_key", "text", "wanted")
 
     spans = _later(found, firsts, length)
     if False in sizes:
         shards = 1 + sizes[False] // SHARD
-        compared = read(False).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+        content = texts_with(False).mapInArrow(_read_regions(length), "id bigint, text_key bigint, start int, anchor bigint, bytes binary")
+        compared = content.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
         spans = spans.unionByName(compared.applyInArrow(_compare(length), "id bigint, text_key bigint, a int, b int"))
     if True in sizes:
-        strings = stored(read(True).mapInArrow(_hash_strings(length), REGION), "crowded-strings")
+        read, hashed = _read_regions(length), _hash_strings(length)  # in one Python worker, not two that wait for each other
+        strings = stored(texts_with(True).mapInArrow(lambda batches: hashed(read(batches)), REGION), "crowded-strings")
         spans = spans.unionByName(_later(strings, stored(_firsts(strings), "first-strings"), length))
     return spans
 
