@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricegrid.functions import text as T
 from pricegrid.operators import enrich as E
 from pricegrid.operators.brands import tag_brands
+from pricegrid.operators.catalog import title_dictionary
 from pricegrid.operators.graph import connected_components
 from pricegrid.operators.parallel import checkpoint
 from pricegrid.operators.profiles import with_profiles
@@ -178,10 +179,13 @@ def similar_title_pairs(spark: SparkSession, root: str, threshold: float = 0.8)
     Exact all-pairs search by prefix filtering: tokens are ordered rarest
     first (document frequency, then text), and two sets reaching the threshold
     must share a token among the first |x| - ceil(t|x|) + 1 of each, so only
-    titles sharing such a rare token meet in the join. A pair is emitted only
-    at the first prefix token the two titles share, so it appears once without
+    sets sharing such a rare token meet in the join. A pair is emitted only
+    at the first prefix token the two sets share, so it appears once without
     a de-duplication shuffle, and it is verified on the spot by the exact
     Jaccard index of the full token sets.
+
+    Titles with the same tokens, at several retailers or in another order, are
+    one set in that search; its pairs are spelled out for the titles at the end.
     """
     known = [r.source_id for r in tables.retailers(spark, root).select("source_id").collect()]
     # Distinct (retailer, title) rows are few next to the cards; checkpointing
@@ -189,33 +193,39 @@ def similar_title_pairs(spark: SparkSession, root: str, threshold: float = 0.8)
     # pushed down into the card scan.
     titles = checkpoint(tables.cards(spark, root).select("source_id", "name").filter(F.col("source_id").isin(known)).distinct())
     items = E.normalize_titles(titles).select("source_id", "normalized_name").filter(F.col("normalized_name") != "").distinct()
-    items = items.withColumn("toks", F.array_distinct(F.split("normalized_name", " ")))
-    freq = items.select(F.explode("toks").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    exploded = items.select("source_id", "normalized_name", "toks", F.explode("toks").alias("tok")).join(freq, "tok")
-    ranked = exploded.groupBy("source_id", "normalized_name", "toks").agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("ordered"))
+    items = checkpoint(items.withColumn("toks", F.array_sort(F.array_distinct(F.split("normalized_name", " ")))))
+    sets = checkpoint(items.select("toks").distinct().withColumn("set", F.monotonically_increasing_id()))
+    exploded = sets.select("set", "toks", F.explode("toks").alias("tok"))
+    freq = exploded.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+    ranked = exploded.join(freq, "tok").groupBy("set", "toks").agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("ordered"))
     size = F.size("toks")
     prefix = F.transform(F.slice("ordered", 1, size - F.ceil(size * F.lit(threshold)).cast("int") + 1), lambda e: e["tok"])
     # Checkpointed once: both sides of the join would otherwise recompute it.
-    prefixed = checkpoint(ranked.select("source_id", "normalized_name", "toks", prefix.alias("prefix")))
+    prefixed = checkpoint(ranked.select("set", "toks", prefix.alias("prefix")))
     entries = prefixed.select("*", F.explode("prefix").alias("tok"))
     a, b = entries.alias("a"), entries.alias("b")
     first_shared = F.element_at(F.array_intersect(F.col("a.prefix"), F.col("b.prefix")), 1)
     inter = F.size(F.array_intersect(F.col("a.toks"), F.col("b.toks"))).cast("double")
     union = F.size(F.array_union(F.col("a.toks"), F.col("b.toks"))).cast("double")
     pairs = a.join(b, F.col("a.tok") == F.col("b.tok")).filter(
-        (F.col("a.source_id") != F.col("b.source_id"))
-        & (F.struct(F.col("a.source_id"), F.col("a.normalized_name")) < F.struct(F.col("b.source_id"), F.col("b.normalized_name")))
+        (F.col("a.set") < F.col("b.set"))
         & (F.least(F.size("a.toks"), F.size("b.toks")) >= F.lit(threshold) * F.greatest(F.size("a.toks"), F.size("b.toks")))
         & (F.col("a.tok") == first_shared)
     )
-    scored = pairs.select(
-        F.col("a.source_id").alias("left_source"),
-        F.col("a.normalized_name").alias("left_name"),
-        F.col("b.source_id").alias("right_source"),
-        F.col("b.normalized_name").alias("right_name"),
-        (inter / union).alias("jaccard"),
+    pairs = pairs.select(F.col("a.set").alias("a"), F.col("b.set").alias("b"), (inter / union).alias("jaccard")).filter(F.col("jaccard") >= threshold)
+    pairs = pairs.unionByName(sets.select(F.col("set").alias("a"), F.col("set").alias("b"), F.lit(1.0).alias("jaccard")))
+    members = checkpoint(items.join(sets, "toks").select("set", F.struct("source_id", "normalized_name").alias("title")))
+    side = lambda name: members.select(F.col("set").alias(name), F.col("title").alias(f"{name}_title"))
+    met = pairs.join(side("a"), "a").join(side("b"), "b").filter(
+        (F.col("a_title.source_id") != F.col("b_title.source_id")) & ((F.col("a") != F.col("b")) | (F.col("a_title") < F.col("b_title")))
+    )
+    return met.select(F.least("a_title", "b_title").alias("l"), F.greatest("a_title", "b_title").alias("r"), "jaccard").select(
+        F.col("l.source_id").alias("left_source"),
+        F.col("l.normalized_name").alias("left_name"),
+        F.col("r.source_id").alias("right_source"),
+        F.col("r.normalized_name").alias("right_name"),
+        "jaccard",
     )
-    return scored.filter(F.col("jaccard") >= threshold)
 
 
 def product_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -245,34 +255,45 @@ def resolve_products_across_retailers(spark: SparkSession, root: str, threshold:
     """
     current = match_label_consensus(spark, root)
     model = train_matcher(current)
-    pairs = similar_title_pairs(spark, root, threshold)
-    accepted = score_pairs(model, pairs).filter(F.col("score") >= 0.5)
-    retailers = tables.retailers(spark, root)
-    rules = tables.brand_rules(spark, root)
-    cards = with_profiles(tables.cards(spark, root), retailers).filter("r_known")
-    cards = E.assign_product_keys(E.restrict_pack_sizes(E.extract_pack_sizes(E.extract_capacities(tag_brands(cards, rules)))))
-    cards = E.normalize_titles(cards).select("card_id", "source_id", "normalized_name", "product_key", "brand", "capacity", "raw_packing", "packing").distinct()
+    pairs = similar_title_pairs(spark, root, threshold).select("left_name", "right_name").distinct()
+    cards = with_profiles(tables.cards(spark, root), tables.retailers(spark, root)).filter("r_known")
+    # Titles are few next to the cards, so every title rule runs once per title, and
+    # cards carry only the number of what their title says.
+    said = ["normalized_name", "product_key", "brand", "capacity", "raw_packing", "packing"]
+    titles = title_dictionary(cards, tables.brand_rules(spark, root))
+    kinds = checkpoint(titles.groupBy(*said).agg(F.collect_list("title_key").alias("title_keys")).withColumn("kind", F.monotonically_increasing_id()))
     complete = F.size(F.split("product_key", "_")) == 3
-    titles = cards.drop("card_id", "source_id").filter("normalized_name != ''").distinct()
-    both = accepted.select(F.col("left_name").alias("normalized_name"), F.col("right_name").alias("other"), "score")
-    both = both.unionByName(accepted.select(F.col("right_name").alias("normalized_name"), F.col("left_name").alias("other"), "score"))
-    known = titles.filter(complete).select(F.col("normalized_name").alias("other"), *[F.col(c).alias(f"other_{c}") for c in ("product_key", "brand", "capacity", "packing")])
+    named_kinds = kinds.select(*said).filter("normalized_name != ''")
+    both = pairs.unionByName(pairs.select(F.col("right_name").alias("left_name"), F.col("left_name").alias("right_name"))).distinct()
+    both = both.select(F.col("left_name").alias("normalized_name"), F.col("right_name").alias("other"))
+    known = named_kinds.filter(complete).select(F.col("normalized_name").alias("other"), *[F.col(c).alias(f"other_{c}") for c in ("product_key", "brand", "capacity", "packing")])
     agree = lambda mine, own, theirs: (F.coalesce(F.col(mine), F.lit("")) == "") | (F.lower(own) == F.lower(theirs))
     spaced = lambda text: F.concat(F.lit(" "), text, F.lit(" "))
     named = F.contains(spaced(F.col("normalized_name")), spaced(T.normalized_title("other_brand")))
     same_brand = F.when(F.coalesce("brand", F.lit("")) == "", named).otherwise(F.lower("brand") == F.lower("other_brand"))
-    found = (
-        titles.filter(~complete)
+    # The matcher reads both titles of a pair, so it judges only pairs that what the titles say allows.
+    possible = checkpoint(
+        named_kinds.filter(~complete)
         .join(both, "normalized_name")
         .join(known, "other")
         .filter(same_brand & agree("capacity", "capacity", "other_capacity") & agree("raw_packing", "packing", "other_packing"))
-        .groupBy("normalized_name", "product_key")
+        .select("normalized_name", "product_key", "other", "other_product_key")
+        .distinct()
+    )
+    found = (
+        score_pairs(model, possible.withColumnsRenamed({"normalized_name": "left_name", "other": "right_name"}))
+        .filter(F.col("score") >= 0.5)
+        .groupBy(F.col("left_name").alias("normalized_name"), "product_key")
         .agg(F.max(F.struct("score", "other_product_key")).alias("best"))
         .select("normalized_name", "product_key", F.concat(F.lit("k:"), "best.other_product_key").alias("found_id"))
     )
-    own = (
-        F.when(F.coalesce("normalized_name", F.lit("")) == "", F.concat(F.lit("c:"), "card_id"))
-        .when(complete, F.concat(F.lit("k:"), "product_key"))
-        .otherwise(F.coalesce("found_id", F.concat(F.lit("t:"), "normalized_name", F.lit("|"), "product_key")))
+    own = F.when(complete, F.concat(F.lit("k:"), "product_key")).otherwise(
+        F.coalesce("found_id", F.concat(F.lit("t:"), "normalized_name", F.lit("|"), "product_key"))
     )
-    return cards.join(found, ["normalized_name", "product_key"], "left").select("card_id", "source_id", "normalized_name", "product_key", own.alias("product_id"))
+    ids = checkpoint(kinds.join(found, ["normalized_name", "product_key"], "left").select("kind", "title_keys", "normalized_name", "product_key", own.alias("title_id")))
+    small = F.broadcast if (ids.select(F.sum(F.size("title_keys"))).first()[0] or 0) <= MAX_BROADCAST_TITLES else lambda table: table
+    numbers = ids.select("kind", F.explode("title_keys").alias("title_key"))
+    cards = cards.select("card_id", "source_id", T.col_or_empty("name").alias("title_key")).join(small(numbers), "title_key")
+    cards = cards.select("card_id", "source_id", "kind").distinct().join(small(ids.drop("title_keys")), "kind")
+    alone = F.concat(F.lit("c:"), "card_id")
+    return cards.select("card_id", "source_id", "normalized_name", "product_key", F.when(F.col("normalized_name") == "", alone).otherwise(F.col("title_id")).alias("product_id"))

@@ -25,6 +25,30 @@ def test_products_never_join_known_differences(spark, sf0001):
     assert untitled.select("product_id").distinct().count() == untitled.select("card_id").distinct().count()
 
 
+def test_title_rules_run_per_title_when_products_are_resolved(spark, sf0001):
+    ids = matching.resolve_products_across_retailers(spark, sf0001)
+    per_card = ids._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "regexp" not in per_card and "translate" not in per_card
+
+
+def test_similar_titles_in_another_order_and_at_many_retailers(spark, sf0001, tmp_path):
+    # Made-up titles: two orders of the same words, and one that lacks a word.
+    titles = [("bhx", "Bia Kestrel lon 330ml"), ("mega", "Lon bia Kestrel 330ml"), ("coop", "Bia Kestrel lon 330ml"), ("coop", "Bia Kestrel 330ml"), ("bhx", "Nordvik")]
+    spark.read.parquet(f"{sf0001}/retailers.parquet").write.parquet(str(tmp_path / "retailers.parquet"))
+    card = spark.read.parquet(f"{sf0001}/cards.parquet").limit(1).drop("source_id", "name")
+    order = spark.read.parquet(f"{sf0001}/cards.parquet").columns
+    spark.createDataFrame(titles, "source_id string, name string").crossJoin(card).select(order).write.parquet(str(tmp_path / "cards.parquet"))
+    got = matching.similar_title_pairs(spark, str(tmp_path), 0.7).collect()
+    full, turned, short = "bia kestrel lon 330ml", "lon bia kestrel 330ml", "bia kestrel 330ml"
+    assert sorted(map(tuple, got)) == [
+        ("bhx", full, "coop", short, 0.75),
+        ("bhx", full, "coop", full, 1.0),
+        ("bhx", full, "mega", turned, 1.0),
+        ("coop", short, "mega", turned, 0.75),
+        ("coop", full, "mega", turned, 1.0),
+    ]
+
+
 def test_matched_cards_name_the_brand_of_their_product(spark, sf001):
     brand = lambda key: F.split(key, "_")[0]
     rules = spark.read.parquet(f"{sf001}/brand_rules.parquet").select("brand").distinct()
