@@ -351,3 +351,20 @@ def test_quality_on_held_out_documents(spark, data_dir, empty):
     assert right > 0.97
     assert quality.score_quality(empty, labels).count() == 0
     assert not quality.text_statistics(pa.array([None, "", " \n"])).any()
+
+
+def test_only_texts_that_lose_lines_are_shuffled(spark):
+    # Made-up texts: the second repeats a line of the first, the third repeats none.
+    texts = ["Opening hours of the shop\none", "two\nopening hours of the  shop", "three\nfour"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = line_dedup.drop_repeated_lines(docs)
+        plan = out._jdf.queryExecution().optimizedPlan()
+        assert plan.nodeName() == "Union"
+        joins = [line for line in plan.children().head().toString().splitlines() if "Join " in line]
+        assert joins and all("strategy=broadcast" in line for line in joins)
+        assert sorted(map(tuple, out.collect())) == [(0, texts[0], 0), (1, "two", 1), (2, texts[2], 0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
