@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import sys
 import tracemalloc
 from collections import Counter
 from itertools import pairwise
@@ -15,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricegrid.llm import archive, chat, exact_dedup, line_dedup, packing, page_text, piece_sampling, quality, shingle_join, vector_search
+from pricegrid.llm.store import mark_likely
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -368,3 +370,49 @@ def test_only_texts_that_lose_lines_are_shuffled(spark):
         assert sorted(map(tuple, out.collect())) == [(0, texts[0], 0), (1, "two", 1), (2, texts[2], 0)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def made_up_block(lines, per_block):
+    """Lines of 30 words, some of them changed copies of earlier ones, and the rows that an earlier line of their block matches."""
+    draw = random.Random(lines)
+    texts, later = [], set()
+    for i in range(lines):
+        first = i - i % per_block
+        words = [f"w{draw.randrange(10**6)}" for _ in range(30)]
+        if i > first and draw.random() < 0.7:
+            words = texts[draw.randrange(first, i)].split()
+            words[draw.choice([0, 1, 15, 29])] = f"w{draw.randrange(10**6)}"
+        texts.append(" ".join(words))
+        own = shingles(texts[i], 5)
+        if any(100 * len(own & s) >= 80 * len(own | s) for s in (shingles(t, 5) for t in texts[first:i])):
+            later.add(i)
+    ids = pa.array(range(lines), pa.int64())
+    blocks = pa.array([i // per_block for i in range(lines)], pa.int64())
+    return pa.table({"block": blocks, "bin": blocks, "row": ids, "id": ids, "text_key": ids, "line": pa.array([0] * lines, pa.int32()), "text": texts}), later
+
+
+@pytest.mark.parametrize("per_block", [3, 100])
+def test_lines_of_a_block_are_compared_together(monkeypatch, per_block):
+    monkeypatch.setattr(line_dedup, "PAIRS", 20_000)
+    calls = []
+    for lines in (200, 1_000):
+        table, later = made_up_block(lines, per_block)
+        count = Counter()
+        sys.setprofile(lambda frame, event, arg: count.update([event]))  # noted for each call
+        try:
+            found = line_dedup._has_earlier(5, 80)(table)
+        finally:
+            sys.setprofile(None)
+        assert later and sorted(found["row"].to_pylist()) == sorted(later)
+        calls.append(count.total())
+    # Five times the lines, but not five times the array operations.
+    assert calls[1] < 1_000 + 2 * calls[0]
+
+
+def test_likely_rows_are_marked_without_strings(spark):
+    keys = spark.range(2_000).select("id", F.xxhash64("id").alias("key"))
+    marked = mark_likely(keys, F.col("key"), keys.filter("id % 2 = 0"), "key")
+    assert {r.id for r in marked.filter("_likely").collect()} >= set(range(0, 2_000, 2))
+    assert marked.filter("not _likely").count() > 950
+    each_row = marked._jdf.queryExecution().optimizedPlan().toString().split("Join ")[0]
+    assert "getbit" in each_row and "conv(" not in each_row
